@@ -112,11 +112,13 @@ def generate(
     ship_package(rows.sparkSession)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fn = _backend_fn(backend)
+        fn = None
         for whole in batches:
             todo = whole[whole[skip_col].isna()] if skip_col else whole
             outputs: list[str | None] = []
             errors: list[str | None] = []
+            if len(todo) and fn is None:
+                fn = _backend_fn(backend)
             for start in range(0, len(todo), batch_size):
                 chunk = todo.iloc[start : start + batch_size]
                 try:

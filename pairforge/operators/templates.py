@@ -34,3 +34,32 @@ def template_parts(templates: DataFrame, template_id: int | None = None) -> Colu
         F.col("template_id") == F.lit(template_id)
     )
     return validate_templates(chosen).select("parts").scalar()
+
+
+MAX_TEMPLATES = 1000
+
+
+def template_room_report(docs: DataFrame, templates: DataFrame, max_length: int = 2000) -> DataFrame:
+    """Per usable template: prompt tokens it leads to and documents left without room.
+
+    ``docs`` are gated documents ``(doc_id, document)``. Every document is
+    paired with every usable template. The template table is configuration,
+    so its size is checked before it is broadcast to the document scan.
+    """
+    from pairforge.functions.chat import user_prompt
+    from pairforge.functions.templates import render
+    from pairforge.functions.text import count_tokens
+
+    usable = usable_templates(templates).select("template_id", "parts")
+    n = usable.count()
+    if n > MAX_TEMPLATES:
+        raise ValueError(f"{n} templates exceed the broadcast bound of {MAX_TEMPLATES}")
+    pairs = docs.select("document").crossJoin(F.broadcast(usable))
+    prompt_tokens = count_tokens(user_prompt(render(F.col("parts"), F.col("document"))))
+    rows = pairs.select("template_id", prompt_tokens.alias("pt"))
+    return rows.groupBy("template_id").agg(
+        F.count(F.lit(1)).alias("n_docs"),
+        F.avg("pt").alias("mean_prompt_tokens"),
+        F.count_if((F.lit(max_length) - F.col("pt")) <= 0).alias("n_no_room"),
+        F.max("pt").cast("int").alias("max_prompt_tokens"),
+    )

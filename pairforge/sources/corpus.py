@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairforge.functions.json_fields import json_key_status
+from pairforge.functions.json_fields import key_value, parsed_body, string_key
 from pairforge.session import ensure_json_semantics
 
 
@@ -28,25 +28,40 @@ def read_json_files(spark: SparkSession, pattern: str) -> DataFrame:
     )
 
 
-def scan_json_field(files: DataFrame, key: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``(doc_id, document, status, *keep)``: one row per file, doc_id = path.
+def scan_json_field(
+    files: DataFrame, key: str, keep: tuple[str, ...] = (), string_keys: tuple[str, ...] = ()
+) -> DataFrame:
+    """``(doc_id, document, status, *keep, *string_keys)``: one row per file, doc_id = path.
 
-    status is 'ok', 'parse_error', 'missing_key' or 'bad_type' (see
-    :func:`pairforge.functions.json_fields.json_key_status`).
+    status is 'parse_error' when the body is not exactly one JSON value,
+    'missing_key' when it is not an object holding ``key``, 'bad_type' when
+    the value is not a string, else 'ok'. document is the decoded string,
+    untouched, and null unless 'ok'. Each of ``string_keys`` becomes a column
+    holding that top-level value when it is a string, else null. The body is
+    parsed once per file.
     """
     ensure_json_semantics(files.sparkSession)
-    parsed = json_key_status(F.col("body"), key)
-    return files.select(
+    parsed = files.withColumn("_parsed", parsed_body(F.col("body")))
+    value = key_value(F.col("_parsed"), key)
+    status = (
+        F.when(F.col("_parsed").isNull(), F.lit("parse_error"))
+        .when(value.isNull(), F.lit("missing_key"))
+        .when(F.schema_of_variant(value) != "STRING", F.lit("bad_type"))
+        .otherwise(F.lit("ok"))
+    )
+    document = F.when(status == "ok", F.variant_get(value, "$", "string"))
+    return parsed.select(
         F.col("path").alias("doc_id"),
-        parsed["document"].alias("document"),
-        parsed["status"].alias("status"),
+        document.alias("document"),
+        status.alias("status"),
         *keep,
+        *[string_key(F.col("_parsed"), k).alias(k) for k in string_keys],
     )
 
 
-def scan_corpus(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def scan_corpus(files: DataFrame, keep: tuple[str, ...] = (), string_keys: tuple[str, ...] = ()) -> DataFrame:
     """Corpus files: the document is the top-level 'paragraph' string."""
-    return scan_json_field(files, "paragraph", keep)
+    return scan_json_field(files, "paragraph", keep, string_keys)
 
 
 def scan_requests(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
