@@ -25,13 +25,23 @@ def _path(key: str) -> str:
     return "$[0]['" + key.replace("'", "\\'") + "']"
 
 
-def parsed_body(body: Column) -> Column:
-    """Variant array ``[value, marker]`` for a well-formed body, else null."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(_END_JSON)))
+def wrapped_body(body: Column) -> Column:
+    """The body parsed inside ``[body, marker]``: one parse, null when unparsable."""
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(_END_JSON)))
+
+
+def is_single_value(wrapped: Column) -> Column:
+    """True when the wrapped parse holds exactly the body's value and the marker."""
     closed = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARKER)) & F.try_variant_get(
         wrapped, "$[2]", "variant"
     ).isNull()
-    return F.when(closed, wrapped)
+    return F.coalesce(closed, F.lit(False))
+
+
+def parsed_body(body: Column) -> Column:
+    """Variant array ``[value, marker]`` for a well-formed body, else null."""
+    wrapped = wrapped_body(body)
+    return F.when(is_single_value(wrapped), wrapped)
 
 
 def key_value(parsed: Column, key: str) -> Column:

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairforge.session import checkpoint_root
+
 
 def adjacent_pairs(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``(*keep, prev, next)``: k - 1 pairs per example of k tokens, none across examples."""
@@ -25,8 +27,14 @@ def adjacent_pairs(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def fit_bigram(train: DataFrame) -> DataFrame:
-    """``(prev, next, count, prev_count, p)`` from tokenized training rows."""
-    counts = adjacent_pairs(train).groupBy("prev", "next").agg(F.count(F.lit(1)).alias("count"))
+    """``(prev, next, count, prev_count, p)`` from tokenized training rows.
+
+    The pair counts feed three consumers (the model rows, the per-prev
+    totals and the vocabulary size), so they are checkpointed once to the
+    session's checkpoint folder instead of being counted three times.
+    """
+    checkpoint_root(train.sparkSession)
+    counts = adjacent_pairs(train).groupBy("prev", "next").agg(F.count(F.lit(1)).alias("count")).checkpoint()
     prev_counts = counts.groupBy("prev").agg(F.sum("count").alias("prev_count"))
     vocab = counts.select(F.countDistinct("next") + 1).scalar()
     model = counts.join(prev_counts, "prev")

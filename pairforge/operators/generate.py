@@ -50,8 +50,13 @@ def lead3_text(document: str) -> str:
     Sentences are maximal runs of characters other than '.', '!', '?' and LF,
     trimmed of spaces; empty ones are skipped. Each is cut to 48 code points.
     """
-    runs = [r.strip(" ") for r in _LEAD_RUNS.findall(document)]
-    lines = [r[:48].rstrip(" ") for r in runs if r][:3]
+    lines: list[str] = []
+    for match in _LEAD_RUNS.finditer(document):
+        run = match.group().strip(" ")
+        if run:
+            lines.append(run[:48].rstrip(" "))
+            if len(lines) == 3:
+                break
     return "\n".join("- " + line for line in lines)
 
 

@@ -578,6 +578,9 @@ def pairs_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
         _calls(spark, base_dir), scan_corpus(_files(spark, base_dir).select("path", "body")), _templates(spark, base_dir)
     )
     root = scratch_dir(spark, "pair_table")
+    updates_path = f"{root}_updates"
+    updates.write.parquet(updates_path)
+    updates = spark.read.parquet(updates_path)
     retries = updates.where(F.col("attempt") > 1)
     first_tries = updates.where(F.col("attempt") <= 1)
     for batch in (retries, first_tries, retries):

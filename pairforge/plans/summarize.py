@@ -58,13 +58,12 @@ def gated_prompts(
     within = F.col("n_tokens") <= F.lit(max_input_length)
     rows = rows.withColumn("rendered", F.when(within, render(parts, F.col("document"))))
     rows = rows.withColumn("prompt", user_prompt(F.col("rendered"), fmt, add_generation_prompt))
-    _, max_new, room = generation_budget(F.col("prompt"), max_length)
+    _, max_new, _ = generation_budget(F.col("prompt"), max_length)
+    rows = rows.withColumn("max_new_tokens", max_new).withColumn("seed", row_seed(seed, F.col("doc_id")))
     pre = F.when(~within, F.lit("too_long"))
     if apply_room:
-        pre = pre.when(room == "no_room", F.lit("no_room"))
-    return rows.withColumn("max_new_tokens", max_new).withColumn("seed", row_seed(seed, F.col("doc_id"))).withColumn(
-        "pre_status", pre
-    )
+        pre = pre.when(F.col("max_new_tokens") <= 0, F.lit("no_room"))
+    return rows.withColumn("pre_status", pre)
 
 
 def outcome(pre_status: str = "pre_status") -> tuple:
@@ -79,6 +78,21 @@ def outcome(pre_status: str = "pre_status") -> tuple:
     return status, F.when(status == "ok", comp)
 
 
+def spread_for_generation(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``partitions`` tasks before the model stage.
+
+    A model call costs far more than moving its row, so when the input has
+    fewer partitions than the cluster has cores (one large file, say), the
+    rows are dealt round-robin to ``partitions`` tasks (default: the
+    cluster's default parallelism). Inputs that are already wider stay as
+    they are.
+    """
+    target = partitions or rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < target:
+        return rows.repartition(target)
+    return rows
+
+
 def generate_to(
     rows: DataFrame, backend, path: str, batch_size: int = 8, partitions: int | None = None, on_error: str = "record"
 ) -> DataFrame:
@@ -86,10 +100,10 @@ def generate_to(
 
     Writing before any branch keeps the model from running again when the
     table is read by several actions, and a lost executor only redoes its own
-    tasks. ``partitions`` spreads the model calls over that many tasks.
+    tasks. ``partitions`` is the least number of tasks the model calls are
+    spread over (see :func:`spread_for_generation`).
     """
-    if partitions:
-        rows = rows.repartition(partitions)
+    rows = spread_for_generation(rows, partitions)
     generate(rows, backend, on_error=on_error, batch_size=batch_size, skip_col="pre_status").write.mode(
         "overwrite"
     ).parquet(path)
@@ -123,25 +137,30 @@ def summarize_job(
 ) -> SummarizeOutputs:
     """Run the summarize job over ``files`` (path, body); write all outputs under ``out_dir``.
 
-    Writes ``generations`` (Parquet, one row per file), ``quarantine``
+    Writes ``generations`` (Parquet, one row per file, invalid ones included), ``quarantine``
     (files that are not valid JSON with a string 'paragraph', with status),
     ``pairs`` (the pair CSV of 'ok' rows) and ``drop_report``. Fails when the
     backend cannot load or when every row sent to it failed. The returned
     ``result`` has ``(doc_id, n_tokens, status, summary)`` per valid file.
     """
     spark = files.sparkSession
-    scanned = scan_corpus(files)
-    valid = scanned.where(F.col("status") == "ok").select("doc_id", "document")
+    scanned = scan_corpus(files.select("path", "body"))
     rows = gated_prompts(
-        valid, templates, template_id, max_input_length, max_length, fmt, add_generation_prompt, seed
+        scanned, templates, template_id, max_input_length, max_length, fmt, add_generation_prompt, seed
+    )
+    # Invalid files ride along with their parse status as pre_status, so the
+    # corpus is parsed once and the quarantine is read from the same table.
+    rows = rows.withColumn(
+        "pre_status", F.when(F.col("status") != "ok", F.col("status")).otherwise(F.col("pre_status"))
     )
     gen_path = f"{out_dir}/generations"
-    generate_to(rows, backend, gen_path, batch_size, generation_partitions)
+    everything = generate_to(rows, backend, gen_path, batch_size, generation_partitions)
 
     quarantine_path = f"{out_dir}/quarantine"
-    scanned.where(F.col("status") != "ok").select("doc_id", "status").write.mode("overwrite").parquet(quarantine_path)
-
-    stored = spark.read.parquet(gen_path)
+    everything.where(F.col("status") != "ok").select("doc_id", "status").write.mode("overwrite").parquet(
+        quarantine_path
+    )
+    stored = everything.where(F.col("status") == "ok").drop("status")
     check = stored.where(F.col("pre_status").isNull()).agg(
         F.count(F.lit(1)).alias("attempted"), F.count_if(F.col("generated").isNull()).alias("failed")
     ).first()

@@ -41,15 +41,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this must be shared storage that outlives executors. When the
     session has none (a local run or a test), a fresh local folder is created
-    and registered as the checkpoint folder.
+    and registered. Either way ``DataFrame.checkpoint()`` can then be used.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    sc_dir = sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc_dir
     if not root:
         root = tempfile.mkdtemp(prefix="pairforge-")
         spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc_dir:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

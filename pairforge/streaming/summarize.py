@@ -31,6 +31,7 @@ def start_summarize_stream(
 def summarized(spark, out_dir: str) -> DataFrame:
     """``(doc_id, n_tokens, status, summary)`` over all processed batches."""
     stored = spark.read.option("basePath", f"{out_dir}/batches").parquet(f"{out_dir}/batches/batch=*/generations")
+    stored = stored.where(F.col("status") == "ok").drop("status")
     status, summary = outcome()
     return stored.select("doc_id", "n_tokens", status.alias("status"), summary.alias("summary"))
 
