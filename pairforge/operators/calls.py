@@ -177,3 +177,46 @@ def retry_report(calls: DataFrame, model: str = TEACHER) -> DataFrame:
             F.when(F.col("_last._err"), F.lit("error")).otherwise(F.lit("ok")).alias("final_status"),
         )
     )
+
+
+# SQL statements of the same results, for checking against another engine
+# (DuckDB) over the raw tables registered as views under their names.
+
+LATEST_TEACHER_REPLY_SQL = """
+WITH calls AS (
+    SELECT DISTINCT ON (call_id) * FROM model_calls WHERE model = 'teacher-27b-it' ORDER BY call_id
+), ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY path ORDER BY attempt DESC, started_at DESC, call_id DESC) AS rn
+    FROM calls
+)
+SELECT path, call_id, attempt, started_at, generated, error,
+       CASE WHEN generated IS NULL THEN 'error' ELSE 'ok' END AS status
+FROM ranked WHERE rn = 1
+"""
+
+CALL_OUTCOMES_BY_MODEL_SQL = """
+WITH calls AS (SELECT DISTINCT ON (call_id) * FROM model_calls ORDER BY call_id)
+SELECT model,
+       CASE WHEN generated IS NULL THEN 'error' ELSE 'answered' END AS outcome,
+       count(*) AS n_calls,
+       count(DISTINCT path) AS n_paths,
+       coalesce(sum((epoch_us(finished_at) - epoch_us(started_at)) / 1e6), 0.0) AS total_seconds,
+       count(*) FILTER (WHERE finished_at IS NULL) AS n_unfinished
+FROM calls GROUP BY ALL
+"""
+
+TEACHER_RETRIES_SQL = """
+WITH calls AS (
+    SELECT DISTINCT ON (call_id) * FROM model_calls WHERE model = 'teacher-27b-it' ORDER BY call_id
+), last AS (
+    SELECT path, CASE WHEN generated IS NULL THEN 'error' ELSE 'ok' END AS final_status,
+           row_number() OVER (PARTITION BY path ORDER BY attempt DESC, started_at DESC, call_id DESC) AS rn
+    FROM calls
+)
+SELECT c.path, count(*) AS n_calls, count(*) FILTER (WHERE c.generated IS NULL) AS n_errors,
+       min(c.started_at) AS first_started_at, max(c.started_at) AS last_started_at,
+       any_value(l.final_status) AS final_status
+FROM calls c JOIN last l ON c.path = l.path AND l.rn = 1
+GROUP BY c.path HAVING count(*) >= 2
+"""

@@ -103,3 +103,27 @@ def train_log_dedupe(log: DataFrame) -> DataFrame:
         "_b.learning_rate",
         "_b.logged_at",
     )
+
+
+# SQL statement of best_checkpoint, for checking against DuckDB over the raw
+# train_log table.
+RUNNING_BEST_CHECKPOINT_SQL = """
+WITH evals AS (
+    SELECT run_id, step, logged_at, min(eval_loss) AS eval_loss
+    FROM train_log WHERE loss IS NULL GROUP BY ALL
+), ordered AS (
+    SELECT *,
+           min(CASE WHEN NOT isnan(eval_loss) THEN eval_loss END) OVER (
+               PARTITION BY run_id ORDER BY logged_at, step
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best_before,
+           row_number() OVER (PARTITION BY run_id ORDER BY logged_at, step) AS pos
+    FROM evals
+), marked AS (
+    SELECT *, coalesce(eval_loss IS NOT NULL AND NOT isnan(eval_loss)
+                       AND eval_loss < coalesce(best_before, 'inf'::DOUBLE), false) AS improved
+    FROM ordered
+)
+SELECT run_id, step, logged_at, eval_loss, improved,
+       coalesce(pos = max(CASE WHEN improved THEN pos END) OVER (PARTITION BY run_id), false) AS is_best
+FROM marked
+"""

@@ -106,3 +106,15 @@ def landing_delay_report(files: DataFrame, late_after_s: float = 86400.0) -> Dat
         F.max("_d").alias("max_delay_s"),
         F.count_if(F.col("_d") < 0).alias("n_early"),
     )
+
+
+# SQL statement of landing_delay_report, for checking against DuckDB over the
+# raw report_files table.
+LANDING_DELAY_BY_FOLDER_SQL = """
+SELECT CASE WHEN regexp_matches(path, 'raw/[^/]*/') THEN regexp_extract(path, 'raw/([^/]*)/', 1) END AS folder,
+       count(*) AS n_files,
+       count(*) FILTER (WHERE (epoch_us(landed_at) - epoch_us(modified_at)) / 1e6 > 86400) AS n_late,
+       max((epoch_us(landed_at) - epoch_us(modified_at)) / 1e6) AS max_delay_s,
+       count(*) FILTER (WHERE landed_at < modified_at) AS n_early
+FROM report_files GROUP BY 1
+"""
