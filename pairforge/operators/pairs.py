@@ -74,3 +74,17 @@ def tokenize_truncate(rows: DataFrame, text_col: str = "text", max_seq_length: i
         .withColumn("n_tokens", F.size("tokens").cast("int"))
         .drop("_all")
     )
+
+
+def conflicting_pairs(pairs: DataFrame) -> DataFrame:
+    """Documents paired with more than one distinct summary.
+
+    Returns ``(doc_hash, n_rows, n_summaries)`` per such document: training on
+    them teaches the student two answers for one input. Documents are
+    compared exactly; null documents and null summaries are left out.
+    """
+    rows = pairs.where(F.col("document").isNotNull() & F.col("summary").isNotNull())
+    per_doc = rows.groupBy(F.sha2(F.col("document"), 256).alias("doc_hash")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.countDistinct(F.sha2(F.col("summary"), 256)).alias("n_summaries")
+    )
+    return per_doc.where(F.col("n_summaries") > 1)
