@@ -42,9 +42,11 @@ MAX_TEMPLATES = 1000
 def template_room_report(docs: DataFrame, templates: DataFrame, max_length: int = 2000) -> DataFrame:
     """Per usable template: prompt tokens it leads to and documents left without room.
 
-    ``docs`` are gated documents ``(doc_id, document)``. Every document is
-    paired with every usable template. The template table is configuration,
-    so its size is checked before it is broadcast to the document scan.
+    ``docs`` are gated documents ``(doc_id, document)``. Each document is
+    rendered into every usable template in one pass: the templates (a small
+    configuration table, counted before use) become one array value, and a
+    ``transform`` over it yields each template's prompt length, so no join
+    pairs rows. The per-template rows are combined map-side.
     """
     from pairforge.functions.chat import user_prompt
     from pairforge.functions.templates import render
@@ -53,10 +55,16 @@ def template_room_report(docs: DataFrame, templates: DataFrame, max_length: int
     usable = usable_templates(templates).select("template_id", "parts")
     n = usable.count()
     if n > MAX_TEMPLATES:
-        raise ValueError(f"{n} templates exceed the broadcast bound of {MAX_TEMPLATES}")
-    pairs = docs.select("document").crossJoin(F.broadcast(usable))
-    prompt_tokens = count_tokens(user_prompt(render(F.col("parts"), F.col("document"))))
-    rows = pairs.select("template_id", prompt_tokens.alias("pt"))
+        raise ValueError(f"{n} templates exceed the bound of {MAX_TEMPLATES}")
+    all_templates = usable.select(F.collect_list(F.struct("template_id", "parts"))).scalar()
+    lengths = F.transform(
+        F.col("_templates"),
+        lambda t: F.struct(
+            t["template_id"].alias("template_id"),
+            count_tokens(user_prompt(render(t["parts"], F.col("document")))).alias("pt"),
+        ),
+    )
+    rows = docs.select("document", all_templates.alias("_templates")).select(F.inline(lengths))
     return rows.groupBy("template_id").agg(
         F.count(F.lit(1)).alias("n_docs"),
         F.avg("pt").alias("mean_prompt_tokens"),

@@ -18,6 +18,7 @@ from pairforge.plans.summarize import gated_prompts, summarize_job
 from pairforge.session import scratch_dir
 from pairforge.sources.corpus import scan_corpus, scan_requests, validate_corpus
 from pairforge.sources.tables import read_table
+from pairforge.functions.once import with_computed
 from pairforge.functions.templates import render
 from pairforge.functions.audit import audit_columns
 from pairforge.functions.text import strip_ws
@@ -78,7 +79,7 @@ def token_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def token_budget_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid documents within the 2000-token input limit."""
-    docs = _valid_docs(spark, base_dir).withColumn("n_tokens", n_tokens(F.col("document")))
+    docs = with_computed(_valid_docs(spark, base_dir), n_tokens=n_tokens(F.col("document")))
     return docs.where(F.col("n_tokens") <= 2000).select("doc_id", "document", "n_tokens")
 
 
@@ -86,11 +87,9 @@ def generation_budget(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token room left for the answer of each gated document."""
     rows = gated_prompts(_valid_docs(spark, base_dir), _templates(spark, base_dir))
     rows = rows.where(F.col("n_tokens") <= 2000)
-    from pairforge.functions.text import count_tokens
-
     return rows.select(
         "doc_id",
-        count_tokens(F.col("prompt")).alias("prompt_tokens"),
+        (F.lit(2000) - F.col("max_new_tokens")).cast("int").alias("prompt_tokens"),
         "max_new_tokens",
         F.when(F.col("max_new_tokens") <= 0, F.lit("no_room")).otherwise(F.lit("ok")).alias("status"),
     )

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairforge.functions.chat import GEMMA, ChatFormat, user_prompt
+from pairforge.functions.once import with_computed
 from pairforge.functions.templates import render
 from pairforge.operators.gate import MAX_INPUT_LENGTH, MAX_LENGTH, generation_budget, n_tokens
 from pairforge.operators.generate import completion, generate, row_seed
@@ -53,13 +54,12 @@ def gated_prompts(
     only rendered for documents within the input limit.
     """
     parts = template_parts(templates, template_id)
-    ntok = n_tokens(F.col("document"))
-    rows = docs.withColumn("n_tokens", ntok)
+    rows = with_computed(docs, n_tokens=n_tokens(F.col("document")))
     within = F.col("n_tokens") <= F.lit(max_input_length)
     rows = rows.withColumn("rendered", F.when(within, render(parts, F.col("document"))))
     rows = rows.withColumn("prompt", user_prompt(F.col("rendered"), fmt, add_generation_prompt))
     _, max_new, _ = generation_budget(F.col("prompt"), max_length)
-    rows = rows.withColumn("max_new_tokens", max_new).withColumn("seed", row_seed(seed, F.col("doc_id")))
+    rows = with_computed(rows, max_new_tokens=max_new).withColumn("seed", row_seed(seed, F.col("doc_id")))
     pre = F.when(~within, F.lit("too_long"))
     if apply_room:
         pre = pre.when(F.col("max_new_tokens") <= 0, F.lit("no_room"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairforge.functions.once import with_computed
 from pairforge.functions.json_fields import is_single_value, key_value, string_key, wrapped_body
 from pairforge.session import ensure_json_semantics
 
@@ -41,11 +42,9 @@ def scan_json_field(
     parsed once per file.
     """
     ensure_json_semantics(files.sparkSession)
-    # The parse is the costly step. Producing it from a one-row inline makes it
-    # an attribute that later filters (such as status = 'ok') cannot be pushed
-    # below, so Catalyst never copies the parse into them: one parse per file.
-    wrapped = F.inline(F.array(F.struct(wrapped_body(F.col("body")).alias("_wrapped"))))
-    parsed = files.select(*files.columns, wrapped)
+    # The parse is the costly step: computed once, so that later filters
+    # (such as status = 'ok') never copy it.
+    parsed = with_computed(files, _wrapped=wrapped_body(F.col("body")))
     parsed = parsed.withColumn("_parsed", F.when(is_single_value(F.col("_wrapped")), F.col("_wrapped")))
     value = key_value(F.col("_parsed"), key)
     status = (

@@ -185,3 +185,24 @@ def test_resume_calls_only_pending_and_is_idempotent(spark, tmp_dir):
     assert second == first
     assert spark.read.parquet(os.path.join(state, "calls")).count() == 2
     assert appended.where(F.col("attempt") == 2).count() == 1
+
+
+def test_template_room_report(spark, sf001):
+    rf = pd.read_parquet(f"{sf001}/report_files.parquet")
+    tp = pd.read_parquet(f"{sf001}/prompt_templates.parquet")
+    docs = []
+    for b in rf.body:
+        d, s = brute.scan(b, "paragraph")
+        if s == "ok" and brute.n_tokens(d) <= 2000:
+            docs.append(d)
+    expected = {}
+    for tid, t in zip(tp.template_id, tp.template, strict=True):
+        if brute.parse_template(t)[0] not in ("ok", "no_slot"):
+            continue
+        pts = [len(brute.tokens(brute.chat_prompt(brute.render(t, d)))) for d in docs]
+        expected[tid] = (len(pts), sum(pts) / len(pts), sum(2000 - p <= 0 for p in pts), max(pts))
+    got = {r["template_id"]: tuple(r)[1:] for r in catalog.template_room_report(spark, sf001).collect()}
+    assert set(got) == set(expected)
+    for tid, (n, mean, no_room, mx) in expected.items():
+        assert got[tid][0] == n and got[tid][2:] == (no_room, mx)
+        assert abs(got[tid][1] - mean) < 1e-9
