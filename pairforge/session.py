@@ -39,14 +39,17 @@ def ensure_json_semantics(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be shared storage that outlives executors. When the
-    session has none (a local run or a test), a fresh local folder is created
-    and registered. Either way ``DataFrame.checkpoint()`` can then be used.
+    On a cluster this must be shared storage that outlives executors, and a
+    session without it is an error. A local session without one (a test, a
+    laptop run) gets a fresh local folder. Either way ``DataFrame.checkpoint()``
+    can then be used.
     """
     sc = spark.sparkContext
     sc_dir = sc.getCheckpointDir()
     root = spark.conf.get("spark.checkpoint.dir", None) or sc_dir
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder; jobs write their outputs under it")
         root = tempfile.mkdtemp(prefix="pairforge-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not sc_dir:
