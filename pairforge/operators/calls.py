@@ -131,9 +131,13 @@ def call_outcome_report(calls: DataFrame) -> DataFrame:
     return rows.groupBy("model", "outcome").agg(
         F.count(F.lit(1)).alias("n_calls"),
         F.countDistinct("path").alias("n_paths"),
-        F.coalesce(F.sum(seconds_between(F.col("started_at"), F.col("finished_at"))), F.lit(0.0)).alias(
-            "total_seconds"
-        ),
+        # Whole microseconds are summed exactly and divided once, so the
+        # total does not depend on the order rows are added in.
+        F.coalesce(
+            F.sum(F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("finished_at"))).cast("double")
+            / F.lit(1e6),
+            F.lit(0.0),
+        ).alias("total_seconds"),
         F.count_if(F.col("finished_at").isNull()).alias("n_unfinished"),
     )
 
@@ -201,7 +205,7 @@ SELECT model,
        CASE WHEN generated IS NULL THEN 'error' ELSE 'answered' END AS outcome,
        count(*) AS n_calls,
        count(DISTINCT path) AS n_paths,
-       coalesce(sum((epoch_us(finished_at) - epoch_us(started_at)) / 1e6), 0.0) AS total_seconds,
+       coalesce(sum(epoch_us(finished_at) - epoch_us(started_at)) / 1e6, 0.0) AS total_seconds,
        count(*) FILTER (WHERE finished_at IS NULL) AS n_unfinished
 FROM calls GROUP BY ALL
 """
