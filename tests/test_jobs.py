@@ -206,3 +206,96 @@ def test_template_room_report(spark, sf001):
     for tid, (n, mean, no_room, mx) in expected.items():
         assert got[tid][0] == n and got[tid][2:] == (no_room, mx)
         assert abs(got[tid][1] - mean) < 1e-9
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_echo_mismatch_audit(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    rf = pd.read_parquet(f"{base}/report_files.parquet")
+    inf = pd.read_parquet(f"{base}/infer_files.parquet")
+    tp = pd.read_parquet(f"{base}/prompt_templates.parquet").set_index("template_id").template
+    docs = {p: brute.scan(b, "paragraph") for p, b in zip(rf.path, rf.body, strict=True)}
+    docs.update({p: brute.scan(b, "document") for p, b in zip(inf.path, inf.body, strict=True)})
+    calls = pd.read_parquet(f"{base}/model_calls.parquet").drop_duplicates("call_id")
+    expected = {}
+    for r in calls.itertuples():
+        if r.generated is None or docs.get(r.path, (None, ""))[1] != "ok":
+            continue
+        prompt = brute.chat_prompt(brute.render(tp[r.template_id], docs[r.path][0]))
+        if r.generated.startswith(prompt):
+            continue
+        pos = next((i + 1 for i, (a, b) in enumerate(zip(r.generated, prompt)) if a != b), len(r.generated) + 1)
+        expected[r.call_id] = (r.path, len(prompt), pos)
+    got = {r["call_id"]: (r["path"], r["prompt_chars"], r["mismatch_at"]) for r in catalog.echo_mismatch_audit(spark, base).collect()}
+    assert got == expected
+
+
+def _latest(calls, paths=None, model=None):
+    best = {}
+    for r in calls.itertuples():
+        if model is not None and r.model != model:
+            continue
+        if paths is not None and r.path not in paths:
+            continue
+        key = (r.attempt, r.started_at, r.call_id)
+        if r.path not in best or key > best[r.path][0]:
+            best[r.path] = (key, r)
+    return {p: v[1] for p, v in best.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_call_log_outcomes(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    rf = pd.read_parquet(f"{base}/report_files.parquet")
+    inf = pd.read_parquet(f"{base}/infer_files.parquet")
+    tp = pd.read_parquet(f"{base}/prompt_templates.parquet").set_index("template_id").template
+    calls = pd.read_parquet(f"{base}/model_calls.parquet").drop_duplicates("call_id")
+    docs = {p: d for p, (d, s) in ((p, brute.scan(b, "paragraph")) for p, b in zip(rf.path, rf.body, strict=True)) if s == "ok"}
+    latest = _latest(calls, model="teacher-27b-it")
+    expected, pending = {}, {}
+    for p, d in docs.items():
+        n = brute.n_tokens(d)
+        room = 2000 - len(brute.tokens(brute.chat_prompt(brute.render(tp[1], d))))
+        if n > 2000:
+            expected[p] = (n, "too_long", None, None)
+            continue
+        if room <= 0:
+            expected[p] = (n, "no_room", None, None)
+            continue
+        c = latest.get(p)
+        if c is None:
+            expected[p] = (n, "pending", None, None)
+            pending[p] = (n, "no_call")
+        elif c.generated is None:
+            expected[p] = (n, "error", c.call_id, None)
+            pending[p] = (n, "error")
+        else:
+            comp = brute.completion(c.generated, brute.chat_prompt(brute.render(tp[c.template_id], d)))
+            expected[p] = (n, "ok", c.call_id, comp) if comp else (n, "empty", c.call_id, None)
+    got = {r["doc_id"]: (r["n_tokens"], r["status"], r["call_id"], r["summary"]) for r in catalog.call_log_pairs(spark, base).collect()}
+    assert got == expected
+    report = {r["status"]: (r["n_docs"], r["sum_tokens"], r["max_tokens"]) for r in catalog.drop_report(spark, base).collect()}
+    for status in {v[1] for v in expected.values()}:
+        ns = [v[0] for v in expected.values() if v[1] == status]
+        assert report[status] == (len(ns), sum(ns), max(ns))
+    assert {r["doc_id"]: (r["n_tokens"], r["reason"]) for r in catalog.pending_files(spark, base).collect()} == pending
+
+    requests = {p: d for p, (d, s) in ((p, brute.scan(b, "document")) for p, b in zip(inf.path, inf.body, strict=True)) if s == "ok"}
+    want = {}
+    for p, c in _latest(calls, paths=set(requests)).items():
+        if c.generated is None:
+            want[p] = (c.model, requests[p], None, "error")
+        else:
+            out = brute.completion(c.generated, brute.chat_prompt(brute.render(tp[c.template_id], requests[p])))
+            want[p] = (c.model, requests[p], out, "empty" if out == "" else "ok")
+    got = {r["doc_id"]: (r["model"], r["input"], r["output"], r["status"]) for r in catalog.infer_log_results(spark, base).collect()}
+    assert got == want
+
+    nonempty = {}
+    for r in calls.itertuples():
+        if r.model == "teacher-27b-it" and r.generated is not None and r.path in docs:
+            comp = brute.completion(r.generated, brute.chat_prompt(brute.render(tp[r.template_id], docs[r.path])))
+            if comp:
+                nonempty[r.call_id] = (r.path, docs[r.path], comp)
+    got = {r["call_id"]: (r["path"], r["document"], r["summary"]) for r in catalog.pair_nonempty(spark, base).collect()}
+    assert got == nonempty
