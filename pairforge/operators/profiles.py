@@ -87,10 +87,17 @@ def duplicate_documents(docs: DataFrame) -> DataFrame:
     )
 
 
-def distinct_documents_approx(docs: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """``(n_docs, approx_distinct)`` with a HyperLogLog++ estimate, capped at n_docs."""
+def distinct_documents_approx(docs: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """``(n_docs, approx_distinct)`` from an HLL sketch of the text hashes, capped at n_docs.
+
+    The DataSketches HLL sketch with ``lg_config_k = 16`` has a relative
+    standard error near 0.4%, so the estimate stays well within 2%. Its
+    buffer is one compact binary sketch, merged across tasks, and sketches
+    can be stored and merged again later.
+    """
     agg = docs.agg(
-        F.count(F.lit(1)).alias("n_docs"), F.approx_count_distinct(document_hash(), rsd).alias("_d")
+        F.count(F.lit(1)).alias("n_docs"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(document_hash(), lg_config_k)).alias("_d"),
     )
     return agg.select("n_docs", F.least(F.col("_d"), F.col("n_docs")).alias("approx_distinct"))
 
