@@ -27,6 +27,9 @@ class SentencePiece:
     model_path: str
     add_bos: bool = True
 
+    def with_bos(self, add_bos: bool) -> SentencePiece:
+        return SentencePiece(self.model_path, add_bos)
+
     def processor(self):
         proc = _LOADED.get(self.model_path)
         if proc is None:

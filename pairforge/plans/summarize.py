@@ -46,19 +46,35 @@ def gated_prompts(
     add_generation_prompt: bool = False,
     seed: int = 42,
     apply_room: bool = True,
+    tokenizer=None,
 ) -> DataFrame:
     """Add ``n_tokens``, ``rendered``, ``prompt``, ``max_new_tokens``, ``seed`` and ``pre_status``.
 
     ``docs`` has ``doc_id`` and ``document``. ``pre_status`` is 'too_long' or
     'no_room' for rows that must not reach the model, else null. The prompt is
-    only rendered for documents within the input limit.
+    only rendered for documents within the input limit. ``tokenizer`` is None
+    for the native white-space tokenizer, or a
+    :class:`pairforge.functions.subword.SentencePiece` vocabulary: documents
+    then count with a begin-of-sequence token and prompts without one, since
+    the rendered prompt already starts with its marker.
     """
     parts = template_parts(templates, template_id)
-    rows = with_computed(docs, n_tokens=n_tokens(F.col("document")))
+    if tokenizer is None:
+        doc_tokens = n_tokens(F.col("document"))
+    else:
+        from pairforge.functions.subword import subword_count
+
+        doc_tokens = subword_count(F.col("document"), tokenizer.with_bos(True))
+    rows = with_computed(docs, n_tokens=doc_tokens)
     within = F.col("n_tokens") <= F.lit(max_input_length)
     rows = rows.withColumn("rendered", F.when(within, render(parts, F.col("document"))))
     rows = rows.withColumn("prompt", user_prompt(F.col("rendered"), fmt, add_generation_prompt))
-    _, max_new, _ = generation_budget(F.col("prompt"), max_length)
+    if tokenizer is None:
+        _, max_new, _ = generation_budget(F.col("prompt"), max_length)
+    else:
+        from pairforge.functions.subword import subword_count
+
+        max_new = (F.lit(max_length) - subword_count(F.col("prompt"), tokenizer.with_bos(False))).cast("int")
     rows = with_computed(rows, max_new_tokens=max_new).withColumn("seed", row_seed(seed, F.col("doc_id")))
     pre = F.when(~within, F.lit("too_long"))
     if apply_room:
@@ -134,6 +150,7 @@ def summarize_job(
     seed: int = 42,
     batch_size: int = 8,
     generation_partitions: int | None = None,
+    tokenizer=None,
 ) -> SummarizeOutputs:
     """Run the summarize job over ``files`` (path, body); write all outputs under ``out_dir``.
 
@@ -142,11 +159,20 @@ def summarize_job(
     ``pairs`` (the pair CSV of 'ok' rows) and ``drop_report``. Fails when the
     backend cannot load or when every row sent to it failed. The returned
     ``result`` has ``(doc_id, n_tokens, status, summary)`` per valid file.
+    ``tokenizer`` selects the gate's tokenizer (see :func:`gated_prompts`).
     """
     spark = files.sparkSession
     scanned = scan_corpus(files.select("path", "body"))
     rows = gated_prompts(
-        scanned, templates, template_id, max_input_length, max_length, fmt, add_generation_prompt, seed
+        scanned,
+        templates,
+        template_id,
+        max_input_length,
+        max_length,
+        fmt,
+        add_generation_prompt,
+        seed,
+        tokenizer=tokenizer,
     )
     # Invalid files ride along with their parse status as pre_status, so the
     # corpus is parsed once and the quarantine is read from the same table.

@@ -141,3 +141,32 @@ def test_profiles(spark, request, folder):
     assert approx["approx_distinct"] <= len(docs)
     delays = {r["folder"]: r for r in catalog.landing_delay_report(spark, base).collect()}
     assert sum(r["n_files"] for r in delays.values()) == len(rf)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_committee_reports(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    rf = pd.read_parquet(f"{base}/report_files.parquet")
+    import json
+
+    per = defaultdict(list)
+    for b in rf.body:
+        d, s = brute.scan(b, "paragraph")
+        if s != "ok":
+            continue
+        obj = json.loads(b)
+        committee = obj.get("committee") if isinstance(obj.get("committee"), str) else None
+        per[committee].append(brute.n_tokens(d))
+    profile = {r["committee"]: tuple(r)[1:] for r in catalog.committee_token_profile(spark, base).collect()}
+    assert profile == {c: (len(v), sum(v), max(v), sum(n > 2000 for n in v)) for c, v in per.items()}
+    drops = defaultdict(int)
+    for r in catalog.committee_drop_report(spark, base).collect():
+        drops[r["committee"]] += r["n_docs"]
+    assert dict(drops) == {c: len(v) for c, v in per.items()}
+    for r in catalog.token_length_quantiles(spark, base).collect():
+        values = sorted(per[r["committee"]])
+        n = len(values)
+        assert r["n"] == n
+        for q, v in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= math.ceil(0.01 * n)
