@@ -19,13 +19,16 @@ from pairforge.session import ensure_json_semantics
 def read_json_files(spark: SparkSession, pattern: str) -> DataFrame:
     """Read files matching a glob as ``(path, body, size_bytes, modified_at)``.
 
-    Each file is one row (``wholetext``). A glob with no match raises.
+    Each non-empty file is one row, decoded as UTF-8. Spark's file sources
+    skip zero-byte files and names starting with '_' or '.', so those get no
+    row here; a table of file contents (path, body) keeps them, and an empty
+    body is a 'parse_error'. A glob with no match raises.
     """
-    return spark.read.text(pattern, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("value").alias("body"),
-        F.col("_metadata.file_size").alias("size_bytes"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
+    return spark.read.format("binaryFile").load(pattern).select(
+        F.col("path"),
+        F.decode(F.col("content"), "UTF-8").alias("body"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("modified_at"),
     )
 
 

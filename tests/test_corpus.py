@@ -80,11 +80,13 @@ def test_validate_strict_and_report(spark):
 
 
 def test_read_json_files_from_folder(spark, tmp_dir):
-    for name, body in [("a.json", '{"paragraph": "x"}'), ("b.json", "{bad"), ("_draft.json", '{"paragraph": "y"}')]:
+    files = [("a.json", '{"paragraph": "x"}'), ("b.json", "{bad"), ("_draft.json", '{"paragraph": "y"}'), ("zero.json", "")]
+    for name, body in files:
         with open(os.path.join(tmp_dir, name), "w", encoding="utf-8") as fh:
             fh.write(body)
     rows = scan_corpus(read_json_files(spark, f"{tmp_dir}/*.json")).collect()
     got = {os.path.basename(r["doc_id"]): r["status"] for r in rows}
+    # Spark file sources skip zero-byte files and '_' names at the scan.
     assert got == {"a.json": "ok", "b.json": "parse_error"}
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         read_json_files(spark, f"{tmp_dir}/nothing-*.json").collect()
