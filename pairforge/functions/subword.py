@@ -30,6 +30,9 @@ class SentencePiece:
     def with_bos(self, add_bos: bool) -> SentencePiece:
         return SentencePiece(self.model_path, add_bos)
 
+    def eos_id(self) -> int:
+        return int(self.processor().eos_id())
+
     def processor(self):
         proc = _LOADED.get(self.model_path)
         if proc is None:

@@ -46,11 +46,14 @@ def batch_plan(
     )
 
 
-def batch_pad(plan: DataFrame, tokenized: DataFrame, id_col: str = "pair_id", pad_token: str = GEMMA.eos) -> DataFrame:
+def batch_pad(
+    plan: DataFrame, tokenized: DataFrame, id_col: str = "pair_id", pad_token: str | int = GEMMA.eos
+) -> DataFrame:
     """Pad each batch on the right to its longest member, with a length-based mask.
 
-    The pad token is the end token, so the mask comes from the length alone:
-    a real end token inside the text keeps mask 1.
+    The pad token is the end token (a string for white-space tokens, the
+    end-of-sequence id for subword ids), so the mask comes from the length
+    alone: a real end token inside the text keeps mask 1.
     """
     rows = plan.join(tokenized.select(id_col, "tokens", "n_tokens"), id_col)
     width = F.max("n_tokens").over(Window.partitionBy("epoch", "batch"))

@@ -61,12 +61,23 @@ def sft_text(pairs: DataFrame, parts: Column, fmt: ChatFormat = GEMMA) -> DataFr
     return kept.withColumn("text", training_text(render(parts, F.col("document")), F.col("summary"), fmt))
 
 
-def tokenize_truncate(rows: DataFrame, text_col: str = "text", max_seq_length: int = MAX_SEQ_LENGTH) -> DataFrame:
+def tokenize_truncate(
+    rows: DataFrame, text_col: str = "text", max_seq_length: int = MAX_SEQ_LENGTH, tokenizer=None
+) -> DataFrame:
     """Add ``tokens`` (first ``max_seq_length`` tokens), ``n_tokens`` and ``truncated``.
 
-    One example per sequence: no packing, nothing carried between rows.
+    One example per sequence: no packing, nothing carried between rows. With
+    the default white-space tokenizer tokens are strings; with a
+    :class:`pairforge.functions.subword.SentencePiece` vocabulary they are
+    integer ids, with no begin-of-sequence id added since the chat text
+    already starts with its marker.
     """
-    all_tokens = tokens(F.col(text_col))
+    if tokenizer is None:
+        all_tokens = tokens(F.col(text_col))
+    else:
+        from pairforge.functions.subword import subword_ids
+
+        all_tokens = subword_ids(F.col(text_col), tokenizer.with_bos(False))
     return (
         rows.withColumn("_all", all_tokens)
         .withColumn("truncated", F.size("_all") > F.lit(max_seq_length))

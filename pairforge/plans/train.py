@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairforge.functions.chat import GEMMA
 from pairforge.operators.batches import batch_pad, batch_plan, eval_batches
 from pairforge.operators.bigram import fit_bigram, heldout_loss
 from pairforge.operators.pairs import MAX_SEQ_LENGTH, pair_row_ids, sft_text, tokenize_truncate
@@ -36,6 +37,7 @@ class TrainSettings:
     epochs: int = 2
     eval_steps: int = 500
     logging_steps: int = 100
+    tokenizer: object | None = None
 
 
 def training_examples(
@@ -45,7 +47,7 @@ def training_examples(
     with_ids = pair_row_ids(pairs)
     texts = sft_text(with_ids, template_parts(templates, template_id))
     split = train_valid_split(texts, "pair_id", settings.test_size, settings.seed)
-    return tokenize_truncate(split, "text", settings.max_seq_length)
+    return tokenize_truncate(split, "text", settings.max_seq_length, settings.tokenizer)
 
 
 @dataclass
@@ -67,6 +69,10 @@ def train_job(
     template_id: int | None = None,
 ) -> TrainOutputs:
     """Run the train job on the pair CSV at ``pairs_csv``; write everything under ``out_dir``."""
+    if settings.tokenizer is not None:
+        from pairforge.session import ship_package
+
+        ship_package(spark)
     pairs = read_pairs_csv(spark, pairs_csv)
     examples_path = f"{out_dir}/examples"
     training_examples(pairs, templates, settings, template_id).write.mode("overwrite").partitionBy("split").parquet(
@@ -86,7 +92,8 @@ def train_job(
         seed=settings.seed,
     )
     batches_path = f"{out_dir}/batches"
-    batch_pad(plan, train).write.mode("overwrite").partitionBy("epoch").parquet(batches_path)
+    pad = settings.tokenizer.eos_id() if settings.tokenizer is not None else GEMMA.eos
+    batch_pad(plan, train, pad_token=pad).write.mode("overwrite").partitionBy("epoch").parquet(batches_path)
     eval_path = f"{out_dir}/eval_batches"
     eval_batches(valid, valid, batch_size=settings.eval_batch_size).write.mode("overwrite").parquet(eval_path)
     bigram_path = f"{out_dir}/bigram"
