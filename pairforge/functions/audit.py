@@ -7,46 +7,49 @@ lines and the result wrapper tags are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairforge.functions.text import strip_ws
+from pairforge.functions.text import STRIP_CHARS
 
 # Wrapper lines some outputs put around the summary ("summary result" tags).
 WRAPPER_LINES = ("<요약 결과>", "</요약 결과>")
 MAX_LINE_CHARS = 50
+FLAG_NAMES = ("n_lines", "three_lines", "dash_led", "short_lines", "no_markdown", "passes")
+# A Markdown link [text](target).
 _LINK = r"\[[^\]]*\]\([^)]*\)"
 
 
-def summary_lines(text: Column) -> Column:
-    """Kept lines: split on LF, stripped, without blanks and wrapper tags."""
-    lines = F.transform(F.split(text, "\n", -1), lambda line: strip_ws(line))
-    return F.filter(lines, lambda line: (line != "") & ~line.isin(*WRAPPER_LINES))
+def _sql_literal(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def format_flags(text: Column, max_chars: int = MAX_LINE_CHARS) -> dict[str, Column]:
-    """n_lines, three_lines, dash_led, short_lines, no_markdown and passes."""
-    lines = summary_lines(text)
-    n_lines = F.size(lines).cast("int")
-    three = n_lines == 3
-    dash = F.forall(lines, lambda line: F.startswith(line, F.lit("- ")))
-    short = F.forall(lines, lambda line: F.length(line) <= max_chars)
+def with_format_flags(df: DataFrame, text_col: str, max_chars: int = MAX_LINE_CHARS) -> DataFrame:
+    """Add n_lines, three_lines, dash_led, short_lines, no_markdown and passes.
+
+    The kept lines are computed once per row; each flag is then one SQL
+    expression over them.
+    """
+    wrappers = ", ".join(_sql_literal(w) for w in WRAPPER_LINES)
+    lines = F.expr(
+        f"filter(transform(split(`{text_col}`, '\\n', -1), l -> btrim(l, {_sql_literal(STRIP_CHARS)})), "
+        f"l -> l != '' AND l NOT IN ({wrappers}))"
+    )
     markdown = (
-        F.exists(lines, lambda line: F.contains(line, F.lit("**")) | F.contains(line, F.lit("__")))
-        | F.exists(lines, lambda line: F.contains(line, F.lit("`")))
-        | F.exists(lines, lambda line: F.startswith(line, F.lit("#")))
-        | F.exists(lines, lambda line: line.rlike(_LINK))
+        "exists(_lines, l -> contains(l, '**') OR contains(l, '__') OR contains(l, '`') "
+        f"OR startswith(l, '#') OR l RLIKE {_sql_literal(_LINK)})"
+    )
+    return (
+        df.withColumn("_lines", lines)
+        .withColumns(
+            {
+                "n_lines": F.expr("CAST(size(_lines) AS INT)"),
+                "three_lines": F.expr("size(_lines) = 3"),
+                "dash_led": F.expr("forall(_lines, l -> startswith(l, '- '))"),
+                "short_lines": F.expr(f"forall(_lines, l -> char_length(l) <= {int(max_chars)})"),
+                "no_markdown": F.expr(f"NOT {markdown}"),
+            }
+        )
+        .withColumn("passes", F.expr("three_lines AND dash_led AND short_lines AND no_markdown"))
+        .drop("_lines")
     )
-    no_md = ~markdown
-    return {
-        "n_lines": n_lines,
-        "three_lines": three,
-        "dash_led": dash,
-        "short_lines": short,
-        "no_markdown": no_md,
-        "passes": three & dash & short & no_md,
-    }
-
-
-def audit_columns(text: Column, max_chars: int = MAX_LINE_CHARS) -> list[Column]:
-    return [c.alias(name) for name, c in format_flags(text, max_chars).items()]

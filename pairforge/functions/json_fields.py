@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Marker string closing the wrapping array; a body that really ends with it
-# followed by more text is the one case this check cannot see.
-_END_MARKER = "\u0000pairforge-end\u0000"
+# JSON text of the marker string closing the wrapping array (NUL, the word,
+# NUL); a body that really ends with it followed by more text is the one
+# case this check cannot see.
 _END_JSON = ',"\\u0000pairforge-end\\u0000"]'
 
 STATUSES = ("ok", "parse_error", "missing_key", "bad_type")
@@ -30,46 +30,31 @@ def wrapped_body(body: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), body, F.lit(_END_JSON)))
 
 
-def is_single_value(wrapped: Column) -> Column:
-    """True when the wrapped parse holds exactly the body's value and the marker."""
-    closed = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARKER)) & F.try_variant_get(
-        wrapped, "$[2]", "variant"
-    ).isNull()
-    return F.coalesce(closed, F.lit(False))
+def _sql_literal(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def parsed_body(body: Column) -> Column:
-    """Variant array ``[value, marker]`` for a well-formed body, else null."""
-    wrapped = wrapped_body(body)
-    return F.when(is_single_value(wrapped), wrapped)
+def key_path_sql(key: str) -> str:
+    """SQL literal of the variant path of top-level ``key`` inside the wrapping array."""
+    return _sql_literal(_path(key))
 
 
-def key_value(parsed: Column, key: str) -> Column:
-    """The variant under top-level ``key`` (SQL null when absent)."""
-    return F.try_variant_get(parsed, _path(key), "variant")
-
-
-def string_key(parsed: Column, key: str) -> Column:
-    """The value under ``key`` when it is a JSON string, else null."""
-    v = key_value(parsed, key)
-    return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
-
+def status_sql(wrapped: str, key: str) -> str:
+    """SQL CASE giving the status of ``key`` in the wrapped parse column ``wrapped``."""
+    marker = "concat(chr(0), 'pairforge-end', chr(0))"
+    closed = (
+        f"coalesce(try_variant_get(`{wrapped}`, '$[1]', 'string') = {marker} "
+        f"AND try_variant_get(`{wrapped}`, '$[2]', 'variant') IS NULL, false)"
+    )
+    value = f"try_variant_get(`{wrapped}`, {key_path_sql(key)}, 'variant')"
+    return (
+        f"CASE WHEN NOT {closed} THEN 'parse_error' "
+        f"WHEN {value} IS NULL THEN 'missing_key' "
+        f"WHEN schema_of_variant({value}) != 'STRING' THEN 'bad_type' ELSE 'ok' END"
+    )
 
-def json_key_status(body: Column, key: str) -> Column:
-    """STRUCT<document STRING, status STRING> for one key of a JSON body.
 
-    status is 'parse_error' when the body is not exactly one JSON value,
-    'missing_key' when it is not an object holding ``key``, 'bad_type' when the
-    value is not a string (null, number, boolean, list, object), else 'ok'.
-    document is the decoded string, untouched, and null unless 'ok'.
-    """
-    parsed = parsed_body(body)
-    v = key_value(parsed, key)
-    status = (
-        F.when(parsed.isNull(), F.lit("parse_error"))
-        .when(v.isNull(), F.lit("missing_key"))
-        .when(F.schema_of_variant(v) != "STRING", F.lit("bad_type"))
-        .otherwise(F.lit("ok"))
-    )
-    document = F.when(status == "ok", F.variant_get(v, "$", "string"))
-    return F.struct(document.alias("document"), status.alias("status"))
+def string_value_sql(wrapped: str, key: str) -> str:
+    """SQL of the top-level ``key`` when it is a JSON string, else null."""
+    value = f"try_variant_get(`{wrapped}`, {key_path_sql(key)}, 'variant')"
+    return f"CASE WHEN schema_of_variant({value}) = 'STRING' THEN variant_get({value}, '$', 'string') END"

@@ -13,52 +13,57 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Brace tokens, scanned left to right: escaped braces first, then a slot up to
-# the next closing brace, then a lone brace (which is a syntax error).
-_BRACE_TOKENS = r"\{\{|\}\}|\{[^}]*\}|\{|\}"
+# the next closing brace. Any brace not taken by these is a lone brace.
 _SPLITTERS = r"\{\{|\}\}|\{[^}]*\}"
 
 DOCUMENT_SLOT = "document"
 TEMPLATE_STATUSES = ("ok", "bad_syntax", "unknown_slot", "no_slot")
 
 
-def parse_template(template: Column, slot: str = DOCUMENT_SLOT) -> Column:
+# The brace tokens in SQL regex syntax (character classes, so no escapes).
+_SQL_TOKENS = "[{][{]|[}][}]|[{][^}]*[}]"
+
+
+def parse_template(template: str, slot: str = DOCUMENT_SLOT) -> Column:
     """STRUCT<status STRING, n_slots INT, parts ARRAY<STRING>> for a template.
 
     status is the first of 'bad_syntax' (an unclosed slot or a lone ``}``),
     'unknown_slot' (a slot named other than ``slot``), 'no_slot' (no slot at
     all) and 'ok'. parts are the literal pieces between slots; for 'ok' and
     'no_slot' templates, joining them with the document renders the prompt.
-    """
-    toks = F.regexp_extract_all(template, F.lit(_BRACE_TOKENS), 0)
-    literals = F.split(template, _SPLITTERS, -1)
-    escaped = ("{{", "}}")
-    names = F.transform(
-        F.filter(toks, lambda t: ~t.isin("{{", "}}", "{", "}")),
-        lambda t: F.substring(t, 2, F.length(t) - 2).cast("string"),
-    )
-    bad = F.exists(toks, lambda t: t.isin("{", "}"))
-    status = (
-        F.when(template.isNull(), F.lit(None).cast("string"))
-        .when(bad, F.lit("bad_syntax"))
-        .when(F.exists(names, lambda n: n != F.lit(slot)), F.lit("unknown_slot"))
-        .when(F.size(names) == 0, F.lit("no_slot"))
-        .otherwise(F.lit("ok"))
-    )
-    pieces = F.arrays_zip(literals.alias("lit"), toks.alias("tok"))
 
-    def step(acc: Column, x: Column) -> Column:
-        head = F.slice(acc, 1, F.size(acc) - 1)
-        last = F.element_at(acc, -1)
-        tok = x["tok"]
-        unescaped = F.when(tok == "{{", F.lit("{")).when(tok == "}}", F.lit("}")).otherwise(F.lit(""))
-        literal_only = tok.isNull() | tok.isin(*escaped)
-        return F.when(literal_only, F.concat(head, F.array(F.concat(last, x["lit"], unescaped)))).otherwise(
-            F.concat(head, F.array(F.concat(last, x["lit"])), F.array(F.lit("")))
-        )
-
-    parts = F.when(~bad, F.aggregate(pieces, F.array(F.lit("")), step))
-    n_slots = F.when(bad, F.lit(0)).otherwise(F.size(names)).cast("int")
-    return F.struct(status.alias("status"), n_slots.alias("n_slots"), parts.alias("parts"))
+    The brace tokens are found in one left-to-right regex pass. Whatever is
+    left after removing them is a lone brace, which is a syntax error. To
+    cut the parts, each token is fenced with NUL characters, so escaped
+    braces and slots can then be rewritten with plain literal replaces and
+    the slots become split points (U+0001). Templates must not contain NUL
+    or U+0001 themselves. ``template`` names the column; the whole parse is
+    one SQL expression.
+    """
+    col = f"`{template}`"
+    sql = f"""
+    named_struct(
+      'status', CASE
+        WHEN {col} IS NULL THEN CAST(NULL AS STRING)
+        WHEN regexp_replace({col}, '{_SQL_TOKENS}', '') RLIKE '[{{}}]' THEN 'bad_syntax'
+        WHEN exists(regexp_extract_all({col}, '{_SQL_TOKENS}', 0),
+                    t -> t NOT IN ('{{{{', '}}}}') AND t != '{{{slot}}}') THEN 'unknown_slot'
+        WHEN size(filter(regexp_extract_all({col}, '{_SQL_TOKENS}', 0), t -> t NOT IN ('{{{{', '}}}}'))) = 0
+          THEN 'no_slot'
+        ELSE 'ok' END,
+      'n_slots', CAST(CASE WHEN regexp_replace({col}, '{_SQL_TOKENS}', '') RLIKE '[{{}}]' THEN 0
+        ELSE size(filter(regexp_extract_all({col}, '{_SQL_TOKENS}', 0), t -> t NOT IN ('{{{{', '}}}}'))) END AS INT),
+      'parts', CASE WHEN NOT (regexp_replace({col}, '{_SQL_TOKENS}', '') RLIKE '[{{}}]') THEN
+        split(
+          replace(replace(replace(
+            regexp_replace({col}, '{_SQL_TOKENS}', concat(chr(0), '$0', chr(0))),
+            concat(chr(0), '{{{{', chr(0)), '{{'),
+            concat(chr(0), '}}}}', chr(0)), '}}'),
+            concat(chr(0), '{{{slot}}}', chr(0)), chr(1)),
+          chr(1), -1)
+      END)
+    """
+    return F.expr(sql)
 
 
 def render(parts: Column, document: Column) -> Column:

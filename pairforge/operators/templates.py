@@ -10,7 +10,7 @@ from pairforge.functions.templates import parse_template
 
 def validate_templates(templates: DataFrame) -> DataFrame:
     """``(template_id, status, n_slots, parts)``: one row per template."""
-    parsed = parse_template(F.col("template"))
+    parsed = parse_template("template")
     return templates.select(
         "template_id",
         parsed["status"].alias("status"),

@@ -20,7 +20,7 @@ from pairforge.sources.corpus import scan_corpus, scan_requests, validate_corpus
 from pairforge.sources.tables import read_table
 from pairforge.functions.once import with_computed
 from pairforge.functions.templates import render
-from pairforge.functions.audit import audit_columns
+from pairforge.functions.audit import FLAG_NAMES, with_format_flags
 from pairforge.functions.text import strip_ws
 from pairforge.operators import calls as call_ops
 from pairforge.operators import profiles
@@ -165,12 +165,12 @@ def pair_nonempty(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def summary_format_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Format-rule flags of every extracted completion."""
-    return _extracted(spark, base_dir).select("call_id", *audit_columns(F.col("completion")))
+    return with_format_flags(_extracted(spark, base_dir), "completion").select("call_id", *FLAG_NAMES)
 
 
 def format_audit_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per model: audited outputs and how many meet each format rule."""
-    flags = _extracted(spark, base_dir).select("model", *audit_columns(F.col("completion")))
+    flags = with_format_flags(_extracted(spark, base_dir).select("model", "completion"), "completion")
     names = ("three_lines", "dash_led", "short_lines", "no_markdown", "passes")
     return flags.groupBy("model").agg(
         F.count(F.lit(1)).alias("n"), *[F.count_if(F.col(c)).alias(f"n_{c}") for c in names]
@@ -408,8 +408,9 @@ def documents_baseline_loss(spark: SparkSession, base_dir: str) -> DataFrame:
     tok = spark.read.parquet(path)
     train = tok.where(F.col("split") == "train")
     valid = tok.where(F.col("split") == "valid")
-    model = bigram.fit_bigram(train)
-    loss = bigram.heldout_loss(model, valid)
+    model_path = scratch_dir(spark, "documents_bigram")
+    bigram.fit_bigram(train).write.parquet(model_path)
+    loss = bigram.heldout_loss(spark.read.parquet(model_path), valid)
     n_train = train.select(F.count(F.lit(1))).scalar()
     n_valid = valid.select(F.count(F.lit(1))).scalar()
     return loss.select(n_train.alias("n_train"), n_valid.alias("n_valid"), "n_pairs", "loss")
@@ -457,8 +458,8 @@ def conversation_reply_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """The summary format rules applied to assistant replies in conversations."""
     conv = read_table(spark, base_dir, "conversations")
     rows = conv.where((F.col("role") == "assistant") & F.col("text").isNotNull()).select("conv_id", "turn", "text")
-    rows = rows.dropDuplicates(["conv_id", "turn", "text"])
-    return rows.select("conv_id", "turn", "text", *audit_columns(strip_ws(F.col("text"))))
+    rows = rows.dropDuplicates(["conv_id", "turn", "text"]).withColumn("_stripped", strip_ws(F.col("text")))
+    return with_format_flags(rows, "_stripped").select("conv_id", "turn", "text", *FLAG_NAMES)
 
 
 # ---- generation and inference ----------------------------------------------------
@@ -518,7 +519,7 @@ def student_infer(spark: SparkSession, base_dir: str) -> DataFrame:
     run_template = latest.select(F.coalesce(F.col("template_id"), default_id)).scalar()
     model = latest.select("model").scalar()
     parts = templates.where(F.col("template_id") == run_template).select(
-        parse_template(F.col("template"))["parts"]
+        parse_template("template")["parts"]
     ).scalar()
     scanned = scan_requests(read_table(spark, base_dir, "infer_files").select("path", "body"))
     valid = scanned.where(F.col("status") == "ok").select("doc_id", "document")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairforge.functions.once import with_computed
-from pairforge.functions.json_fields import is_single_value, key_value, string_key, wrapped_body
+from pairforge.functions.json_fields import status_sql, string_value_sql, wrapped_body
 from pairforge.session import ensure_json_semantics
 
 
@@ -46,23 +46,18 @@ def scan_json_field(
     """
     ensure_json_semantics(files.sparkSession)
     # The parse is the costly step: computed once, so that later filters
-    # (such as status = 'ok') never copy it.
+    # (such as status = 'ok') never copy it. The rest is variant navigation.
     parsed = with_computed(files, _wrapped=wrapped_body(F.col("body")))
-    parsed = parsed.withColumn("_parsed", F.when(is_single_value(F.col("_wrapped")), F.col("_wrapped")))
-    value = key_value(F.col("_parsed"), key)
-    status = (
-        F.when(F.col("_parsed").isNull(), F.lit("parse_error"))
-        .when(value.isNull(), F.lit("missing_key"))
-        .when(F.schema_of_variant(value) != "STRING", F.lit("bad_type"))
-        .otherwise(F.lit("ok"))
-    )
-    document = F.when(status == "ok", F.variant_get(value, "$", "string"))
+    parsed = parsed.withColumn("status", F.expr(status_sql("_wrapped", key)))
+    extras = [F.expr(string_value_sql("_wrapped", k)).alias(k) for k in string_keys]
+    # A string key of a body that is not exactly one value is not trusted.
+    extras = [F.when(F.col("status") != "parse_error", c).alias(k) for c, k in zip(extras, string_keys, strict=True)]
     return parsed.select(
         F.col("path").alias("doc_id"),
-        document.alias("document"),
-        status.alias("status"),
+        F.expr(f"CASE WHEN status = 'ok' THEN {string_value_sql('_wrapped', key)} END").alias("document"),
+        "status",
         *keep,
-        *[string_key(F.col("_parsed"), k).alias(k) for k in string_keys],
+        *extras,
     )
 
 
