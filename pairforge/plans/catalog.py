@@ -14,7 +14,7 @@ from pairforge.operators.gate import n_tokens
 from pairforge.operators.generate import Lead3
 from pairforge.operators.templates import template_parts, validate_templates
 from pairforge.plans.examples import examples_from_summaries, table_examples
-from pairforge.plans.summarize import gated_prompts, summarize_job
+from pairforge.plans.summarize import gated_prompts, generate_to, outcome, summarize_job
 from pairforge.session import scratch_dir
 from pairforge.sources.corpus import scan_corpus, scan_requests, validate_corpus
 from pairforge.sources.tables import read_table
@@ -111,9 +111,16 @@ def summarize_job_result(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def corpus_examples(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Which fine-tuning examples the corpus yields: gate, teacher, text and split."""
-    out = summarize_job(_files(spark, base_dir), _templates(spark, base_dir), Lead3(), scratch_dir(spark, "examples"))
-    return examples_from_summaries(out.result).select("doc_id", "n_tokens", "summary", "text", "split")
+    """Which fine-tuning examples the corpus yields: gate, teacher, text and split.
+
+    The same steps as the summarize job (room check included), without its
+    side outputs: the generations are written once and the split reads them.
+    """
+    rows = gated_prompts(_valid_docs(spark, base_dir), _templates(spark, base_dir))
+    stored = generate_to(rows, Lead3(), f"{scratch_dir(spark, 'examples')}/generations")
+    status, summary = outcome()
+    result = stored.select("doc_id", "n_tokens", "rendered", status.alias("status"), summary.alias("summary"))
+    return examples_from_summaries(result).select("doc_id", "n_tokens", "summary", "text", "split")
 
 
 def documents_examples(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -474,8 +481,6 @@ def chat_render(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def teacher_generate(spark: SparkSession, base_dir: str) -> DataFrame:
     """One sampled teacher reply per gated document, with status and error per row."""
-    from pairforge.plans.summarize import generate_to
-
     rows = gated_prompts(_valid_docs(spark, base_dir), _templates(spark, base_dir))
     rows = rows.where(F.col("pre_status").isNull())
     stored = generate_to(rows, Lead3(), f"{scratch_dir(spark, 'teacher')}/generations")
