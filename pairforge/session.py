@@ -66,11 +66,13 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``pairforge`` importable by Python workers, once per application.
+    """Make ``pairforge`` importable by Python workers of a local session.
 
-    Python stages (model calls) unpickle code that refers to this package. A
-    zip of it is handed to ``addPyFile``, which Spark distributes to every
-    executor; where the package is already installed this is harmless.
+    Python stages (model calls, subword tokenizers) unpickle code that
+    refers to this package. In a local session the package is zipped and
+    handed to ``addPyFile`` once per application. On a cluster the package
+    must already be importable on the executors: installed in their Python
+    environment or passed with ``spark-submit --py-files``.
     """
     import os
     import zipfile
@@ -79,7 +81,7 @@ def ship_package(spark: SparkSession) -> None:
 
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     root = os.path.dirname(os.path.abspath(pairforge.__file__))
     zip_path = os.path.join(tempfile.mkdtemp(prefix="pairforge-pkg-"), "pairforge.zip")
