@@ -127,3 +127,40 @@ SELECT run_id, step, logged_at, eval_loss, improved,
        coalesce(pos = max(CASE WHEN improved THEN pos END) OVER (PARTITION BY run_id), false) AS is_best
 FROM marked
 """
+
+
+# SQL statement of best_checkpoint_events over the raw events table (DuckDB).
+EVENTS_RUNNING_BEST_SQL = """
+WITH rows AS (
+    SELECT DISTINCT user_id AS run, event_id AS step, ts, value AS loss FROM events
+), ordered AS (
+    SELECT *,
+           min(CASE WHEN NOT isnan(loss) THEN loss END) OVER w_before AS best_before,
+           row_number() OVER w AS pos
+    FROM rows
+    WINDOW w AS (PARTITION BY run ORDER BY step, ts, loss ASC NULLS LAST),
+           w_before AS (PARTITION BY run ORDER BY step, ts, loss ASC NULLS LAST
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+), marked AS (
+    SELECT *, coalesce(loss IS NOT NULL AND NOT isnan(loss)
+                       AND loss < coalesce(best_before, 'inf'::DOUBLE), false) AS improved
+    FROM ordered
+)
+SELECT run, step, ts, loss, improved,
+       coalesce(pos = max(CASE WHEN improved THEN pos END) OVER (PARTITION BY run), false) AS is_best
+FROM marked
+"""
+
+# SQL statement of train_log_dedupe over the raw train_log table (DuckDB).
+TRAIN_LOG_LATEST_SQL = """
+WITH rows AS (
+    SELECT *, CASE WHEN loss IS NOT NULL THEN 'train' ELSE 'eval' END AS kind FROM train_log
+), ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY run_id, kind, step
+        ORDER BY logged_at DESC, eval_loss ASC NULLS FIRST, loss ASC NULLS FIRST,
+                 learning_rate ASC NULLS FIRST, epoch ASC NULLS FIRST) AS rn
+    FROM rows
+)
+SELECT run_id, kind, step, epoch, loss, eval_loss, learning_rate, logged_at FROM ranked WHERE rn = 1
+"""

@@ -99,3 +99,13 @@ def conflicting_pairs(pairs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"), F.countDistinct(F.sha2(F.col("summary"), 256)).alias("n_summaries")
     )
     return per_doc.where(F.col("n_summaries") > 1)
+
+
+# SQL statement of pair_row_ids over the raw summary_pairs table (DuckDB).
+PAIR_IDS_SQL = """
+SELECT sha256(coalesce(document, chr(0)) || chr(31) || coalesce(summary, chr(0)))
+         || '-' || CAST(row_number() OVER (PARTITION BY document, summary) AS VARCHAR) AS pair_id,
+       document, summary,
+       CAST(row_number() OVER (PARTITION BY document, summary) AS INTEGER) AS occurrence
+FROM summary_pairs
+"""

@@ -80,3 +80,18 @@ def train_valid_split(
     ranked = hex_rank(keyed, "_key", id_col, rank_col="_rank", total_col="_n")
     split = F.when(F.col("_rank") <= held_out_count(F.col("_n"), test_size), F.lit("valid")).otherwise(F.lit("train"))
     return ranked.withColumn("split", split).drop("_key", "_rank", "_n")
+
+
+# SQL statement of the 80/20 split of the pair examples (rows of summary_pairs
+# with both sides present, keyed by their pair ids), for DuckDB.
+PAIR_SPLIT_SQL = """
+WITH ids AS (
+    SELECT sha256(document || chr(31) || summary)
+             || '-' || CAST(row_number() OVER (PARTITION BY document, summary) AS VARCHAR) AS pair_id
+    FROM summary_pairs WHERE document IS NOT NULL AND summary IS NOT NULL
+), ranked AS (
+    SELECT pair_id, row_number() OVER (ORDER BY md5('42:' || pair_id), pair_id) AS rk, count(*) OVER () AS n
+    FROM ids
+)
+SELECT pair_id, CASE WHEN rk <= ceil(0.2 * n) THEN 'valid' ELSE 'train' END AS split FROM ranked
+"""

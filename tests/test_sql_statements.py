@@ -8,7 +8,9 @@ import duckdb
 import pytest
 
 from pairforge.operators.calls import CALL_OUTCOMES_BY_MODEL_SQL, LATEST_TEACHER_REPLY_SQL, TEACHER_RETRIES_SQL
-from pairforge.operators.checkpoints import RUNNING_BEST_CHECKPOINT_SQL
+from pairforge.operators.checkpoints import EVENTS_RUNNING_BEST_SQL, RUNNING_BEST_CHECKPOINT_SQL, TRAIN_LOG_LATEST_SQL
+from pairforge.operators.pairs import PAIR_IDS_SQL
+from pairforge.operators.split import PAIR_SPLIT_SQL
 from pairforge.operators.profiles import LANDING_DELAY_BY_FOLDER_SQL
 from pairforge.plans import catalog
 
@@ -18,8 +20,12 @@ CASES = [
     (catalog.retry_report, TEACHER_RETRIES_SQL),
     (catalog.landing_delay_report, LANDING_DELAY_BY_FOLDER_SQL),
     (catalog.best_checkpoint, RUNNING_BEST_CHECKPOINT_SQL),
+    (catalog.best_checkpoint_events, EVENTS_RUNNING_BEST_SQL),
+    (catalog.train_log_dedupe, TRAIN_LOG_LATEST_SQL),
+    (catalog.pair_row_ids, PAIR_IDS_SQL),
+    (catalog.train_valid_split, PAIR_SPLIT_SQL),
 ]
-TABLES = ("model_calls", "report_files", "train_log")
+TABLES = ("model_calls", "report_files", "train_log", "events", "summary_pairs")
 
 
 def _norm(v):
