@@ -40,3 +40,32 @@ def chat_render(conversations: DataFrame, fmt: ChatFormat = GEMMA) -> DataFrame:
         F.when(rejected, F.lit("rejected")).otherwise(F.lit("ok")).alias("status"),
         F.when(~rejected, F.concat(F.lit(fmt.bos), F.col("_body"))).alias("text"),
     )
+
+
+def _chat_render_sql() -> str:
+    from pairforge.functions.text import STRIP_CHARS
+
+    strip = "'" + STRIP_CHARS.replace("'", "''") + "'"
+    return f"""
+WITH c AS (
+    SELECT *, CASE WHEN role = 'assistant' THEN 'model' ELSE role END AS r,
+           row_number() OVER (PARTITION BY conv_id ORDER BY turn) AS pos
+    FROM conversations
+), agg AS (
+    SELECT conv_id,
+           bool_or(role IS NULL OR role NOT IN ('user', 'assistant', 'model') OR text IS NULL
+                   OR r != CASE WHEN pos % 2 = 1 THEN 'user' ELSE 'model' END) AS bad,
+           count(*) AS n, count(DISTINCT turn) AS n_turns,
+           string_agg('<start_of_turn>' || r || chr(10) || trim(text, {strip}) || '<end_of_turn>' || chr(10), ''
+                      ORDER BY turn) AS body
+    FROM c GROUP BY conv_id
+)
+SELECT conv_id,
+       CASE WHEN bad OR n != n_turns THEN 'rejected' ELSE 'ok' END AS status,
+       CASE WHEN bad OR n != n_turns THEN NULL ELSE '<bos>' || body END AS text
+FROM agg
+"""
+
+
+# SQL statement of chat_render over the raw conversations table (DuckDB).
+CHAT_RENDER_SQL = _chat_render_sql()

@@ -109,3 +109,10 @@ SELECT sha256(coalesce(document, chr(0)) || chr(31) || coalesce(summary, chr(0))
        CAST(row_number() OVER (PARTITION BY document, summary) AS INTEGER) AS occurrence
 FROM summary_pairs
 """
+
+# SQL statement of conflicting_pairs over the raw summary_pairs table (DuckDB).
+CONFLICTING_PAIRS_SQL = """
+SELECT sha256(document) AS doc_hash, count(*) AS n_rows, count(DISTINCT summary) AS n_summaries
+FROM summary_pairs WHERE document IS NOT NULL AND summary IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT summary) > 1
+"""

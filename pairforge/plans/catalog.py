@@ -513,7 +513,11 @@ def inference_result_sink(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def student_infer(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Requests answered by the most recent fine-tuned student, in its own template."""
+    """Requests answered by the most recent fine-tuned student, in its own template.
+
+    As in the infer job there is no length gate and a backend error fails the
+    job. status is 'empty' when the reply is only the echo, else 'ok'.
+    """
     from pairforge.plans.infer import answer, request_prompts
     from pairforge.functions.templates import parse_template
 
@@ -528,16 +532,11 @@ def student_infer(spark: SparkSession, base_dir: str) -> DataFrame:
     ).scalar()
     scanned = scan_requests(read_table(spark, base_dir, "infer_files").select("path", "body"))
     valid = scanned.where(F.col("status") == "ok").select("doc_id", "document")
-    answered = answer(request_prompts(valid, parts), Lead3(), on_error="record")
-    status = (
-        F.when(F.col("generated").isNull(), F.lit("error"))
-        .when(F.col("output") == "", F.lit("empty"))
-        .otherwise(F.lit("ok"))
-    )
+    answered = answer(request_prompts(valid, parts), Lead3(), on_error="raise")
+    status = F.when(F.col("output") == "", F.lit("empty")).otherwise(F.lit("ok"))
     path = scratch_dir(spark, "student_infer")
     answered.select(
-        "doc_id", model.alias("model"), F.col("document").alias("input"), "output", status.alias("status"),
-        F.col("gen_error").alias("error"),
+        "doc_id", model.alias("model"), F.col("document").alias("input"), "output", status.alias("status")
     ).write.parquet(path)
     return spark.read.parquet(path)
 

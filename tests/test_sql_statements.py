@@ -9,7 +9,8 @@ import pytest
 
 from pairforge.operators.calls import CALL_OUTCOMES_BY_MODEL_SQL, LATEST_TEACHER_REPLY_SQL, TEACHER_RETRIES_SQL
 from pairforge.operators.checkpoints import EVENTS_RUNNING_BEST_SQL, RUNNING_BEST_CHECKPOINT_SQL, TRAIN_LOG_LATEST_SQL
-from pairforge.operators.pairs import PAIR_IDS_SQL
+from pairforge.operators.conversations import CHAT_RENDER_SQL
+from pairforge.operators.pairs import CONFLICTING_PAIRS_SQL, PAIR_IDS_SQL
 from pairforge.operators.split import PAIR_SPLIT_SQL
 from pairforge.operators.profiles import LANDING_DELAY_BY_FOLDER_SQL
 from pairforge.plans import catalog
@@ -24,8 +25,10 @@ CASES = [
     (catalog.train_log_dedupe, TRAIN_LOG_LATEST_SQL),
     (catalog.pair_row_ids, PAIR_IDS_SQL),
     (catalog.train_valid_split, PAIR_SPLIT_SQL),
+    (catalog.chat_render, CHAT_RENDER_SQL),
+    (catalog.conflicting_pairs, CONFLICTING_PAIRS_SQL),
 ]
-TABLES = ("model_calls", "report_files", "train_log", "events", "summary_pairs")
+TABLES = ("model_calls", "report_files", "train_log", "events", "summary_pairs", "conversations")
 
 
 def _norm(v):
