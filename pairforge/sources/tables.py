@@ -3,8 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+# Schemas already inferred in this process, by table path. Jobs read the same
+# input tables many times; reusing the schema skips the footer reads that
+# inference costs each time.
+_SCHEMAS: dict[str, StructType] = {}
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read the table ``name`` stored as ``<base_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    path = f"{base_dir.rstrip('/')}/{name}.parquet"
+    schema = _SCHEMAS.get(path)
+    if schema is not None:
+        return spark.read.schema(schema).parquet(path)
+    df = spark.read.parquet(path)
+    _SCHEMAS[path] = df.schema
+    return df
