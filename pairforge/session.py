@@ -12,10 +12,17 @@ from pyspark.sql import SparkSession
 JSON_DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "pairforge") -> SparkSession:
-    """A session with the settings the jobs assume: AQE on, UTC, no UI."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "pairforge", driver_memory: str = "8g"
+) -> SparkSession:
+    """A session with the settings the jobs assume: AQE on, UTC, no UI.
+
+    ``driver_memory`` matters in local mode, where the driver JVM also runs
+    every task; it only takes effect when this call starts the JVM.
+    """
     return (
         SparkSession.builder.master(master)
+        .config("spark.driver.memory", driver_memory)
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
