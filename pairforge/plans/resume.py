@@ -84,7 +84,7 @@ def summarize_resume(
         F.lit(template_id).cast(schema["template_id"].dataType).alias("template_id"),
         (F.coalesce(F.col("_last_attempt"), F.lit(0)) + 1).cast(schema["attempt"].dataType).alias("attempt"),
         F.col("seed").cast(schema["seed"].dataType).alias("seed"),
-        F.current_timestamp().alias("started_at"),
+        F.current_timestamp().cast(schema["started_at"].dataType).alias("started_at"),
         "prompt",
         "document",
         "max_new_tokens",
@@ -93,7 +93,7 @@ def summarize_resume(
     answered = generate(todo, backend, on_error="record")
     answered.select(
         *[c for c in CALL_COLUMNS if c not in ("finished_at", "generated", "error")],
-        F.current_timestamp().alias("finished_at"),
+        F.current_timestamp().cast(schema["finished_at"].dataType).alias("finished_at"),
         "generated",
         F.col("gen_error").alias("error"),
     ).select(*CALL_COLUMNS).write.parquet(staged)
