@@ -63,7 +63,10 @@ def summarize_resume(
 
     scanned = scan_corpus(files.select("path", "body"))
     valid = scanned.where(F.col("status") == "ok").select("doc_id", "document")
-    gated = gated_prompts(valid, templates, template_id, **gate).where(F.col("pre_status").isNull())
+    gated_path = scratch_dir(spark, "resume_gated")
+    gated_prompts(valid, templates, template_id, **gate).where(F.col("pre_status").isNull()).write.parquet(gated_path)
+    # Written once: the pending list and the final rows both read it.
+    gated = spark.read.parquet(gated_path)
     cols = (*CALL_COLUMNS, "origin")
     latest = latest_per_path(current_log(), columns=cols).select(
         F.col("path").alias("doc_id"), F.col("call_id").alias("_last_call"), F.col("attempt").alias("_last_attempt"),
