@@ -102,7 +102,8 @@ def mismatch_position(generated: Column, prompt: Column) -> Column:
     """
     same = F.zip_with(_code_points(generated), _code_points(prompt), lambda a, b: a == b)
     first = F.array_position(same, F.lit(False))
-    return F.when(first > 0, first.cast("int")).otherwise((F.least(F.length(generated), F.length(prompt)) + 1).cast("int"))
+    prefix_end = F.least(F.length(generated), F.length(prompt)) + 1
+    return F.when(first > 0, first.cast("int")).otherwise(prefix_end.cast("int"))
 
 
 def echo_mismatch_audit(extracted: DataFrame) -> DataFrame:
@@ -127,7 +128,11 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def call_outcome_report(calls: DataFrame) -> DataFrame:
     """Per (model, outcome): calls, files touched, total call time and unfinished calls."""
-    rows = distinct_calls(calls).withColumn("outcome", outcome(F.col("generated")))
+    # Only narrow columns cross the de-duplication shuffle, not the outputs.
+    narrow = calls.select(
+        "call_id", "model", "path", "started_at", "finished_at", outcome(F.col("generated")).alias("outcome")
+    )
+    rows = distinct_calls(narrow)
     return rows.groupBy("model", "outcome").agg(
         F.count(F.lit(1)).alias("n_calls"),
         F.countDistinct("path").alias("n_paths"),
@@ -149,7 +154,8 @@ def call_latency_quantiles(calls: DataFrame, accuracy: int = 10000) -> DataFrame
     map-side combined and no duration list is sorted; the rank error is at
     most ``n / accuracy``.
     """
-    rows = distinct_calls(calls.where(F.col("finished_at").isNotNull()))
+    finished = calls.where(F.col("finished_at").isNotNull())
+    rows = distinct_calls(finished.select("call_id", "model", "started_at", "finished_at"))
     q = F.percentile_approx(seconds_between(F.col("started_at"), F.col("finished_at")), [0.5, 0.9, 0.99], accuracy)
     return (
         rows.groupBy("model")
@@ -160,13 +166,16 @@ def call_latency_quantiles(calls: DataFrame, accuracy: int = 10000) -> DataFrame
 
 def retry_report(calls: DataFrame, model: str = TEACHER) -> DataFrame:
     """Files called more than once: attempts, errors, first and last start, final status."""
-    rows = distinct_calls(calls.where(F.col("model") == F.lit(model)))
-    last = F.max(F.struct("attempt", "started_at", "call_id", F.col("generated").isNull().alias("_err")))
+    narrow = calls.where(F.col("model") == F.lit(model)).select(
+        "call_id", "path", "attempt", "started_at", F.col("generated").isNull().alias("_err")
+    )
+    rows = distinct_calls(narrow)
+    last = F.max(F.struct("attempt", "started_at", "call_id", "_err"))
     return (
         rows.groupBy("path")
         .agg(
             F.count(F.lit(1)).alias("n_calls"),
-            F.count_if(F.col("generated").isNull()).alias("n_errors"),
+            F.count_if(F.col("_err")).alias("n_errors"),
             F.min("started_at").alias("first_started_at"),
             F.max("started_at").alias("last_started_at"),
             last.alias("_last"),

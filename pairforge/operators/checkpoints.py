@@ -21,7 +21,8 @@ def mark_improvements(rows: DataFrame, run: str, loss: str, order: list[Column])
     earlier = Window.partitionBy(run).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     best_before = F.min(F.when(_is_number(F.col(loss)), F.col(loss))).over(earlier)
     improved = _is_number(F.col(loss)) & (F.col(loss) < F.coalesce(best_before, F.lit(float("inf"))))
-    rows = rows.withColumn("improved", improved).withColumn("_pos", F.row_number().over(Window.partitionBy(run).orderBy(*order)))
+    position = F.row_number().over(Window.partitionBy(run).orderBy(*order))
+    rows = rows.withColumn("improved", improved).withColumn("_pos", position)
     last = F.max(F.when(F.col("improved"), F.col("_pos"))).over(Window.partitionBy(run))
     return rows.withColumn("is_best", F.coalesce(F.col("_pos") == last, F.lit(False))).drop("_pos")
 
@@ -74,6 +75,12 @@ def best_model_per_run(log: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def _micros(ts: Column) -> Column:
+    """Microseconds since 1970 of a timestamp of either type, time-zone free."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, ts.cast("timestamp_ntz"))
+
+
 def train_log_dedupe(log: DataFrame) -> DataFrame:
     """One row per (run_id, kind, step): the latest logged entry after restarts.
 
@@ -85,7 +92,7 @@ def train_log_dedupe(log: DataFrame) -> DataFrame:
     rows = log.withColumn("kind", kind)
     pick = F.min(
         F.struct(
-            (-F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("logged_at").cast("timestamp_ntz"))).alias("_t"),
+            (-_micros(F.col("logged_at"))).alias("_t"),
             "eval_loss",
             "loss",
             "learning_rate",

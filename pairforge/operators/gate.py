@@ -28,7 +28,9 @@ def within_budget(docs: DataFrame, max_input_length: int = MAX_INPUT_LENGTH) ->
     return docs.where(F.col("n_tokens") <= F.lit(max_input_length))
 
 
-def chat_prompt(parts: Column, document: Column, fmt: ChatFormat = GEMMA, add_generation_prompt: bool = False) -> Column:
+def chat_prompt(
+    parts: Column, document: Column, fmt: ChatFormat = GEMMA, add_generation_prompt: bool = False
+) -> Column:
     """The chat prompt of a document rendered into template ``parts``."""
     return user_prompt(render(parts, document), fmt, add_generation_prompt)
 

@@ -30,7 +30,9 @@ def pair_row_ids(pairs: DataFrame, chunk: int = _CHUNK) -> DataFrame:
     """
     groups = pairs.groupBy("document", "summary").agg(F.count(F.lit(1)).alias("_k"))
     groups = groups.withColumn("_h", pair_hash(F.col("document"), F.col("summary")))
-    small = groups.where(F.col("_k") <= F.lit(chunk)).withColumn("occurrence", F.explode(F.sequence(F.lit(1), F.col("_k"))))
+    small = groups.where(F.col("_k") <= F.lit(chunk)).withColumn(
+        "occurrence", F.explode(F.sequence(F.lit(1), F.col("_k")))
+    )
     # Groups with more copies than one chunk are cut into chunks that are
     # spread over tasks before they are expanded.
     chunks = groups.where(F.col("_k") > F.lit(chunk)).withColumn(

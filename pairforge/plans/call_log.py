@@ -75,8 +75,8 @@ def infer_log_results(requests: DataFrame, calls: DataFrame, templates: DataFram
     scanned = scan_requests(requests.select("path", "body"))
     valid = scanned.where(F.col("status") == "ok").select(F.col("doc_id").alias("path"), "document")
     relevant = distinct_calls(calls.join(valid.select("path"), "path", "left_semi"))
-    latest = latest_per_path(relevant.select("call_id", "path", "model", "template_id", "attempt", "started_at", "generated"),
-                             columns=("call_id", "path", "model", "template_id", "attempt", "started_at", "generated"))
+    cols = ("call_id", "path", "model", "template_id", "attempt", "started_at", "generated")
+    latest = latest_per_path(relevant.select(*cols), columns=cols)
     rows = with_completion(latest.join(valid, "path"), templates)
     status = (
         F.when(F.col("generated").isNull(), F.lit("error"))
@@ -101,7 +101,12 @@ def teacher_updates(calls: DataFrame, documents: DataFrame, templates: DataFrame
     docs = documents.where(F.col("status") == "ok").select(F.col("doc_id").alias("path"), "document")
     rows = with_completion(answered.join(docs, "path"), templates).where(F.col("completion") != "")
     return rows.select(
-        F.col("path").alias("doc_id"), "document", F.col("completion").alias("summary"), "call_id", "attempt", "started_at"
+        F.col("path").alias("doc_id"),
+        "document",
+        F.col("completion").alias("summary"),
+        "call_id",
+        "attempt",
+        "started_at",
     )
 
 

@@ -151,7 +151,9 @@ def _all_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _extracted(spark: SparkSession, base_dir: str) -> DataFrame:
-    return call_ops.completion_extract(_calls(spark, base_dir), _all_documents(spark, base_dir), _templates(spark, base_dir))
+    return call_ops.completion_extract(
+        _calls(spark, base_dir), _all_documents(spark, base_dir), _templates(spark, base_dir)
+    )
 
 
 def completion_extract(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -494,7 +496,8 @@ def infer_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Inference request files answered by the student (lead-3 stand-in)."""
     from pairforge.plans.infer import infer_job as run_infer
 
-    out = run_infer(read_table(spark, base_dir, "infer_files"), _templates(spark, base_dir), Lead3(), scratch_dir(spark, "infer"))
+    requests = read_table(spark, base_dir, "infer_files")
+    out = run_infer(requests, _templates(spark, base_dir), Lead3(), scratch_dir(spark, "infer"))
     return out.results
 
 
