@@ -47,3 +47,28 @@ def test_live_best_absorbs_late_lines(spark, tmp_dir):
     _run(spark, LOG, landing, best_per_run_live, table, ck)
     got = {r["run_id"]: (r["best_step"], r["best_loss"]) for r in current_table(spark, table).collect()}
     assert got == {1: (20, 1.5), 2: (None, None)}
+
+
+FILES = "path string, body string, landed_at timestamp"
+
+
+def test_corpus_ingest_records_each_file_once(spark, tmp_dir):
+    from pairforge.streaming.ingest import ingested, start_corpus_ingest
+
+    landing, out, ck = (os.path.join(tmp_dir, x) for x in ("landing", "out", "ck"))
+    struct = spark.createDataFrame([], FILES).schema
+
+    def run():
+        stream = spark.readStream.schema(struct).option("maxFilesPerTrigger", 1).parquet(landing)
+        start_corpus_ingest(stream, out, ck).awaitTermination()
+
+    # Made-up corpus files, one of them broken.
+    _land(spark, [("a.json", '{"paragraph": "x"}', T0), ("b.json", "{oops", T0)], FILES, landing)
+    run()
+    _land(spark, [("c.json", '{"paragraph": " y "}', T0 + dt.timedelta(days=20))], FILES, landing)
+    run()
+    run()  # nothing new: no repeated rows
+    got = sorted((r["doc_id"], r["document"], r["status"]) for r in ingested(spark, out).collect())
+    assert got == [("a.json", "x", "ok"), ("b.json", None, "parse_error"), ("c.json", " y ", "ok")]
+    quarantined = spark.read.option("basePath", f"{out}/quarantine").parquet(f"{out}/quarantine/batch=*").collect()
+    assert [(r["doc_id"], r["status"]) for r in quarantined] == [("b.json", "parse_error")]
