@@ -72,3 +72,42 @@ def test_corpus_ingest_records_each_file_once(spark, tmp_dir):
     assert got == [("a.json", "x", "ok"), ("b.json", None, "parse_error"), ("c.json", " y ", "ok")]
     quarantined = spark.read.option("basePath", f"{out}/quarantine").parquet(f"{out}/quarantine/batch=*").collect()
     assert [(r["doc_id"], r["status"]) for r in quarantined] == [("b.json", "parse_error")]
+
+
+def test_summarize_and_infer_streams_equal_batch(spark, tmp_dir):
+    import json
+
+    from pairforge.operators.generate import Lead3
+    from pairforge.plans.infer import infer_job
+    from pairforge.plans.summarize import summarize_job
+    from pairforge.streaming.summarize import inferred, start_infer_stream, start_summarize_stream, summarized
+
+    templates = spark.createDataFrame(
+        [(1, "default", "Summarize:\n{document}", True)],
+        "template_id bigint, name string, template string, is_default boolean",
+    )
+    # Made-up corpus and request files landing in two slices.
+    first = [("a.json", json.dumps({"paragraph": "One. Two. Three. Four."}), T0), ("bad.json", "[", T0)]
+    second = [("c.json", json.dumps({"paragraph": "Late file."}), T0 + dt.timedelta(days=3))]
+    struct = spark.createDataFrame([], FILES).schema
+    for kind, body_key in (("summarize", "paragraph"), ("infer", "document")):
+        rows1 = [(p, b.replace('"paragraph"', f'"{body_key}"'), t) for p, b, t in first]
+        rows2 = [(p, b.replace('"paragraph"', f'"{body_key}"'), t) for p, b, t in second]
+        landing, out, ck = (os.path.join(tmp_dir, kind, x) for x in ("landing", "out", "ck"))
+        for rows in (rows1, rows2):
+            _land(spark, rows, FILES, landing)
+            stream = spark.readStream.schema(struct).option("maxFilesPerTrigger", 1).parquet(landing)
+            start = start_summarize_stream if kind == "summarize" else start_infer_stream
+            start(stream, templates, Lead3(), out, ck).awaitTermination()
+        everything = spark.createDataFrame(rows1 + rows2, FILES)
+        if kind == "summarize":
+            batch = summarize_job(everything, templates, Lead3(), os.path.join(tmp_dir, "batch_s")).result
+            cols = ("doc_id", "n_tokens", "status", "summary")
+            streamed = summarized(spark, out)
+        else:
+            batch = infer_job(everything, templates, Lead3(), os.path.join(tmp_dir, "batch_i")).results
+            cols = ("doc_id", "input", "output")
+            streamed = inferred(spark, out)
+        assert sorted(tuple(r[c] for c in cols) for r in streamed.collect()) == sorted(
+            tuple(r[c] for c in cols) for r in batch.collect()
+        )
