@@ -171,3 +171,19 @@ WITH rows AS (
 )
 SELECT run_id, kind, step, epoch, loss, eval_loss, learning_rate, logged_at FROM ranked WHERE rn = 1
 """
+
+# SQL statement of best_model_per_run over the raw train_log and train_runs
+# tables (DuckDB), built on the running-best statement above.
+BEST_MODEL_PER_RUN_SQL = f"""
+WITH marked AS ({RUNNING_BEST_CHECKPOINT_SQL}),
+per_run AS (
+    SELECT run_id,
+           max(step) FILTER (WHERE is_best) AS best_step,
+           max(eval_loss) FILTER (WHERE is_best) AS best_loss,
+           max(logged_at) FILTER (WHERE is_best) AS best_logged_at,
+           count(*) AS n_evals
+    FROM marked GROUP BY run_id
+)
+SELECT r.run_id, r.model, p.best_step, p.best_loss, p.best_logged_at, coalesce(p.n_evals, 0) AS n_evals
+FROM train_runs r LEFT JOIN per_run p ON r.run_id = p.run_id
+"""

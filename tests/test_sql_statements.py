@@ -8,7 +8,12 @@ import duckdb
 import pytest
 
 from pairforge.operators.calls import CALL_OUTCOMES_BY_MODEL_SQL, LATEST_TEACHER_REPLY_SQL, TEACHER_RETRIES_SQL
-from pairforge.operators.checkpoints import EVENTS_RUNNING_BEST_SQL, RUNNING_BEST_CHECKPOINT_SQL, TRAIN_LOG_LATEST_SQL
+from pairforge.operators.checkpoints import (
+    BEST_MODEL_PER_RUN_SQL,
+    EVENTS_RUNNING_BEST_SQL,
+    RUNNING_BEST_CHECKPOINT_SQL,
+    TRAIN_LOG_LATEST_SQL,
+)
 from pairforge.operators.conversations import CHAT_RENDER_SQL
 from pairforge.operators.pairs import CONFLICTING_PAIRS_SQL, PAIR_IDS_SQL
 from pairforge.operators.split import PAIR_SPLIT_SQL
@@ -27,8 +32,9 @@ CASES = [
     (catalog.train_valid_split, PAIR_SPLIT_SQL),
     (catalog.chat_render, CHAT_RENDER_SQL),
     (catalog.conflicting_pairs, CONFLICTING_PAIRS_SQL),
+    (catalog.best_model_per_run, BEST_MODEL_PER_RUN_SQL),
 ]
-TABLES = ("model_calls", "report_files", "train_log", "events", "summary_pairs", "conversations")
+TABLES = ("model_calls", "report_files", "train_log", "events", "summary_pairs", "conversations", "train_runs")
 
 
 def _norm(v):
