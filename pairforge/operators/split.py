@@ -95,3 +95,24 @@ WITH ids AS (
 )
 SELECT pair_id, CASE WHEN rk <= ceil(0.2 * n) THEN 'valid' ELSE 'train' END AS split FROM ranked
 """
+
+# SQL statement of split_leakage: held-out pair examples whose document also
+# appears in the train split, with the number of train copies (DuckDB).
+SPLIT_LEAKAGE_SQL = """
+WITH ids AS (
+    SELECT document,
+           sha256(document || chr(31) || summary)
+             || '-' || CAST(row_number() OVER (PARTITION BY document, summary) AS VARCHAR) AS pair_id
+    FROM summary_pairs WHERE document IS NOT NULL AND summary IS NOT NULL
+), ranked AS (
+    SELECT pair_id, document, row_number() OVER (ORDER BY md5('42:' || pair_id), pair_id) AS rk,
+           count(*) OVER () AS n
+    FROM ids
+), split AS (
+    SELECT pair_id, document, CASE WHEN rk <= ceil(0.2 * n) THEN 'valid' ELSE 'train' END AS split FROM ranked
+), train_docs AS (
+    SELECT document, count(*) AS n_train_copies FROM split WHERE split = 'train' GROUP BY document
+)
+SELECT s.pair_id, t.n_train_copies FROM split s JOIN train_docs t ON s.document = t.document
+WHERE s.split = 'valid'
+"""

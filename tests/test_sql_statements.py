@@ -16,7 +16,7 @@ from pairforge.operators.checkpoints import (
 )
 from pairforge.operators.conversations import CHAT_RENDER_SQL
 from pairforge.operators.pairs import CONFLICTING_PAIRS_SQL, PAIR_IDS_SQL
-from pairforge.operators.split import PAIR_SPLIT_SQL
+from pairforge.operators.split import PAIR_SPLIT_SQL, SPLIT_LEAKAGE_SQL
 from pairforge.operators.profiles import LANDING_DELAY_BY_FOLDER_SQL
 from pairforge.plans import catalog
 
@@ -33,6 +33,7 @@ CASES = [
     (catalog.chat_render, CHAT_RENDER_SQL),
     (catalog.conflicting_pairs, CONFLICTING_PAIRS_SQL),
     (catalog.best_model_per_run, BEST_MODEL_PER_RUN_SQL),
+    (catalog.split_leakage, SPLIT_LEAKAGE_SQL),
 ]
 TABLES = ("model_calls", "report_files", "train_log", "events", "summary_pairs", "conversations", "train_runs")
 
