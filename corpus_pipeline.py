@@ -9,14 +9,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairforge.llm import packing, simhash
+from pairforge.llm import packing, quality, simhash, toxicity
 from pairforge.session import scratch_dir
 
 
+def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that the quality classifier rejects."""
+    scores = quality.quality_scores(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return docs.join(scores.where("predicted = 1").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+
+
+def harmless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents whose nearest labelled examples are toxic."""
+    scores = toxicity.toxicity_scores(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return docs.join(scores.where("predicted = 0").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+
+
 def one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-copy group."""
     groups = simhash.near_copies(docs).where(F.col("doc_id") == F.col("component_id"))
-    return docs.join(groups.select("doc_id").distinct(), "doc_id", "left_semi")
+    return docs.join(groups.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,6 +37,8 @@ def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
+    ("quality classifier", good_quality),
+    ("toxicity", harmless),
     ("simhash near-dedup", one_of_each_copy),
     ("best-fit packing", sequences),
 ]

@@ -48,8 +48,8 @@ def _compare(ids: np.ndarray, payload: np.ndarray, weight: np.ndarray, chunk: np
 def linked_members(rows: DataFrame, linked: Linked) -> DataFrame:
     """Compare all members of each bucket.
 
-    ``rows`` has key (long), id (long), weight (long) and payload (binary of
-    one length). Returns forest edges (id, other, null) and, for members with
+    ``rows`` has key (long), id (long), weight (long) and payload (binary, of
+    one length within a bucket). Returns forest edges (id, other, null) and, for members with
     links, (id, null, weight of the members linked in this bucket). A member
     occurs once in a bucket.
     """
@@ -94,14 +94,14 @@ def linked_members(rows: DataFrame, linked: Linked) -> DataFrame:
             return
         table = pa.Table.from_batches(held)
         key, low, high, chunk, ids, weight = (table.column(i).to_numpy() for i in range(6))
-        payload = table.column(6).combine_chunks()
-        payload = np.frombuffer(b"".join(payload.to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
+        payload = table.column(6).to_pylist()
         borders = np.flatnonzero((key[1:] != key[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])) + 1
         first, second, total = [], [], []
         for a, b in zip([0, *borders], [*borders, len(ids)], strict=True):
             if b - a < 2:
                 continue
-            forest, near = _compare(ids[a:b], payload[a:b], weight[a:b], chunk[a:b], linked)
+            members = np.frombuffer(b"".join(payload[a:b]), dtype=np.uint8).reshape(b - a, -1)
+            forest, near = _compare(ids[a:b], members, weight[a:b], chunk[a:b], linked)
             if forest:
                 one, two = np.array(forest).T
                 at = np.flatnonzero(near)
