@@ -91,7 +91,7 @@ class Transducer(ChunkEncoder):
                 used_a, a = halves_a[0], halves_a[2]
             else:
                 used_b, b = halves_b[0], halves_b[1]
-        if len(self._stable) > 1_000_000:
+        if len(self._stable) > 200_000:
             self._stable.clear()
         self._stable[pair] = apart
         return apart

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
 
-MEMO_CHUNKS = 300_000
+MEMO_CHUNKS = 250_000
 MEMO_CHUNK_CHARS = 64
 END_OF_TEXT = "<|endoftext|>"
 
@@ -100,18 +101,26 @@ class LibraryEncoder(ChunkEncoder):
         self._library.no_padding()
         self.keeps_spaces = self._library.normalizer is None
         self._end = self._library.token_to_id(END_OF_TEXT)
+        self._merge = self._library.model.tokenize
 
     def encode_whole(self, text: str) -> bytes:
         found = self._library.encode_batch_fast([text], add_special_tokens=False)
         return np.asarray(found[0].ids, dtype="<u4").tobytes()
 
     def encode_short(self, texts: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Asks for many strings in few long texts.
+        """Plain words go straight to the library's merges, other strings in few long texts.
 
-        The end-of-text token separates two strings; a string that holds its
-        text itself goes to the library alone.
+        Only merging can change a word of ASCII letters, apart from lower-casing.
+        The end-of-text token separates two other strings; a string that holds
+        its text itself goes to the library alone.
         """
-        plain = [x for x in texts if END_OF_TEXT not in x]
+        merge, plain = self._merge, []
+        for text in texts:
+            if text.isascii() and text.lstrip(" ").isalpha() and (text[0] != " " or text[1] != " "):
+                word = text.replace(" ", "\u0120") if self.keeps_spaces else text.lower()
+                yield text, array("I", [x.id for x in merge(word)]).tobytes()
+            elif END_OF_TEXT not in text:
+                plain.append(text)
         for at in range(0, len(plain), 1000):
             some = plain[at : at + 1000]
             raw = self.encode_whole(END_OF_TEXT.join(some))
