@@ -15,20 +15,21 @@ from pairforge.session import scratch_dir
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    scores = quality.quality_scores(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.join(scores.where("predicted = 1").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return quality.keep_good(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def harmless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose nearest labelled examples are toxic."""
-    scores = toxicity.toxicity_scores(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.join(scores.where("predicted = 0").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return toxicity.keep_harmless(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-copy group."""
+    """Keep the document with the smallest id of each near-copy group.
+
+    The kept ids grow with the corpus, so they are never broadcast.
+    """
     groups = simhash.near_copies(docs).where(F.col("doc_id") == F.col("component_id"))
-    return docs.join(groups.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return docs.join(groups.select("doc_id").hint("merge"), "doc_id", "left_semi").select(docs.columns)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairforge.llm.vocab import ChunkEncoder, slices, vocabulary_path
-from pairforge.session import ship_package
+from pairforge.llm.workers import prepare_workers
 
 # Where byte-level vocabularies cut a text before merging: English
 # contractions, letters, numbers, symbols, white space.
@@ -199,7 +199,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
     A null text counts as empty: no ids, empty text. Other columns are ignored;
     repeated rows each give a row.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = transducer(vocabulary)

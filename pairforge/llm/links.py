@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairforge.session import checkpoint_root, ship_package
+from pairforge.llm.workers import prepare_workers
+from pairforge.session import checkpoint_root
 
 CHUNK = 4096
 TILE = 1024
@@ -53,7 +54,7 @@ def linked_members(rows: DataFrame, linked: Linked) -> DataFrame:
     links, (id, null, weight of the members linked in this bucket). A member
     occurs once in a bucket.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     sizes = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     parts = F.ceil(F.col("n") / CHUNK)
     cells = (

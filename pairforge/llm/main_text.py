@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairforge.session import ship_package
+from pairforge.llm.workers import prepare_workers
+
 
 MARKED = {"article", "main"}
 # Elements whose text is never part of an article.
@@ -144,7 +145,7 @@ def main_text(page: str, weights: dict[str, float]) -> str:
 
 def learnt_weights(pages: DataFrame) -> dict[str, float]:
     """Log-odds of words ("") and tags being inside marked content, over all marked pages."""
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[tuple[str, bool]] = Counter()

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairforge.llm.links import components, linked_members
-from pairforge.session import scratch_dir, ship_package
+from pairforge.llm.workers import prepare_workers
+from pairforge.session import scratch_dir
 
 WIDTH = 2.0
 RECALL = 0.999
@@ -88,7 +89,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     smallest vec_id of each group. vec_id is unique; other columns are ignored.
     """
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     rows = vectors.select("vec_id", "embedding", "label")
     kind = "<f4" if "float" in dict(rows.dtypes)["embedding"] else "<f8"
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairforge.llm.vocab import library_encoder, slices, vocabulary_path
-from pairforge.session import ship_package
+from pairforge.llm.workers import prepare_workers
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, longest: int = 2048, end_id:
     Every document's ids end with ``end_id``; a null or empty text holds only
     that. Only longer documents are cut, into full pieces and a rest.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.array([end_id], dtype="<u4").tobytes()
@@ -110,7 +110,7 @@ def pack_pieces(pieces: DataFrame, groups: int, capacity: Capacity | None = None
     Pieces are dealt to ``groups`` tasks by a hash of the row, so a retried
     task packs the same rows the same way. A sequence is filled without gaps.
     """
-    ship_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     capacity = capacity or Capacity()
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairforge.llm.calibrate import Calibration, fit_calibration
-from pairforge.session import scratch_dir, ship_package
+from pairforge.llm.workers import prepare_workers
+from pairforge.session import scratch_dir
 
 FEATURES = 256
 RIDGE = 1e-3
@@ -58,7 +59,7 @@ def statistics(text: str) -> list[float]:
 
 def document_statistics(docs: DataFrame) -> DataFrame:
     """(doc_id, statistics) of every whole text; null counts as empty."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,7 +109,7 @@ def fit_quality(rows: DataFrame, seed: int = 7) -> QualityModel | None:
     Rows marked ``calibrate`` fit the calibration only. None without rows to
     fit. Labels that are null are ignored.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     rows = rows.where("label is not null")
     fit = rows.where("not calibrate").select("statistics", F.col("label").cast("double").alias("label"))
     columns = [F.col("statistics")[i] for i in range(N_STATISTICS)]
@@ -149,6 +150,16 @@ def held_out(doc_id: str | Column = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
 
 
+def fit_from_documents(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, QualityModel | None]:
+    """The stored statistics of all ``docs`` and the model that their labels give."""
+    path = scratch_dir(docs.sparkSession, "document-statistics")
+    document_statistics(docs).write.parquet(path)
+    rows = docs.sparkSession.read.schema("doc_id long, statistics array<double>").parquet(path)
+    known = labels.where(~held_out()).select("doc_id", F.col("quality").alias("label"))
+    known = known.withColumn("calibrate", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1)
+    return rows, fit_quality(rows.join(known, "doc_id"))
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, held_out, score, predicted) of every text of ``docs``.
 
@@ -157,13 +168,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     any label to learn from, every score is 0.5. Repeated rows each give a
     row; other columns are ignored.
     """
-    spark = docs.sparkSession
-    path = scratch_dir(spark, "document-statistics")
-    document_statistics(docs).write.parquet(path)
-    rows = spark.read.schema("doc_id long, statistics array<double>").parquet(path)
-    known = labels.where(~held_out()).select("doc_id", F.col("quality").alias("label"))
-    known = known.withColumn("calibrate", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1)
-    model = fit_quality(rows.join(known, "doc_id"))
+    rows, model = fit_from_documents(docs, labels)
     scored = _scored(rows, model, calibrated=True) if model else rows.withColumn("raw", F.lit(0.5))
     score = F.least(F.greatest("raw", F.lit(0.0)), F.lit(1.0))
     return scored.select("doc_id", held_out().alias("held_out"), score.alias("score")).withColumn(
@@ -171,6 +176,26 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the classifier accepts, with all their columns.
+
+    Scores each text where it lies, so no text is shuffled. Without labels to
+    learn from, all rows stay.
+    """
+    _, model = fit_from_documents(docs, labels)
+    if model is None:
+        return docs
+
+    @F.pandas_udf("boolean")
+    def good(texts: pd.Series) -> pd.Series:
+        if not len(texts):
+            return pd.Series([], dtype=bool)
+        raw = model.raw(np.array([statistics(x or "") for x in texts]))
+        return pd.Series((model.calibration(raw) if model.calibration else raw) >= KEEP_FROM)
+
+    return docs.where(good("text"))
+
+
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score the whole documents table."""
     read = spark.read.parquet

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairforge.llm.links import components, linked_members
-from pairforge.session import scratch_dir, ship_package
+from pairforge.llm.workers import prepare_workers
+from pairforge.session import scratch_dir
 
 # Bits 1 to 31 whose position has a given binary digit: the code's parity checks.
 CHECKS = [sum(1 << (p - 1) for p in range(1, 32) if p >> digit & 1) for digit in range(5)]
@@ -49,7 +50,7 @@ def fingerprint(text: str, shingle_words: int = 3) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """(doc_id, fingerprint long) of each text of ``docs``; null counts as empty."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairforge.llm.vocab import library_encoder, slices, vocabulary_path
-from pairforge.session import scratch_dir, ship_package
+from pairforge.llm.workers import prepare_workers
+from pairforge.session import scratch_dir
 
 BLOCK = 1024
 # Ids per word and bits per id, by selector; selector 14 is the escape.
@@ -123,7 +124,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
     Every document's ids end with ``end_id``; a null or empty text holds only
     that. Documents with equal ids are all written. Other columns are ignored.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, done = TaskContext.get().partitionId(), 0
@@ -155,7 +156,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     ``start`` counts the ids of all earlier documents; ``ids`` are
     little-endian unsigned 32-bit integers.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     rows = spark.read.schema(FILE_SCHEMA).parquet(path)
     # One row for each written part: its total decides where the next part starts.
     parts = rows.groupBy("part").agg(F.sum("n_ids").alias("total"))

@@ -15,16 +15,20 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairforge.llm.calibrate import Calibration, fit_calibration
-from pairforge.session import scratch_dir, ship_package
+from pairforge.llm.workers import prepare_workers
+from pairforge.session import scratch_dir
 
 WORD = re.compile(r"\w+")
-# Bounds of what is learnt: words in the vocabulary, and labelled examples in
-# the index (all labelled rows serve for choosing words and for calibration).
+# Bounds of what is learnt: labelled documents that choose the vocabulary, its
+# words, and labelled examples in the index. Calibration uses all labelled rows
+# that are neither, and word weights count all documents.
+MAX_LABELLED = 20_000
 MAX_TERMS = 1024
 MAX_EXAMPLES = 4096
 # A word counts as telling when chance alone would need this many standard deviations.
@@ -92,6 +96,17 @@ class ToxicityModel:
         return float(cosines @ self.index.toxic[at] / cosines.sum()), self.index.ids[at].tolist()
 
 
+    def score(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
+        """The calibrated vote and the neighbours' ids; before calibration the plain vote."""
+        raw, neighbours = self.vote(terms, counts)
+        return (float(self.calibration(np.array(raw))) if self.calibration else raw), neighbours
+
+    @property
+    def base(self) -> float:
+        """Score of a text without telling words."""
+        return self.score(np.zeros(0, dtype=np.int64), np.zeros(0))[0]
+
+
 def telling_words(texts: DataFrame) -> list[str]:
     """Words of (text, toxic) rows whose document share differs between the classes."""
     words = F.array_distinct(F.split(F.lower("text"), r"(?U)\W+"))
@@ -108,17 +123,19 @@ def telling_words(texts: DataFrame) -> list[str]:
     return [r["word"] for r in best.orderBy(F.desc("apart"), "word").limit(MAX_TERMS).collect()]
 
 
+def counted(texts: list[str | None], place: dict[str, int]) -> list[list[tuple[int, int]]]:
+    """For each text, the known words it uses and how often, by word number."""
+    return [sorted(Counter([place[w] for w in WORD.findall((x or "").lower()) if w in place]).items()) for x in texts]
+
+
 def term_counts(docs: DataFrame, words: list[str]) -> DataFrame:
     """(doc_id, terms, counts): how often each whole text uses the given words."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     place = {w: i for i, w in enumerate(words)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [
-                sorted(Counter([place[w] for w in WORD.findall((x or "").lower()) if w in place]).items())
-                for x in batch.column(1).to_pylist()
-            ]
+            found = counted(batch.column(1).to_pylist(), place)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array([[p[i] for p in x] for x in found], pa.list_(pa.int32())) for i in (0, 1))],
                 names=["doc_id", "terms", "counts"],
@@ -133,7 +150,7 @@ def _voted(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             terms, counts = batch.column(1).to_pylist(), batch.column(2).to_pylist()
-            found = [model.vote(np.array(t, dtype=np.int64), np.array(c)) for t, c in zip(terms, counts, strict=True)]
+            found = [model.score(np.array(t, dtype=np.int64), np.array(c)) for t, c in zip(terms, counts, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [
                     *(batch.column(i) for i in range(batch.num_columns)),
@@ -152,57 +169,80 @@ def held_out(doc_id: str | Column = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, held_out, score, predicted, words, neighbours) of every text of ``docs``.
+def fit_from_documents(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, ToxicityModel]:
+    """The stored word counts of all ``docs`` and the model that their labels give.
 
-    ``labels`` has doc_id and toxic (0/1); those of held-out documents are
-    never read, and a third of the others serves for calibration instead of
-    as examples. Word weights count all documents. Without toxic and harmless
-    labels to learn from, every score is 0. Null texts count as empty,
-    repeated rows each give a row, other columns are ignored.
+    Without toxic and harmless labels to learn from, the model has no words
+    and no calibration.
     """
     spark = docs.sparkSession
     mark = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
     known = labels.where(~held_out() & F.col("toxic").isNotNull())
     known = known.select("doc_id", F.col("toxic").cast("int").alias("toxic"), (mark == 3).alias("calibrate"))
-    labelled = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(known, "doc_id")
-    words = telling_words(labelled.where("not calibrate"))
+    examples = known.where("not calibrate")
+    # A bounded set of labels goes to the texts, so no text is shuffled.
+    chosen = examples.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
+    words = telling_words(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     path = scratch_dir(spark, "toxicity-terms")
     term_counts(docs, words).write.parquet(path)
     rows = spark.read.schema("doc_id long, terms array<int>, counts array<int>").parquet(path)
 
     n = rows.count()
-    used = {r["term"]: r["count"] for r in rows.select(F.explode("terms").alias("term")).groupBy("term").count().collect()}
+    used = rows.select(F.explode("terms").alias("term")).groupBy("term").count().collect()
+    used = {r["term"]: r["count"] for r in used}
     idf = np.array([np.log((1 + n) / (1 + used.get(i, 0))) + 1 for i in range(len(words))])
-    chosen = rows.where(F.size("terms") > 0).join(known.where("not calibrate"), "doc_id")
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES).collect()
-    vectors = np.zeros((len(chosen), len(words)))
-    for vector, row in zip(vectors, chosen, strict=True):
+    near = rows.where(F.size("terms") > 0).join(examples, "doc_id")
+    near = near.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES).collect()
+    vectors = np.zeros((len(near), len(words)))
+    for vector, row in zip(vectors, near, strict=True):
         vector[row["terms"]] = (1 + np.log(row["counts"])) * idf[row["terms"]]
         vector /= np.linalg.norm(vector)
-    index = BlockMaxIndex(vectors, np.array([r["toxic"] for r in chosen]), np.array([r["doc_id"] for r in chosen]))
+    index = BlockMaxIndex(vectors, np.array([r["toxic"] for r in near]), np.array([r["doc_id"] for r in near]))
     model = ToxicityModel(words, idf, index)
-    left_out = _voted(rows.join(known.where("calibrate"), "doc_id").select(*rows.columns, "toxic"), model)
-    model.calibration = fit_calibration(left_out.select("raw", F.col("toxic").alias("label"))) if words else None
+    if words:
+        left_out = _voted(rows.join(known.where("calibrate"), "doc_id").select(*rows.columns, "toxic"), model)
+        model.calibration = fit_calibration(left_out.select("raw", F.col("toxic").alias("label")))
+    return rows, model
 
-    raw = F.lit(0.0)
-    if model.calibration:
-        points = model.calibration
 
-        @F.pandas_udf("double")
-        def calibrated(column):
-            return column.__class__(points(column.to_numpy()))
+def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, held_out, score, predicted, words, neighbours) of every text of ``docs``.
 
-        raw = calibrated("raw")
-    names = F.transform("terms", lambda i: F.element_at(F.lit(words or [""]), i + 1))
+    ``labels`` has doc_id and toxic (0/1); those of held-out documents are
+    never read, and a third of the others serves for calibration instead of
+    as examples. Without toxic and harmless labels to learn from, every score
+    is 0. Null texts count as empty, repeated rows each give a row, other
+    columns are ignored.
+    """
+    rows, model = fit_from_documents(docs, labels)
+    names = F.transform("terms", lambda i: F.element_at(F.lit(model.terms or [""]), i + 1))
     return (
         _voted(rows, model)
-        .select("doc_id", held_out().alias("held_out"), raw.alias("score"), names.alias("words"), "neighbours")
+        .select("doc_id", held_out().alias("held_out"), F.greatest("raw", F.lit(0.0)).alias("score"), names.alias("words"), "neighbours")
         .withColumn("predicted", (F.col("score") >= REJECT_FROM).cast("int"))
         .select("doc_id", "held_out", "score", "predicted", "words", "neighbours")
     )
 
 
+def keep_harmless(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that aren't toxic, with all their columns.
+
+    Scores each text where it lies, so no text is shuffled. Without labels to
+    learn from, all rows stay.
+    """
+    _, model = fit_from_documents(docs, labels)
+    if model.calibration is None:
+        return docs
+    place = {w: i for i, w in enumerate(model.terms)}
+
+    @F.pandas_udf("boolean")
+    def harmless(texts: pd.Series) -> pd.Series:
+        scores = [model.score(*map(np.array, zip(*x, strict=True)))[0] if x else model.base for x in counted(texts, place)]
+        return pd.Series([x < REJECT_FROM for x in scores], dtype=bool)
+
+    return docs.where(harmless("text"))
+
+
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score the whole documents table."""
     read = spark.read.parquet
