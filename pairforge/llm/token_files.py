@@ -99,6 +99,7 @@ def unpack(payload: bytes) -> np.ndarray:
     escapes = data[2 + blocks : 2 + blocks + n_escapes].astype(np.int64)
     words = data[2 + blocks + n_escapes :]
     selector = (words >> np.uint64(60)).astype(np.int64)
+    selector[escapes] = ESCAPE  # raw words have no selector
     held = PER_WORD[selector]
     selector[escapes], held[escapes] = -1, 0
     before = np.cumsum(held) - held
