@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 # case this check cannot see.
 _END_JSON = ',"\\u0000pairforge-end\\u0000"]'
 
+# The parser refuses long strings and numbers by default; a valid body must
+# not count as broken because of its size. Single quotes stay an error.
+_PARSER = {"maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1), "allowSingleQuotes": "false"}
+
 STATUSES = ("ok", "parse_error", "missing_key", "bad_type")
 
 
@@ -27,7 +31,7 @@ def _path(key: str) -> str:
 
 def wrapped_body(body: Column) -> Column:
     """The body parsed inside ``[body, marker]``: one parse, null when unparsable."""
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(_END_JSON)))
+    return F.from_json(F.concat(F.lit("["), body, F.lit(_END_JSON)), "variant", _PARSER)
 
 
 def _sql_literal(s: str) -> str:

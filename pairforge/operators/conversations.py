@@ -3,7 +3,8 @@
 A conversation is the rows of one conv_id ordered by turn. The chat format
 accepts only alternating user and model turns starting with the user
 ('assistant' counts as 'model'); any other role (such as 'system'), two rows
-on one turn or a missing text rejects the conversation.
+on one turn or a missing text rejects the conversation. A null turn is a value
+of its own and comes first.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ def chat_render(conversations: DataFrame, fmt: ChatFormat = GEMMA) -> DataFrame:
     rows = rows.withColumn("_bad", bad).withColumn("_piece", turn(F.col("_role"), F.col("text"), fmt))
     agg = rows.groupBy("conv_id").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.countDistinct("turn").alias("_turns"),
+        (F.countDistinct("turn") + F.max(F.col("turn").isNull().cast("int"))).alias("_turns"),
         F.max(F.col("_bad").cast("int")).alias("_any_bad"),
         F.expr("listagg(_piece, '') WITHIN GROUP (ORDER BY turn)").alias("_body"),
     )
@@ -49,15 +50,15 @@ def _chat_render_sql() -> str:
     return f"""
 WITH c AS (
     SELECT *, CASE WHEN role = 'assistant' THEN 'model' ELSE role END AS r,
-           row_number() OVER (PARTITION BY conv_id ORDER BY turn) AS pos
+           row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS FIRST) AS pos
     FROM conversations
 ), agg AS (
     SELECT conv_id,
            bool_or(role IS NULL OR role NOT IN ('user', 'assistant', 'model') OR text IS NULL
                    OR r != CASE WHEN pos % 2 = 1 THEN 'user' ELSE 'model' END) AS bad,
-           count(*) AS n, count(DISTINCT turn) AS n_turns,
+           count(*) AS n, count(DISTINCT turn) + max((turn IS NULL)::INT) AS n_turns,
            string_agg('<start_of_turn>' || r || chr(10) || trim(text, {strip}) || '<end_of_turn>' || chr(10), ''
-                      ORDER BY turn) AS body
+                      ORDER BY turn NULLS FIRST) AS body
     FROM c GROUP BY conv_id
 )
 SELECT conv_id,

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairforge.functions.chat import GEMMA, ChatFormat, messages, training_text
+from pairforge.functions.chat import GEMMA, ChatFormat, messages, training_text, user_prompt
+from pairforge.functions.once import with_computed
 from pairforge.functions.templates import render
-from pairforge.functions.text import tokens
+from pairforge.functions.text import strip_ws, tokens
 
 MAX_SEQ_LENGTH = 2048
 _NUL = "\u0000"
@@ -118,3 +119,26 @@ SELECT sha256(document) AS doc_hash, count(*) AS n_rows, count(DISTINCT summary)
 FROM summary_pairs WHERE document IS NOT NULL AND summary IS NOT NULL
 GROUP BY 1 HAVING count(DISTINCT summary) > 1
 """
+
+
+def strip_prompt_echo(pairs: DataFrame, parts: Column, fmt: ChatFormat = GEMMA) -> DataFrame:
+    """``(pair_id, echo, summary_fixed)``: summaries without the prompt echo they start with.
+
+    ``parts`` is the prompt template. echo is 'stripped' where the summary
+    starts with the document's whole prompt, 'mismatch' where it starts like
+    a prompt but holds another one (left as it is), else 'none'.
+    """
+    prompt = user_prompt(render(parts, F.col("document")), fmt)
+    start = F.lit(f"{fmt.bos}{fmt.start}{fmt.user_role}")
+    rows = with_computed(pairs, _prompt=prompt)
+    echo = (
+        F.when(~F.coalesce(F.startswith("summary", start), F.lit(False)), F.lit("none"))
+        .when(F.startswith("summary", "_prompt"), F.lit("stripped"))
+        .otherwise(F.lit("mismatch"))
+    )
+    answer = strip_ws(F.substring("summary", F.char_length("_prompt") + 1, F.char_length("summary")))
+    return rows.select(
+        "pair_id",
+        echo.alias("echo"),
+        F.when(echo == "stripped", answer).otherwise(F.col("summary")).alias("summary_fixed"),
+    )

@@ -28,6 +28,7 @@ from pairforge.operators.reports import drop_report
 from pairforge.operators.templates import template_parts
 from pairforge.sources.corpus import scan_corpus
 from pairforge.sources.pairs_csv import write_pairs_csv
+from pairforge.sources.versioned import is_finished
 
 OUTCOMES = ("too_long", "no_room", "error", "empty", "ok")
 
@@ -94,21 +95,6 @@ def outcome(pre_status: str = "pre_status") -> tuple:
     return status, F.when(status == "ok", comp)
 
 
-def spread_for_generation(rows: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``partitions`` tasks before the model stage.
-
-    A model call costs far more than moving its row, so when the input has
-    fewer partitions than the cluster has cores (one large file, say), the
-    rows are dealt round-robin to ``partitions`` tasks (default: the
-    cluster's default parallelism). Inputs that are already wider stay as
-    they are.
-    """
-    target = partitions or rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < target:
-        return rows.repartition(target)
-    return rows
-
-
 def generate_to(
     rows: DataFrame, backend, path: str, batch_size: int = 8, partitions: int | None = None, on_error: str = "record"
 ) -> DataFrame:
@@ -116,10 +102,11 @@ def generate_to(
 
     Writing before any branch keeps the model from running again when the
     table is read by several actions, and a lost executor only redoes its own
-    tasks. ``partitions`` is the least number of tasks the model calls are
-    spread over (see :func:`spread_for_generation`).
+    tasks. A model call costs far more than moving its row: ``partitions``
+    deals the rows to that many tasks when the input has few files.
     """
-    rows = spread_for_generation(rows, partitions)
+    if partitions:
+        rows = rows.repartition(partitions)
     generate(rows, backend, on_error=on_error, batch_size=batch_size, skip_col="pre_status").write.mode(
         "overwrite"
     ).parquet(path)
@@ -151,6 +138,8 @@ def summarize_job(
     batch_size: int = 8,
     generation_partitions: int | None = None,
     tokenizer=None,
+    fail_if_all_fail: bool = True,
+    reuse_generations: bool = False,
 ) -> SummarizeOutputs:
     """Run the summarize job over ``files`` (path, body); write all outputs under ``out_dir``.
 
@@ -159,6 +148,8 @@ def summarize_job(
     ``pairs`` (the pair CSV of 'ok' rows) and ``drop_report``. Fails when the
     backend cannot load or when every row sent to it failed. The returned
     ``result`` has ``(doc_id, n_tokens, status, summary)`` per valid file.
+    ``fail_if_all_fail=False`` records a total failure per file instead, and
+    ``reuse_generations`` continues from complete generations in ``out_dir``.
     ``tokenizer`` selects the gate's tokenizer (see :func:`gated_prompts`).
     """
     spark = files.sparkSession
@@ -180,7 +171,10 @@ def summarize_job(
         "pre_status", F.when(F.col("status") != "ok", F.col("status")).otherwise(F.col("pre_status"))
     )
     gen_path = f"{out_dir}/generations"
-    everything = generate_to(rows, backend, gen_path, batch_size, generation_partitions)
+    if reuse_generations and is_finished(spark, gen_path):
+        everything = spark.read.parquet(gen_path)
+    else:
+        everything = generate_to(rows, backend, gen_path, batch_size, generation_partitions)
 
     quarantine_path = f"{out_dir}/quarantine"
     everything.where(F.col("status") != "ok").select("doc_id", "status").write.mode("overwrite").parquet(
@@ -190,7 +184,7 @@ def summarize_job(
     check = stored.where(F.col("pre_status").isNull()).agg(
         F.count(F.lit(1)).alias("attempted"), F.count_if(F.col("generated").isNull()).alias("failed")
     ).first()
-    if check["attempted"] and check["failed"] == check["attempted"]:
+    if fail_if_all_fail and check["attempted"] and check["failed"] == check["attempted"]:
         raise GenerationFailed(f"all {check['attempted']} generation calls failed")
 
     status, summary = outcome()

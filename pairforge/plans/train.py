@@ -2,8 +2,8 @@
 
 Steps: read the pair CSV, give rows stable ids, drop pairs missing a side,
 render the chat training text, split 80/20 by seeded hash order, tokenize and
-truncate to 2048 tokens, then write the examples (partitioned by split),
-padded training batches and evaluation batches for an outside trainer, the
+truncate to 2048 tokens, then write the examples (partitioned by split), the
+batch plan with its optimizer steps and evaluation and logging marks, padded training batches and evaluation batches for an outside trainer, the
 bigram counts of the baseline model and its held-out loss. Neural training
 itself happens outside Spark on these tables.
 """
@@ -54,6 +54,7 @@ def training_examples(
 class TrainOutputs:
     examples: DataFrame
     examples_path: str
+    plan_path: str
     batches_path: str
     eval_batches_path: str
     bigram_path: str
@@ -91,6 +92,9 @@ def train_job(
         logging_steps=settings.logging_steps,
         seed=settings.seed,
     )
+    plan_path = f"{out_dir}/batch_plan"
+    plan.write.mode("overwrite").parquet(plan_path)
+    plan = spark.read.parquet(plan_path)
     batches_path = f"{out_dir}/batches"
     pad = settings.tokenizer.eos_id() if settings.tokenizer is not None else GEMMA.eos
     batch_pad(plan, train, pad_token=pad).write.mode("overwrite").partitionBy("epoch").parquet(batches_path)
@@ -101,5 +105,11 @@ def train_job(
     loss = heldout_loss(spark.read.parquet(bigram_path), valid)
     loss.write.mode("overwrite").parquet(f"{out_dir}/heldout_loss")
     return TrainOutputs(
-        examples, examples_path, batches_path, eval_path, bigram_path, spark.read.parquet(f"{out_dir}/heldout_loss")
+        examples,
+        examples_path,
+        plan_path,
+        batches_path,
+        eval_path,
+        bigram_path,
+        spark.read.parquet(f"{out_dir}/heldout_loss"),
     )

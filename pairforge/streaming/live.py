@@ -33,7 +33,7 @@ def best_per_run_live(log: DataFrame) -> DataFrame:
     updated batch by batch and absorbs late lines anywhere in the order.
     """
     evals = log.where(F.col("loss").isNull())
-    numeric = F.col("eval_loss").isNotNull() & ~F.isnan("eval_loss")
+    numeric = F.col("eval_loss") < float("inf")  # false for NaN, which Spark orders last
     best = F.min(F.when(numeric, F.struct("eval_loss", "logged_at", "step")))
     return evals.groupBy("run_id").agg(best.alias("_b")).select(
         "run_id",

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pairforge.plans.infer import infer_job
 from pairforge.plans.summarize import outcome, summarize_job
+from pairforge.sources.versioned import is_finished
 from pairforge.streaming.batches import batch_folder
 
 
@@ -17,12 +18,14 @@ def start_summarize_stream(
     """Run the summarize job on every micro-batch of landing corpus files.
 
     Each batch writes its generations, pair CSV, quarantine and per-status
-    counts under ``<out_dir>/batches/batch=<id>``; a replayed batch rewrites
-    the same folder, so every file is generated for once in the output.
+    counts under ``<out_dir>/batches/batch=<id>``. A batch replayed after a
+    stop reuses generations that were complete, and rewrites the rest. Failed
+    calls are recorded per file and never stop the stream.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        summarize_job(batch, templates, backend, batch_folder(f"{out_dir}/batches", batch_id), **job)
+        folder = batch_folder(f"{out_dir}/batches", batch_id)
+        summarize_job(batch, templates, backend, folder, fail_if_all_fail=False, reuse_generations=True, **job)
 
     writer = files.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -47,10 +50,15 @@ def stream_drop_report(spark, out_dir: str) -> DataFrame:
 def start_infer_stream(
     requests: DataFrame, templates: DataFrame, backend, out_dir: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Answer request files as they land; results and rejects are appended per batch."""
+    """Answer request files as they land; results and rejects are appended per batch.
+
+    A batch replayed after a stop is not answered again if its results are complete.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        infer_job(batch, templates, backend, batch_folder(f"{out_dir}/batches", batch_id))
+        folder = batch_folder(f"{out_dir}/batches", batch_id)
+        if not is_finished(batch.sparkSession, f"{folder}/results"):
+            infer_job(batch, templates, backend, folder)
 
     writer = requests.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
