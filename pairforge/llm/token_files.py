@@ -34,20 +34,22 @@ FILE_SCHEMA = "part int, local_start long, n_ids long, doc_ids array<long>, leng
 def _selectors(values: np.ndarray) -> np.ndarray:
     """For each id, the fullest selector a word starting there can have."""
     wide = np.zeros((values.shape[0], values.shape[1] + 60), dtype=np.uint8)
-    small = values < np.uint64(1 << 32)
-    bits = np.frexp(np.where(small, values, 0).astype(np.float64))[1]
-    if not small.all():
-        bits = np.where(small, bits, 32 + np.frexp((values >> np.uint64(32)).astype(np.float64))[1])
-    wide[:, : values.shape[1]] = bits
-    best = np.full(values.shape, ESCAPE, dtype=np.int8)
-    n, top, width = 1, wide, values.shape[1]
-    for selector in range(ESCAPE - 1, -1, -1):
+    bits = wide[:, : values.shape[1]]
+    if values.max(initial=0) < 1 << 24:  # exact as 32-bit floats
+        bits[:] = np.frexp(values.astype(np.float32))[1]
+    else:
+        high = (values >> np.uint64(32)).astype(np.float64)
+        low = (values & np.uint64(0xFFFFFFFF)).astype(np.float64)
+        bits[:] = np.where(high > 0, 32 + np.frexp(high)[1], np.frexp(low)[1])
+    best = np.where(bits <= 60, ESCAPE - 1, ESCAPE).astype(np.int8)
+    n, top, width, most = 1, wide, values.shape[1], BITS.astype(np.uint8)
+    for selector in range(ESCAPE - 2, -1, -1):
         want = int(PER_WORD[selector])
         while n < want:  # the largest of n ids in a row, grown to the wanted n
             step = min(n, want - n)
             top = np.maximum(top[:, : top.shape[1] - step], top[:, step:])
             n += step
-        best[top[:, :width] <= BITS[selector]] = selector
+        best -= top[:, :width] <= most[selector]  # a word that holds more ids fits only where fewer fit
     return best
 
 
@@ -74,6 +76,7 @@ def pack(ids: np.ndarray) -> bytes:
     place = np.cumsum(size) - size
     words = np.zeros(int(size.sum()), dtype="<u8")
     padded = np.concatenate([values, np.zeros((blocks, 60), dtype=np.uint64)], axis=1)
+    flat = padded.reshape(-1)
     for selector in np.unique(chosen):
         mine = chosen == selector
         if selector == ESCAPE:
@@ -81,8 +84,9 @@ def pack(ids: np.ndarray) -> bytes:
             words[place[mine] + 1] = values[row[mine], start[mine]]
             continue
         word = np.full(int(mine.sum()), int(selector) << 60, dtype=np.uint64)
+        first = row[mine] * padded.shape[1] + start[mine]
         for k in range(int(PER_WORD[selector])):
-            word |= padded[row[mine], start[mine] + k] << (BITS[selector] * np.uint64(k))
+            word |= flat[first + k] << (BITS[selector] * np.uint64(k))
         words[place[mine]] = word
     escapes = place[chosen == ESCAPE] + 1
     offsets = np.concatenate([[0], np.cumsum(np.bincount(row, weights=size, minlength=blocks))])
