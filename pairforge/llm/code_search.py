@@ -1,9 +1,9 @@
 """Exact nearest neighbours of binary codes by multi-index hashing.
 
-A 64-bit code is cut into segments, each with its own index. If a segment was
-probed up to r flipped bits in the first j of m segments and up to r - 1 in the
-others, every code within m * r + j - 1 bits has been seen. Each query's radii
-grow until that covers its k-th verified distance, so nothing can be missed.
+A 64-bit code is cut into m segments, each with its own index. Once all were
+probed with up to r flipped bits, every code within m * r + m - 1 bits has been
+seen. Each query's radius grows until that covers its k-th verified distance,
+so nothing can be missed.
 """
 
 from __future__ import annotations
@@ -24,9 +24,10 @@ def segment(code: Column, number: int) -> Column:
     return F.shiftrightunsigned(code, BITS * number).bitwiseAND(F.lit((1 << BITS) - 1))
 
 
-def segments(numbers: range) -> Column:
+def segments() -> Column:
     """The code's segments with their numbers, one row each."""
-    return F.explode(F.array(*(F.struct(F.lit(i).alias("seg"), segment(F.col("code"), i).alias("part")) for i in numbers)))
+    parts = (F.struct(F.lit(i).alias("seg"), segment(F.col("code"), i).alias("part")) for i in range(SEGMENTS))
+    return F.explode(F.array(*parts))
 
 
 def first_ids(rows: DataFrame, by: str, order: list[str], k: int) -> DataFrame:
@@ -46,27 +47,25 @@ def nearest_codes(codes: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     codes = codes.where("code is not null").select("id", "code").checkpoint()
     want = min(k, codes.count() - 1)
     # Of rows with equal codes only the k + 1 smallest ids can be among anyone's k nearest.
-    index = first_ids(codes, "code", ["id"], k + 1).select("id", "code", segments(range(SEGMENTS)).alias("s"))
+    index = first_ids(codes, "code", ["id"], k + 1).select("id", "code", segments().alias("s"))
     index = index.select("id", "code", "s.*").checkpoint()
     active = codes.where(is_query).select(F.col("id").alias("query_id"), "code", F.lit(64).alias("bound")).checkpoint()
     best = spark.createDataFrame([], "query_id long, id long, distance int")
     done = []
-    # Small radii are cheap, so all segments share a round; later each has its own.
-    rounds = [(r, range(SEGMENTS)) for r in range(3)]
-    rounds += [(r, range(j, j + 1)) for r in range(3, BITS + 1) for j in range(SEGMENTS)]
-    for radius, numbers in rounds:
+    # Radii up to 2 need few probes and share the first round.
+    for radii in [range(3), *(range(r, r + 1) for r in range(3, BITS + 1))]:
         if want < 1 or active.isEmpty():
             break
-        flips = [(sum(1 << b for b in bits),) for bits in combinations(range(BITS), radius)]
+        flips = [(sum(1 << b for b in bits),) for r in radii for bits in combinations(range(BITS), r)]
         masks = F.broadcast(spark.createDataFrame(flips, "mask long"))
-        asked = active.select("query_id", F.col("code").alias("wanted"), "bound", segments(numbers).alias("s"))
+        asked = active.select("query_id", F.col("code").alias("wanted"), "bound", segments().alias("s"))
         asked = asked.select("query_id", "wanted", "bound", "s.*").join(masks)
         probes = asked.select("query_id", "wanted", "bound", "seg", F.col("part").bitwiseXOR(F.col("mask")).alias("part"))
         distance = F.bit_count(F.col("wanted").bitwiseXOR(F.col("code")))
         seen = probes.join(index, ["seg", "part"]).where((distance <= F.col("bound")) & (F.col("id") != F.col("query_id")))
         best = best.union(seen.select("query_id", "id", distance.alias("distance"))).distinct()
         best = first_ids(best, "query_id", ["distance", "id"], k).checkpoint()
-        covered = SEGMENTS * radius + numbers[-1]
+        covered = SEGMENTS * radii[-1] + SEGMENTS - 1
         last = best.where(F.col("rank") == want).select("query_id", F.col("distance").alias("kth"))
         state = active.join(last, "query_id", "left").withColumn("over", F.coalesce(F.col("kth") <= covered, F.lit(False)))
         state = state.checkpoint()
