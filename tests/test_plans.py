@@ -33,7 +33,7 @@ def test_text_jobs_stay_in_the_jvm(spark, sf0001):
 
 def test_one_parse_per_file(spark, sf0001):
     df = catalog.token_budget_filter(spark, sf0001)
-    assert _optimized(df).count("parseJson") == 1
+    assert _optimized(df).count("from_json(VariantType") == 1
 
 
 def test_scan_reads_only_needed_columns(spark, sf0001):
