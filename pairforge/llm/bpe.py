@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import codecs
 import json
+import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
 
@@ -27,6 +29,7 @@ from pairforge.llm.workers import prepare_workers
 # Where byte-level vocabularies cut a text before merging: English
 # contractions, letters, numbers, symbols, white space.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 PENDING = 4096
 SHORT = 32
 
@@ -123,28 +126,32 @@ class Transducer(ChunkEncoder):
     def short_ids(self, text: bytes) -> list[int]:
         """Tokens of a piece that is at hand as a whole.
 
-        Its end is known, so only those prefixes are encoded that the chain
-        back from the end asks for.
+        Takes the longest token that stays apart from the one before it, and
+        steps back where none does. A prefix has only one encoding, so a border
+        that led nowhere is never tried again.
         """
-        ids, apart = self.ids, self.stays_apart
-        known: dict[int, tuple[int, int]] = {}
-
-        def last_token(end: int) -> int:
-            if end in known:
-                return known[end][0]
-            for start in range(end):
-                token = ids.get(text[start:end])
-                if token is not None and (start == 0 or apart(last_token(start), token)):
-                    known[end] = token, start
-                    return token
-            raise ValueError("the vocabulary lacks a byte")
-
-        end, out = len(text), []
-        while end:
-            last_token(end)
-            token, end = known[end]
-            out.append(token)
-        return out[::-1]
+        ids, stable, size = self.ids, self._stable, len(text)
+        out, starts, dead = [], [], set()
+        at, end, before = 0, size, -1
+        while at < size:
+            token = ids.get(text[at:end])
+            if token is not None and end not in dead:
+                apart = before < 0 or stable.get((before, token))
+                if apart is None:
+                    apart = self.stays_apart(before, token)
+                if apart:
+                    out.append(token)
+                    starts.append(at)
+                    at, end, before = end, size, token
+                    continue
+            end -= 1
+            while end == at:
+                if not out:
+                    raise ValueError("the vocabulary lacks a byte")
+                dead.add(at)
+                out.pop()
+                at, end, before = starts.pop(), at - 1, out[-1] if out else -1
+        return out
 
     def _settled(self, length: list[int]) -> int:
         """The last border that the encodings of all recent prefixes share."""
@@ -175,6 +182,14 @@ class Transducer(ChunkEncoder):
                 yield self.special[mark[0]]
                 at = mark.end()
 
+    def encode_short(self, texts: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Plain words are one piece each; other strings are cut first."""
+        for text in texts:
+            if len(text) <= SHORT and WORD.fullmatch(text):
+                yield text, array("I", self.short_ids(text.encode())).tobytes()
+            else:
+                yield text, self.encode_whole(text)
+
     def encode_whole(self, text: str) -> bytes:
         return np.fromiter(self._tokens(text), dtype="<u4").tobytes()
 

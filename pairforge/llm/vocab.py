@@ -25,6 +25,8 @@ END_OF_TEXT = "<|endoftext|>"
 _JOINED_SPACE = re.compile(r" (?<=\s )(?:\s|\Z)")
 # Letters, then symbols other than apostrophes: always cut between the two.
 _WORD_AND_SYMBOLS = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
+# A line end between two other characters is always a token of its own, or dropped.
+_LINE_END = re.compile(r"(?<=\S)(\n)(?=\S)")
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -32,6 +34,15 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def uncrossed(chunk: str) -> list[str]:
+    """The parts of a chunk that no merge can join, as far as they are easy to see."""
+    parts = []
+    for part in _LINE_END.split(chunk) if "\n" in chunk else [chunk]:
+        found = _WORD_AND_SYMBOLS.fullmatch(part)
+        parts += found.groups() if found else [part]
+    return parts
+
+
 class ChunkEncoder:
     """Texts to token ids, as little-endian unsigned 32-bit integers.
 
@@ -60,12 +71,11 @@ class ChunkEncoder:
         memo, older = self._memo, self._older
         found = {x: older[x] for x in wanted if x in older}
         memo.update(found)
-        cuts = {x: m.groups() for x in wanted - found.keys() if (m := _WORD_AND_SYMBOLS.fullmatch(x))}
-        parts = {part for pair in cuts.values() for part in pair}
-        ask = (wanted - found.keys() - cuts.keys()) | {x for x in parts if x not in memo and x not in older}
-        memo.update(self.encode_short(list(ask)))
-        for x, (a, b) in cuts.items():
-            memo[x] = (memo.get(a) or older[a]) + (memo.get(b) or older[b])
+        cuts = {x: uncrossed(x) for x in wanted - found.keys()}
+        parts = {part for x in cuts.values() for part in x}
+        memo.update({x: older[x] for x in parts if x in older})
+        memo.update(self.encode_short([x for x in parts if x not in memo]))
+        memo.update({x: b"".join([memo[part] for part in parts]) for x, parts in cuts.items() if len(parts) > 1})
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, in order."""
