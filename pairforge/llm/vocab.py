@@ -69,13 +69,14 @@ class ChunkEncoder:
     def _learn(self, wanted: set[str]) -> None:
         """Put the ids of all wanted chunks into the memo."""
         memo, older = self._memo, self._older
-        found = {x: older[x] for x in wanted if x in older}
-        memo.update(found)
-        cuts = {x: uncrossed(x) for x in wanted - found.keys()}
-        parts = {part for x in cuts.values() for part in x}
-        memo.update({x: older[x] for x in parts if x in older})
-        memo.update(self.encode_short([x for x in parts if x not in memo]))
-        memo.update({x: b"".join([memo[part] for part in parts]) for x, parts in cuts.items() if len(parts) > 1})
+        known = wanted & older.keys()
+        memo.update({x: older[x] for x in known})
+        wanted -= known
+        cuts = {x: parts for x in wanted if not x[1:].isalpha() and len(parts := uncrossed(x)) > 1}
+        ask = wanted.difference(cuts).union(*cuts.values())
+        memo.update({x: older[x] for x in ask & older.keys()})
+        memo.update(self.encode_short(list(ask.difference(memo))))
+        memo.update({x: b"".join([memo[part] for part in parts]) for x, parts in cuts.items()})
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, in order."""
@@ -89,9 +90,9 @@ class ChunkEncoder:
         else:
             chunks = [t.split(" ") for t in texts]
         memo = self._memo
-        self._learn({w for x in chunks if x for w in x if w not in memo})
+        self._learn(set().union(*filter(None, chunks)).difference(memo))
         return [
-            self.encode_whole(text) if parts is None else b"".join([memo[w] for w in parts])
+            self.encode_whole(text) if parts is None else b"".join(map(memo.__getitem__, parts))
             for text, parts in zip(texts, chunks, strict=True)
         ]
 
