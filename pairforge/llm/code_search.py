@@ -56,10 +56,10 @@ def nearest_codes(codes: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     for radii in [range(3), *(range(r, r + 1) for r in range(3, BITS + 1))]:
         if want < 1 or active.isEmpty():
             break
-        flips = [(sum(1 << b for b in bits),) for r in radii for bits in combinations(range(BITS), r)]
-        masks = F.broadcast(spark.createDataFrame(flips, "mask long"))
+        flips = (sum(1 << b for b in bits) for r in radii for bits in combinations(range(BITS), r))
+        masks = F.expr(f"explode(array({', '.join(f'{flip}L' for flip in flips)}))")
         asked = active.select("query_id", F.col("code").alias("wanted"), "bound", segments().alias("s"))
-        asked = asked.select("query_id", "wanted", "bound", "s.*").join(masks)
+        asked = asked.select("query_id", "wanted", "bound", "s.*", masks.alias("mask"))
         probes = asked.select("query_id", "wanted", "bound", "seg", F.col("part").bitwiseXOR(F.col("mask")).alias("part"))
         distance = F.bit_count(F.col("wanted").bitwiseXOR(F.col("code")))
         seen = probes.join(index, ["seg", "part"]).where((distance <= F.col("bound")) & (F.col("id") != F.col("query_id")))
