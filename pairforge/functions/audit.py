@@ -7,7 +7,7 @@ lines and the result wrapper tags are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairforge.functions.text import STRIP_CHARS
@@ -24,23 +24,27 @@ def _sql_literal(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def summary_lines(text_col: str) -> Column:
+    """The stripped lines of a summary, without blank ones and wrapper tags."""
+    wrappers = ", ".join(_sql_literal(w) for w in WRAPPER_LINES)
+    return F.expr(
+        f"filter(transform(split(`{text_col}`, '\\n', -1), l -> btrim(l, {_sql_literal(STRIP_CHARS)})), "
+        f"l -> l != '' AND l NOT IN ({wrappers}))"
+    )
+
+
 def with_format_flags(df: DataFrame, text_col: str, max_chars: int = MAX_LINE_CHARS) -> DataFrame:
     """Add n_lines, three_lines, dash_led, short_lines, no_markdown and passes.
 
     The kept lines are computed once per row; each flag is then one SQL
     expression over them.
     """
-    wrappers = ", ".join(_sql_literal(w) for w in WRAPPER_LINES)
-    lines = F.expr(
-        f"filter(transform(split(`{text_col}`, '\\n', -1), l -> btrim(l, {_sql_literal(STRIP_CHARS)})), "
-        f"l -> l != '' AND l NOT IN ({wrappers}))"
-    )
     markdown = (
         "exists(_lines, l -> contains(l, '**') OR contains(l, '__') OR contains(l, '`') "
         f"OR startswith(l, '#') OR l RLIKE {_sql_literal(_LINK)})"
     )
     return (
-        df.withColumn("_lines", lines)
+        df.withColumn("_lines", summary_lines(text_col))
         .withColumns(
             {
                 "n_lines": F.expr("CAST(size(_lines) AS INT)"),

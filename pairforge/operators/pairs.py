@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pairforge.functions.chat import GEMMA, ChatFormat, messages, training_text, user_prompt
 from pairforge.functions.once import with_computed
 from pairforge.functions.templates import render
-from pairforge.functions.text import strip_ws, tokens
+from pairforge.functions.text import count_tokens, strip_ws, tokens
 
 MAX_SEQ_LENGTH = 2048
 _NUL = "\u0000"
@@ -122,7 +122,7 @@ GROUP BY 1 HAVING count(DISTINCT summary) > 1
 
 
 def strip_prompt_echo(pairs: DataFrame, parts: Column, fmt: ChatFormat = GEMMA) -> DataFrame:
-    """``(pair_id, echo, summary_fixed)``: summaries without the prompt echo they start with.
+    """Add ``echo`` and ``summary_fixed``, the summary without the prompt echo it starts with.
 
     ``parts`` is the prompt template. echo is 'stripped' where the summary
     starts with the document's whole prompt, 'mismatch' where it starts like
@@ -137,8 +137,22 @@ def strip_prompt_echo(pairs: DataFrame, parts: Column, fmt: ChatFormat = GEMMA)
         .otherwise(F.lit("mismatch"))
     )
     answer = strip_ws(F.substring("summary", F.char_length("_prompt") + 1, F.char_length("summary")))
-    return rows.select(
-        "pair_id",
-        echo.alias("echo"),
-        F.when(echo == "stripped", answer).otherwise(F.col("summary")).alias("summary_fixed"),
+    fixed = F.when(echo == "stripped", answer).otherwise(F.col("summary"))
+    return rows.withColumns({"echo": echo, "summary_fixed": fixed}).drop("_prompt")
+
+
+def answer_truncation(pairs: DataFrame, parts: Column, echo_parts: Column, limit: int = MAX_SEQ_LENGTH) -> DataFrame:
+    """How much of each training text's answer lies within the first ``limit`` tokens.
+
+    The answer is the summary without a prompt echo. It ends the text, so its
+    tokens are the text's last ones. ``parts`` renders the training text and
+    ``echo_parts`` the prompt that old summaries repeat. lost is 'none', 'part' or 'all'.
+    """
+    texts = with_computed(sft_text(pairs, parts), text_tokens=count_tokens(F.col("text"))).drop("text")
+    answers = with_computed(
+        strip_prompt_echo(texts, echo_parts), answer_tokens=count_tokens(strip_ws(F.col("summary_fixed")))
     )
+    before = F.col("text_tokens") - F.col("answer_tokens")
+    kept = F.greatest(F.lit(0), F.least(F.col("answer_tokens"), F.lit(limit) - before))
+    lost = F.when(kept == F.col("answer_tokens"), "none").when(kept == 0, "all").otherwise("part")
+    return answers.select("pair_id", "text_tokens", "answer_tokens", kept.alias("kept_tokens"), lost.alias("lost"))

@@ -73,7 +73,12 @@ def infer_log_results(requests: DataFrame, calls: DataFrame, templates: DataFram
     (no output), 'empty' or 'ok'. The latest call is chosen whatever its model.
     """
     scanned = scan_requests(requests.select("path", "body"))
-    valid = scanned.where(F.col("status") == "ok").select(F.col("doc_id").alias("path"), "document")
+    return latest_answers(scanned.where(F.col("status") == "ok").select("doc_id", "document"), calls, templates)
+
+
+def latest_answers(documents: DataFrame, calls: DataFrame, templates: DataFrame) -> DataFrame:
+    """:func:`infer_log_results` for requests that are already parsed (doc_id, document)."""
+    valid = documents.select(F.col("doc_id").alias("path"), "document")
     relevant = distinct_calls(calls.join(valid.select("path"), "path", "left_semi"))
     cols = ("call_id", "path", "model", "template_id", "attempt", "started_at", "generated")
     latest = latest_per_path(relevant.select(*cols), columns=cols)

@@ -27,7 +27,7 @@ from pairforge.functions.text import strip_ws
 from pairforge.operators import calls as call_ops
 from pairforge.operators import profiles
 from pairforge.operators.reports import drop_report as outcome_report
-from pairforge.plans import call_log
+from pairforge.plans import agreement, call_log, run_history
 from pairforge.operators import batches as batch_ops
 from pairforge.operators import bigram
 from pairforge.operators import checkpoints
@@ -112,6 +112,18 @@ def summarize_job_result(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.result.select("doc_id", "n_tokens", "status", "summary")
 
 
+def summarize_keep_echo(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The summarize job with the teacher's whole output, prompt included, as the summary."""
+    out = summarize_job(
+        _files(spark, base_dir),
+        _templates(spark, base_dir),
+        Lead3(),
+        scratch_dir(spark, "summarize_echo"),
+        keep_prompt_echo=True,
+    )
+    return out.result.select("doc_id", "n_tokens", "status", "summary")
+
+
 def corpus_examples(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which fine-tuning examples the corpus yields: gate, teacher, text and split.
 
@@ -240,6 +252,28 @@ def infer_log_results(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def teacher_student_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per request file, the student's answer against the teacher's."""
+    requests, teacher_calls = (read_table(spark, base_dir, x) for x in ("infer_files", "reference_calls"))
+    return agreement.teacher_student_agreement(
+        requests, _calls(spark, base_dir), teacher_calls, _templates(spark, base_dir)
+    )
+
+
+def summarize_run_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calls, failures, model time and repeated work of each summarize run."""
+    runs, call_runs = (read_table(spark, base_dir, x) for x in ("summarize_runs", "call_runs"))
+    return run_history.summarize_run_report(runs, call_runs, _calls(spark, base_dir))
+
+
+def pair_table_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of the merged pair table, as the calls that changed each file."""
+    runs, call_runs = (read_table(spark, base_dir, x) for x in ("summarize_runs", "call_runs"))
+    docs = scan_corpus(_files(spark, base_dir).select("path", "body"))
+    updates = call_log.teacher_updates(_calls(spark, base_dir), docs, _templates(spark, base_dir))
+    return run_history.pair_table_history(updates.drop("document"), call_runs, runs)
+
+
 # ---- corpus profiles -----------------------------------------------------------
 
 
@@ -309,7 +343,16 @@ def pair_row_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 def legacy_pair_echo_strip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Legacy summaries without the prompt that some of them repeat."""
     parts = template_parts(_templates(spark, base_dir), template_id=1)
-    return pair_ops.strip_prompt_echo(pair_row_ids(spark, base_dir), parts)
+    fixed = pair_ops.strip_prompt_echo(pair_row_ids(spark, base_dir), parts)
+    return fixed.select("pair_id", "echo", "summary_fixed")
+
+
+def answer_truncation_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each training answer the 2048-token limit cuts off."""
+    templates = _templates(spark, base_dir)
+    return pair_ops.answer_truncation(
+        pair_row_ids(spark, base_dir), template_parts(templates), template_parts(templates, template_id=1)
+    )
 
 
 def chat_messages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -83,9 +83,9 @@ def gated_prompts(
     return rows.withColumn("pre_status", pre)
 
 
-def outcome(pre_status: str = "pre_status") -> tuple:
+def outcome(pre_status: str = "pre_status", keep_prompt_echo: bool = False) -> tuple:
     """(status, summary) columns of a generation table."""
-    comp = completion(F.col("generated"), F.col("prompt"))
+    comp = F.col("generated") if keep_prompt_echo else completion(F.col("generated"), F.col("prompt"))
     status = (
         F.when(F.col(pre_status).isNotNull(), F.col(pre_status))
         .when(F.col("generated").isNull(), F.lit("error"))
@@ -140,6 +140,7 @@ def summarize_job(
     tokenizer=None,
     fail_if_all_fail: bool = True,
     reuse_generations: bool = False,
+    keep_prompt_echo: bool = False,
 ) -> SummarizeOutputs:
     """Run the summarize job over ``files`` (path, body); write all outputs under ``out_dir``.
 
@@ -150,6 +151,8 @@ def summarize_job(
     ``result`` has ``(doc_id, n_tokens, status, summary)`` per valid file.
     ``fail_if_all_fail=False`` records a total failure per file instead, and
     ``reuse_generations`` continues from complete generations in ``out_dir``.
+    ``keep_prompt_echo`` stores the backend's whole output, prompt included, as
+    the summary; a reply without an answer is then 'ok' too.
     ``tokenizer`` selects the gate's tokenizer (see :func:`gated_prompts`).
     """
     spark = files.sparkSession
@@ -187,7 +190,7 @@ def summarize_job(
     if fail_if_all_fail and check["attempted"] and check["failed"] == check["attempted"]:
         raise GenerationFailed(f"all {check['attempted']} generation calls failed")
 
-    status, summary = outcome()
+    status, summary = outcome(keep_prompt_echo=keep_prompt_echo)
     result = stored.select(
         "doc_id", "n_tokens", status.alias("status"), summary.alias("summary"), "document", "rendered", "prompt"
     )

@@ -63,7 +63,7 @@ def test_echo_strip(spark):
     echo = "<bos><start_of_turn>user\nSum up: {}<end_of_turn>\n"
     pairs = [("d", echo.format("d") + " - s \n"), ("d", echo.format("e") + "- s"), ("d", "- s"), (None, "- s"), ("d", None)]
     rows = pair_row_ids(spark.createDataFrame(pairs, "document STRING, summary STRING"))
-    found = strip_prompt_echo(rows, template_parts(templates)).join(rows, "pair_id")
+    found = strip_prompt_echo(rows, template_parts(templates))
     got = {(r["document"], r["summary"]): (r["echo"], r["summary_fixed"]) for r in found.collect()}
     kinds = ["stripped", "mismatch", "none", "none", "none"]
     assert got == {p: (k, "- s" if k == "stripped" else p[1]) for p, k in zip(pairs, kinds, strict=True)}
