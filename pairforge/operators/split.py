@@ -74,12 +74,22 @@ def train_valid_split(
 
     Sizes are exact and membership does not depend on input order or
     partitioning. Rows with equal content but different ids may fall on
-    both sides.
+    both sides. The last held-out id is found from bucket counts and the ids of
+    one bucket; each row is then compared with it, so no other column moves.
     """
-    keyed = rows.withColumn("_key", seeded_key(seed, F.col(id_col)))
-    ranked = hex_rank(keyed, "_key", id_col, rank_col="_rank", total_col="_n")
-    split = F.when(F.col("_rank") <= held_out_count(F.col("_n"), test_size), F.lit("valid")).otherwise(F.lit("train"))
-    return ranked.withColumn("split", split).drop("_key", "_rank", "_n")
+    place = F.struct(seeded_key(seed, F.col(id_col)).alias("key"), F.col(id_col).alias("id"))
+    ids = rows.select(place.alias("_place")).withColumn("_bucket", F.substring("_place.key", 1, PREFIX_DIGITS))
+    # At most 16**PREFIX_DIGITS rows, so one task can add them up.
+    counts = ids.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    upto = F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0))
+    wanted = held_out_count(F.sum("_n").over(Window.partitionBy()), test_size)
+    edge = counts.select("_bucket", (wanted - upto + F.col("_n")).alias("_take"), "_n")
+    edge = edge.where(F.col("_take").between(F.lit(1), F.col("_n"))).select("_bucket", "_take")
+    ranked = ids.join(F.broadcast(edge), "_bucket").withColumn(
+        "_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy("_place"))
+    )
+    last = ranked.where(F.col("_rank") == F.col("_take")).select("_place").scalar()
+    return rows.withColumn("split", F.when(place <= last, F.lit("valid")).otherwise(F.lit("train")))
 
 
 # SQL statement of the 80/20 split of the pair examples (rows of summary_pairs

@@ -79,3 +79,12 @@ def test_subword_gate_tokenizes_once(spark, sf0001):
         assert r["n_tokens"] == len(proc.encode(r["document"], add_bos=True))
         if r["prompt"] is not None:
             assert r["max_new_tokens"] == 2000 - len(proc.encode(r["prompt"]))
+
+
+def test_split_moves_no_text(spark):
+    rows = spark.range(1000).selectExpr("cast(id as string) pair_id", "repeat('x', 50) text")
+    out = train_valid_split(rows, "pair_id")
+    assert out.groupBy("split").count().orderBy("split").collect() == [("train", 800), ("valid", 200)]
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    # Only the subquery that finds the border may exchange rows, and it has ids alone.
+    assert not any("text" in line for line in plan.splitlines() if "Exchange" in line or "Sort " in line)
