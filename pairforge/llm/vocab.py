@@ -16,7 +16,7 @@ from functools import cache
 
 import numpy as np
 
-MEMO_CHUNKS = 250_000
+MEMO_CHUNKS = 600_000
 MEMO_CHUNK_CHARS = 64
 END_OF_TEXT = "<|endoftext|>"
 
