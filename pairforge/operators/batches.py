@@ -53,11 +53,12 @@ def batch_pad(
 
     The pad token is the end token (a string for white-space tokens, the
     end-of-sequence id for subword ids), so the mask comes from the length
-    alone: a real end token inside the text keeps mask 1.
+    alone: a real end token inside the text keeps mask 1. Widths come from the
+    lengths, so the tokens themselves are shuffled only once.
     """
-    rows = plan.join(tokenized.select(id_col, "tokens", "n_tokens"), id_col)
+    sized = plan.select("epoch", id_col, "batch").join(tokenized.select(id_col, "n_tokens"), id_col)
     width = F.max("n_tokens").over(Window.partitionBy("epoch", "batch"))
-    rows = rows.withColumn("width", width.cast("int"))
+    rows = sized.withColumn("width", width.cast("int")).join(tokenized.select(id_col, "tokens"), id_col)
     pad = F.col("width") - F.col("n_tokens")
     return rows.select(
         "epoch",

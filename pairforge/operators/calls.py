@@ -39,7 +39,10 @@ def distinct_calls(calls: DataFrame) -> DataFrame:
 
 
 def latest_per_path(calls: DataFrame, columns: tuple[str, ...] = CALL_COLUMNS) -> DataFrame:
-    """The latest call of each path: highest attempt, latest start, greatest call_id."""
+    """The latest call of each path: highest attempt, latest start, greatest call_id.
+
+    Replays need no removal first: a maximum ignores copies.
+    """
     rest = [c for c in columns if c not in ("path", "attempt", "started_at", "call_id")]
     best = F.max(F.struct("attempt", "started_at", "call_id", *rest)).alias("_best")
     return calls.groupBy("path").agg(best).select("path", "_best.*")
@@ -47,8 +50,7 @@ def latest_per_path(calls: DataFrame, columns: tuple[str, ...] = CALL_COLUMNS) -
 
 def latest_reply_per_file(calls: DataFrame, model: str = TEACHER) -> DataFrame:
     """``(path, call_id, attempt, started_at, generated, error, status)`` per path."""
-    teacher = distinct_calls(calls.where(F.col("model") == F.lit(model)))
-    latest = latest_per_path(teacher.select(*CALL_COLUMNS))
+    latest = latest_per_path(calls.where(F.col("model") == F.lit(model)).select(*CALL_COLUMNS))
     status = F.when(F.col("generated").isNull(), F.lit("error")).otherwise(F.lit("ok"))
     return latest.select(
         "path", "call_id", "attempt", "started_at", "generated", "error", status.alias("status"), "model", "template_id"

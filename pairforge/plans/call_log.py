@@ -79,7 +79,7 @@ def infer_log_results(requests: DataFrame, calls: DataFrame, templates: DataFram
 def latest_answers(documents: DataFrame, calls: DataFrame, templates: DataFrame) -> DataFrame:
     """:func:`infer_log_results` for requests that are already parsed (doc_id, document)."""
     valid = documents.select(F.col("doc_id").alias("path"), "document")
-    relevant = distinct_calls(calls.join(valid.select("path"), "path", "left_semi"))
+    relevant = calls.join(valid.select("path"), "path", "left_semi")
     cols = ("call_id", "path", "model", "template_id", "attempt", "started_at", "generated")
     latest = latest_per_path(relevant.select(*cols), columns=cols)
     rows = with_completion(latest.join(valid, "path"), templates)

@@ -27,7 +27,8 @@ from pairforge.functions.text import strip_ws
 from pairforge.operators import calls as call_ops
 from pairforge.operators import profiles
 from pairforge.operators.reports import drop_report as outcome_report
-from pairforge.plans import agreement, call_log, run_history
+from pairforge.operators.spread import join_totals
+from pairforge.plans import agreement, call_log, retrain, run_history, scorecard
 from pairforge.operators import batches as batch_ops
 from pairforge.operators import bigram
 from pairforge.operators import checkpoints
@@ -420,9 +421,11 @@ def padding_waste_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def split_leakage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out examples whose document also appears in train."""
-    ex = _examples(spark, base_dir)
-    train_docs = ex.where(F.col("split") == "train").groupBy("document").agg(F.count(F.lit(1)).alias("n_train_copies"))
-    return ex.where(F.col("split") == "valid").join(train_docs, "document").select("pair_id", "n_train_copies")
+    # Digests stand for the texts, so no document is shuffled.
+    ex = _examples(spark, base_dir).select("pair_id", "split", F.sha2("document", 256).alias("text_id"))
+    copies = ex.where(F.col("split") == "train").groupBy("text_id").agg(F.count(F.lit(1)).alias("n_train_copies"))
+    found = join_totals(ex.where(F.col("split") == "valid"), copies, "text_id", spread_by="pair_id", how="inner")
+    return found.select("pair_id", "n_train_copies")
 
 
 def split_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -440,23 +443,24 @@ def student_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     return bigram.fit_bigram(_examples(spark, base_dir).where(F.col("split") == "train"))
 
 
-def _fitted(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+def _counted_pairs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Stored pair counts of the train split, and the held-out examples."""
     ex = _examples(spark, base_dir)
     path = scratch_dir(spark, "bigram")
-    bigram.fit_bigram(ex.where(F.col("split") == "train")).write.parquet(path)
+    bigram.count_pairs(ex.where(F.col("split") == "train")).write.parquet(path)
     return spark.read.parquet(path), ex.where(F.col("split") == "valid")
 
 
 def heldout_loss(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out loss of the bigram baseline."""
-    model, valid = _fitted(spark, base_dir)
-    return bigram.heldout_loss(model, valid)
+    counts, valid = _counted_pairs(spark, base_dir)
+    return bigram.heldout_loss(counts, valid)
 
 
 def heldout_loss_per_doc(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out examples with their own baseline loss."""
-    model, valid = _fitted(spark, base_dir)
-    return bigram.heldout_loss_per_example(model, valid)
+    counts, valid = _counted_pairs(spark, base_dir)
+    return bigram.heldout_loss_per_example(counts, valid)
 
 
 def documents_baseline_loss(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -468,9 +472,9 @@ def documents_baseline_loss(spark: SparkSession, base_dir: str) -> DataFrame:
     tok = spark.read.parquet(path)
     train = tok.where(F.col("split") == "train")
     valid = tok.where(F.col("split") == "valid")
-    model_path = scratch_dir(spark, "documents_bigram")
-    bigram.fit_bigram(train).write.parquet(model_path)
-    loss = bigram.heldout_loss(spark.read.parquet(model_path), valid)
+    counts_path = scratch_dir(spark, "documents_bigram")
+    bigram.count_pairs(train).write.parquet(counts_path)
+    loss = bigram.heldout_loss(spark.read.parquet(counts_path), valid)
     n_train = train.select(F.count(F.lit(1))).scalar()
     n_valid = valid.select(F.count(F.lit(1))).scalar()
     return loss.select(n_train.alias("n_train"), n_valid.alias("n_valid"), "n_pairs", "loss")
@@ -486,6 +490,13 @@ def train_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return res.examples.select("pair_id", "split", "n_tokens", "truncated")
 
 
+def retrain_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The next fine-tuning set, from repaired legacy pairs and the call log's replies."""
+    templates = _templates(spark, base_dir)
+    legacy = pair_ops.strip_prompt_echo(pair_row_ids(spark, base_dir), template_parts(templates, template_id=1))
+    return retrain.retrain_job(legacy, pairs_upsert(spark, base_dir), templates, scratch_dir(spark, "retrain"))
+
+
 # ---- trainer logs ----------------------------------------------------------------
 
 
@@ -506,6 +517,11 @@ def best_model_per_run(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def run_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out loss, agreement with the teacher and answer format of each training run."""
+    return scorecard.run_scorecard(best_model_per_run(spark, base_dir), teacher_student_agreement(spark, base_dir))
+
+
 def train_log_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
     """The trainer log without replays, latest entry per step."""
     return checkpoints.train_log_dedupe(read_table(spark, base_dir, "train_log"))

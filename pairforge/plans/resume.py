@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pairforge.operators.calls import CALL_COLUMNS, TEACHER, distinct_calls, latest_per_path, with_completion
+from pairforge.operators.calls import CALL_COLUMNS, TEACHER, latest_per_path, with_completion
 from pairforge.operators.generate import generate
 from pairforge.operators.split import hex_rank
 from pairforge.plans.summarize import gated_prompts
@@ -59,7 +59,7 @@ def summarize_resume(
     def current_log() -> DataFrame:
         base = calls.select(*CALL_COLUMNS).withColumn("origin", F.lit("log"))
         new = _appended_calls(spark, log_path, schema).withColumn("origin", F.lit("new"))
-        return distinct_calls(base.unionByName(new).where(F.col("model") == F.lit(model)))
+        return base.unionByName(new).where(F.col("model") == F.lit(model))
 
     scanned = scan_corpus(files.select("path", "body"))
     valid = scanned.where(F.col("status") == "ok").select("doc_id", "document")

@@ -3,9 +3,10 @@
 Steps: read the pair CSV, give rows stable ids, drop pairs missing a side,
 render the chat training text, split 80/20 by seeded hash order, tokenize and
 truncate to 2048 tokens, then write the examples (partitioned by split), the
-batch plan with its optimizer steps and evaluation and logging marks, padded training batches and evaluation batches for an outside trainer, the
-bigram counts of the baseline model and its held-out loss. Neural training
-itself happens outside Spark on these tables.
+batch plan with its optimizer steps and evaluation and logging marks, padded
+training batches and evaluation batches for an outside trainer, the bigram
+counts of the baseline model and its held-out loss. Neural training itself
+happens outside Spark on these tables.
 """
 
 from __future__ import annotations
@@ -61,6 +62,22 @@ class TrainOutputs:
     loss: DataFrame
 
 
+def write_batch_plan(train: DataFrame, path: str, settings: TrainSettings, id_col: str = "pair_id") -> DataFrame:
+    """Store the optimizer steps and batches of the training rows; returns the stored plan."""
+    plan = batch_plan(
+        train,
+        id_col,
+        batch_size=settings.batch_size,
+        grad_accum=settings.grad_accum,
+        epochs=settings.epochs,
+        eval_steps=settings.eval_steps,
+        logging_steps=settings.logging_steps,
+        seed=settings.seed,
+    )
+    plan.write.mode("overwrite").parquet(path)
+    return train.sparkSession.read.parquet(path)
+
+
 def train_job(
     spark: SparkSession,
     pairs_csv: str,
@@ -83,18 +100,8 @@ def train_job(
     train = examples.where(F.col("split") == "train")
     valid = examples.where(F.col("split") == "valid")
 
-    plan = batch_plan(
-        train,
-        batch_size=settings.batch_size,
-        grad_accum=settings.grad_accum,
-        epochs=settings.epochs,
-        eval_steps=settings.eval_steps,
-        logging_steps=settings.logging_steps,
-        seed=settings.seed,
-    )
     plan_path = f"{out_dir}/batch_plan"
-    plan.write.mode("overwrite").parquet(plan_path)
-    plan = spark.read.parquet(plan_path)
+    plan = write_batch_plan(train, plan_path, settings)
     batches_path = f"{out_dir}/batches"
     pad = settings.tokenizer.eos_id() if settings.tokenizer is not None else GEMMA.eos
     batch_pad(plan, train, pad_token=pad).write.mode("overwrite").partitionBy("epoch").parquet(batches_path)

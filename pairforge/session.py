@@ -58,7 +58,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder; jobs write their outputs under it")
         root = tempfile.mkdtemp(prefix="pairforge-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not sc_dir:
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -14,10 +14,6 @@ from pairforge.session import build_session
 def spark():
     session = build_session("local[4]", shuffle_partitions=8, app="pairforge-tests")
     session.sparkContext.setLogLevel("OFF")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="pairforge-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
 
