@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,9 @@ MAX_EXAMPLES = 4096
 TELLING = 6.0
 NEIGHBOURS = 15
 BLOCK = 64
+FIRST_BLOCKS = 4
+# Word counts whose result a task remembers; short texts often agree in them.
+REMEMBERED = 50_000
 REJECT_FROM = 0.3
 
 
@@ -49,24 +53,39 @@ class BlockMaxIndex:
     def __post_init__(self):
         order = np.lexsort((self.ids, self.vectors.argmax(axis=1) if self.vectors.size else self.ids))
         self.vectors, self.toxic, self.ids = self.vectors[order], self.toxic[order], self.ids[order]
-        starts = range(0, len(self.ids), BLOCK)
-        shape = (len(starts), self.vectors.shape[1])
-        self.highest = np.array([self.vectors[a : a + BLOCK].max(axis=0) for a in starts]).reshape(shape)
-        # Postings of each block: the examples' weights, by word.
-        self.postings = [np.ascontiguousarray(self.vectors[a : a + BLOCK].T) for a in starts]
+        n, n_terms = self.vectors.shape
+        filled = np.zeros((n_terms, -(-n // BLOCK) * BLOCK))
+        filled[:, :n] = self.vectors.T
+        # Postings: each word's weight in every example, by block; and its largest weight in each block.
+        self.postings = filled.reshape(n_terms, -1, BLOCK) if n_terms else np.zeros((0, 0, BLOCK))
+        self.highest = self.postings.max(axis=2)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the k nearest examples; smaller ids win ties."""
-        bounds = self.highest[:, terms] @ weights
-        at, found = np.zeros(0, dtype=np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(found) >= k and bounds[block] < found[-1] - 1e-12:
-                break
-            cosines = weights @ self.postings[block][terms]
-            at = np.concatenate([at, block * BLOCK + np.arange(len(cosines))])
+        """Positions and cosines of the k nearest examples; smaller ids win ties.
+
+        The first few blocks set a mark, and then all blocks whose bound
+        reaches it are opened at once.
+        """
+        bounds = weights @ self.highest[terms]
+        ranked = np.argsort(-bounds, kind="stable")
+        ranked = ranked[bounds[ranked] > 0]
+        at, found, opened = np.zeros(0, dtype=np.int64), np.zeros(0), 0
+        while opened < len(ranked):
+            stop = opened + FIRST_BLOCKS
+            if len(found) >= k:
+                stop = int(np.count_nonzero(bounds[ranked] >= found[-1] - 1e-9))
+                if stop <= opened:
+                    break
+            blocks = ranked[opened:stop]
+            # Rounded, so equal examples tie wherever they lie.
+            cosines = np.round(weights @ self.postings[terms[:, None], blocks].reshape(len(terms), -1), 12)
+            at = np.concatenate([at, (blocks[:, None] * BLOCK + np.arange(BLOCK)).reshape(-1)])
             found = np.concatenate([found, cosines])
+            near = found > 0
+            if len(found) > k:
+                near &= found >= np.partition(found, -k)[-k]
+            at, found, opened = at[near], found[near], stop
             best = np.lexsort((self.ids[at], -found))[:k]
-            best = best[found[best] > 0]
             at, found = at[best], found[best]
         return at, found
 
@@ -95,12 +114,15 @@ class ToxicityModel:
             return -1.0, []
         return float(cosines @ self.index.toxic[at] / cosines.sum()), self.index.ids[at].tolist()
 
-
     def score(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
         """The calibrated vote and the neighbours' ids; before calibration the plain vote."""
         raw, neighbours = self.vote(terms, counts)
         return (float(self.calibration(np.array(raw))) if self.calibration else raw), neighbours
 
+    def remembering(self) -> Callable[[tuple[int, ...], tuple[int, ...]], tuple[float, list[int]]]:
+        """``score`` for tuples, with a bounded memory of earlier answers."""
+        return lru_cache(REMEMBERED)(lambda t, c: self.score(np.array(t, dtype=np.int64), np.array(c)))
+
     @property
     def base(self) -> float:
         """Score of a text without telling words."""
@@ -144,13 +166,33 @@ def term_counts(docs: DataFrame, words: list[str]) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, terms array<int>, counts array<int>")
 
 
+def document_frequencies(terms: DataFrame, n_words: int) -> np.ndarray:
+    """How many rows of ``terms`` (one array of distinct word numbers) hold each word.
+
+    Each partition adds up its own rows, so only word totals are shuffled.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(n_words, dtype=np.int64)
+        for batch in batches:
+            total += np.bincount(batch.column(0).flatten().to_numpy(), minlength=n_words)
+        yield pa.RecordBatch.from_pydict({"term": pa.array(np.arange(n_words), pa.int32()), "n": total})
+
+    found = terms.mapInArrow(run, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
+    out = np.zeros(n_words)
+    for row in found:
+        out[row["term"]] = row["n"]
+    return out
+
+
 def _voted(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``raw`` and ``neighbours`` to rows of term counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = model.remembering()
         for batch in batches:
-            terms, counts = batch.column(1).to_pylist(), batch.column(2).to_pylist()
-            found = [model.score(np.array(t, dtype=np.int64), np.array(c)) for t, c in zip(terms, counts, strict=True)]
+            terms, counts = (map(tuple, batch.column(i).to_pylist()) for i in (1, 2))
+            found = list(map(score, terms, counts))
             yield pa.RecordBatch.from_arrays(
                 [
                     *(batch.column(i) for i in range(batch.num_columns)),
@@ -188,9 +230,7 @@ def fit_from_documents(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, T
     rows = spark.read.schema("doc_id long, terms array<int>, counts array<int>").parquet(path)
 
     n = rows.count()
-    used = rows.select(F.explode("terms").alias("term")).groupBy("term").count().collect()
-    used = {r["term"]: r["count"] for r in used}
-    idf = np.array([np.log((1 + n) / (1 + used.get(i, 0))) + 1 for i in range(len(words))])
+    idf = np.log((1 + n) / (1 + document_frequencies(rows.select("terms"), len(words)))) + 1
     near = rows.where(F.size("terms") > 0).join(examples, "doc_id")
     near = near.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES).collect()
     vectors = np.zeros((len(near), len(words)))
@@ -201,7 +241,9 @@ def fit_from_documents(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, T
     model = ToxicityModel(words, idf, index)
     if words:
         left_out = _voted(rows.join(known.where("calibrate"), "doc_id").select(*rows.columns, "toxic"), model)
-        model.calibration = fit_calibration(left_out.select("raw", F.col("toxic").alias("label")))
+        votes = scratch_dir(spark, "toxicity-votes")  # read twice
+        left_out.select("raw", F.col("toxic").alias("label")).write.parquet(votes)
+        model.calibration = fit_calibration(spark.read.schema("raw double, label int").parquet(votes))
     return rows, model
 
 
@@ -237,7 +279,8 @@ def keep_harmless(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def harmless(texts: pd.Series) -> pd.Series:
-        scores = [model.score(*map(np.array, zip(*x, strict=True)))[0] if x else model.base for x in counted(texts, place)]
+        score = model.remembering()
+        scores = [score(*zip(*x, strict=True))[0] if x else model.base for x in counted(texts, place)]
         return pd.Series([x < REJECT_FROM for x in scores], dtype=bool)
 
     return docs.where(harmless("text"))
