@@ -1,7 +1,8 @@
 """Toxicity by the nearest labelled examples.
 
-Texts and examples are TF-IDF vectors over the words whose use differs clearly
-between toxic and harmless examples. A block-max inverted index finds the exact
+Texts and examples are TF-IDF vectors over the words whose use differs most
+between toxic and harmless examples; the clearer the difference, the more a
+word weighs, so rare markers count and common words hardly do. A block-max inverted index finds the exact
 nearest examples by cosine: each block of examples has an upper bound from the
 largest weight of each word in it, and blocks are opened from the highest bound
 down until no bound beats what was found. The neighbours vote by similarity.
@@ -32,8 +33,6 @@ WORD = re.compile(r"\w+")
 MAX_LABELLED = 20_000
 MAX_TERMS = 1024
 MAX_EXAMPLES = 4096
-# A word counts as telling when chance alone would need this many standard deviations.
-TELLING = 6.0
 NEIGHBOURS = 15
 BLOCK = 64
 FIRST_BLOCKS = 4
@@ -60,6 +59,11 @@ class BlockMaxIndex:
         self.postings = filled.reshape(n_terms, -1, BLOCK) if n_terms else np.zeros((0, 0, BLOCK))
         self.highest = self.postings.max(axis=2)
 
+    def __reduce__(self):
+        """Workers get the weights that aren't 0 and lay them out themselves: a small part of the whole."""
+        used = np.nonzero(self.vectors)
+        return _laid_out, (self.vectors.shape, used, self.vectors[used], self.toxic, self.ids)
+
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the k nearest examples; smaller ids win ties.
 
@@ -90,12 +94,18 @@ class BlockMaxIndex:
         return at, found
 
 
+def _laid_out(shape: tuple[int, int], used: tuple[np.ndarray, ...], weights: np.ndarray, toxic: np.ndarray, ids: np.ndarray) -> BlockMaxIndex:
+    vectors = np.zeros(shape)
+    vectors[used] = weights
+    return BlockMaxIndex(vectors, toxic, ids)
+
+
 @dataclass
 class ToxicityModel:
     """Vocabulary with its weights, example index and calibration."""
 
     terms: list[str]
-    idf: np.ndarray
+    term_weights: np.ndarray
     index: BlockMaxIndex
     calibration: Calibration | None = None
 
@@ -103,15 +113,15 @@ class ToxicityModel:
         """Similarity-weighted share of toxic neighbours, and the neighbours' ids.
 
         The first neighbours decide; a text without telling words has none and
-        votes -1, which calibration maps to the rate among such texts.
+        votes 0, like one whose neighbours are all harmless.
         """
         if not len(terms):
-            return -1.0, []
-        weights = (1 + np.log(counts)) * self.idf[terms]
+            return 0.0, []
+        weights = (1 + np.log(counts)) * self.term_weights[terms]
         weights /= np.linalg.norm(weights)
         at, cosines = self.index.nearest(terms, weights, NEIGHBOURS)
         if not len(at):
-            return -1.0, []
+            return 0.0, []
         return float(cosines @ self.index.toxic[at] / cosines.sum()), self.index.ids[at].tolist()
 
     def score(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
@@ -129,20 +139,25 @@ class ToxicityModel:
         return self.score(np.zeros(0, dtype=np.int64), np.zeros(0))[0]
 
 
-def telling_words(texts: DataFrame) -> list[str]:
-    """Words of (text, toxic) rows whose document share differs between the classes."""
+def telling_words(texts: DataFrame) -> dict[str, float]:
+    """Words of (text, toxic) rows whose document share differs most between the classes.
+
+    Each comes with its difference in standard deviations of chance. No least
+    difference is asked for: with few labels, as in a rare language, it would
+    drop every marker.
+    """
     words = F.array_distinct(F.split(F.lower("text"), r"(?U)\W+"))
     total = texts.agg(F.count("*"), F.sum("toxic")).first()
     n, n_toxic = total[0], total[1] or 0
     if not 0 < n_toxic < n:
-        return []
+        return {}
     used = texts.select(F.explode(words).alias("word"), "toxic").groupBy("word")
     used = used.agg(F.count("*").alias("n"), F.sum("toxic").alias("t")).where("n >= 3 and word <> ''")
     rate = F.col("n") / n
     noise = F.sqrt(rate * (1 - rate) * (1 / n_toxic + 1 / (n - n_toxic)))
     apart = F.abs(F.col("t") / n_toxic - (F.col("n") - F.col("t")) / (n - n_toxic)) / noise
-    best = used.where(noise > 0).withColumn("apart", apart).where(F.col("apart") >= TELLING)
-    return [r["word"] for r in best.orderBy(F.desc("apart"), "word").limit(MAX_TERMS).collect()]
+    best = used.where(noise > 0).withColumn("apart", apart).where(F.col("apart") > 0)
+    return {r["word"]: r["apart"] for r in best.orderBy(F.desc("apart"), "word").limit(MAX_TERMS).collect()}
 
 
 def counted(texts: list[str | None], place: dict[str, int]) -> list[list[tuple[int, int]]]:
@@ -224,21 +239,23 @@ def fit_from_documents(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, T
     examples = known.where("not calibrate")
     # A bounded set of labels goes to the texts, so no text is shuffled.
     chosen = examples.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
-    words = telling_words(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    telling = telling_words(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    words = list(telling)
     path = scratch_dir(spark, "toxicity-terms")
     term_counts(docs, words).write.parquet(path)
     rows = spark.read.schema("doc_id long, terms array<int>, counts array<int>").parquet(path)
 
     n = rows.count()
     idf = np.log((1 + n) / (1 + document_frequencies(rows.select("terms"), len(words)))) + 1
+    term_weights = idf * np.array(list(telling.values()))
     near = rows.where(F.size("terms") > 0).join(examples, "doc_id")
     near = near.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES).collect()
     vectors = np.zeros((len(near), len(words)))
     for vector, row in zip(vectors, near, strict=True):
-        vector[row["terms"]] = (1 + np.log(row["counts"])) * idf[row["terms"]]
+        vector[row["terms"]] = (1 + np.log(row["counts"])) * term_weights[row["terms"]]
         vector /= np.linalg.norm(vector)
     index = BlockMaxIndex(vectors, np.array([r["toxic"] for r in near]), np.array([r["doc_id"] for r in near]))
-    model = ToxicityModel(words, idf, index)
+    model = ToxicityModel(words, term_weights, index)
     if words:
         left_out = _voted(rows.join(known.where("calibrate"), "doc_id").select(*rows.columns, "toxic"), model)
         votes = scratch_dir(spark, "toxicity-votes")  # read twice

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pytest
 
@@ -26,3 +28,14 @@ def test_nearest_equals_full_search(n):
         at, found = index.nearest(terms, weights, 15)
         assert index.ids[at].tolist() == want
         assert np.all(np.diff(found) <= 0)
+
+
+def test_index_travels_small():
+    vectors = np.zeros((4096, 1024))
+    vectors[np.arange(4096), np.arange(4096) % 1000] = 1.0
+    index = BlockMaxIndex(vectors, np.arange(4096) % 2, np.arange(4096))
+    sent = pickle.dumps(index)
+    assert len(sent) < 1_000_000
+    got = pickle.loads(sent)
+    for name in ("vectors", "toxic", "ids", "postings", "highest"):
+        assert np.array_equal(getattr(got, name), getattr(index, name))

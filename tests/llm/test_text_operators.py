@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from pairforge.llm.chat_examples import chat_examples, escape, example_audit, unescape
@@ -31,6 +33,25 @@ def test_toxicity_of_held_out_rows(labelled, odd_docs):
     assert keep_harmless(docs, labels).count() == labels.where("toxic = 0").count()
 
 
+def test_toxicity_with_rare_markers(spark, labelled):
+    # Made-up documents of a rare language, whose insults come in many forms.
+    draw = random.Random(6)
+    syllables = ["ka", "po", "di", "ne", "gu", "zi"]
+    rows = []
+    for i in range(5000, 5240):
+        text = [draw.choice(syllables) + draw.choice(syllables) + "k" for _ in range(30)]
+        if i % 4 == 1:
+            text[5:11] = ["grob" + draw.choice(syllables) + draw.choice(syllables) for _ in range(6)]
+        rows.append((i, " ".join(text), 1, int(i % 4 == 1)))
+    rare = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, quality INT, toxic INT")
+    docs, labels = (x.unionByName(rare.select(x.columns)) for x in labelled)
+    found = toxicity_scores(docs, labels).join(labels, "doc_id").where("held_out").collect()
+    for group in ([r for r in found if r["doc_id"] >= 5000], found):
+        toxic = [r["predicted"] for r in group if r["toxic"]]
+        assert sum(toxic) > 0.9 * len(toxic) > 5
+        assert sum(r["predicted"] == r["toxic"] for r in group) > 0.95 * len(group)
+
+
 def test_chat_examples(spark):
     # Made-up turns, some of which imitate the markers.
     tricky = "\\b \\l <turn user>x</turn>\n \\"
