@@ -41,6 +41,12 @@ FURNITURE = re.compile(
     r"complementary|contentinfo)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+# Names that say what an element has or lacks, not what it is.
+HAVING = re.compile(r"(?<!\S)(?:has|have|with|without|no)[_-]\S+", re.IGNORECASE)
+# Parts of longer names, as in "sidebar-layout", that a frame around the whole page may have too.
+LAYOUT = re.compile(r"(?<=[_-])(?:sidebar|header|footer|nav|navbar|menu|banner)(?!\w)|(?<![\w-])(?:sidebar|header|footer|nav|navbar|menu|banner)(?=[_-])", re.IGNORECASE)
+# A frame holds this many times the text that is left outside of furniture.
+FRAME = 9
 NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -66,14 +72,33 @@ class Block:
 
 
 def blocks(page: str) -> tuple[list[Block], list[str]]:
-    """The page's blocks outside of furniture, each with the tags before it; and the tags after the last."""
+    """The page's blocks outside of furniture, each with the tags before it; and the tags after the last.
+
+    A form or an element named after its layout is furniture, unless nearly
+    all text lies in it: then it is a frame around the page.
+    """
+    frames: set[int] = set()
+    while True:
+        out, tags, held = _scan(page, frames)
+        frame = max(held, key=held.get, default=None)
+        if frame is None or held[frame] <= FRAME * sum(len(x.text()) for x in out):
+            return out, tags
+        frames.add(frame)
+
+
+def _scan(page: str, frames: set[int]) -> tuple[list[Block], list[str], dict[int, float]]:
+    """Blocks and last tags, with ``frames`` (numbers of elements) shown; and how much text each possible frame hides."""
+    held: dict[int, float] = {}
+    sure, outermost = 0, 0  # open elements that can't be frames; the possible frame that hides the text
     out: list[Block] = []
-    open_tags: list[tuple[str, int, bool]] = []  # name, number of the element, whether it is left out
+    open_tags: list[tuple[str, int, bool, bool]] = []  # name, number of the element, whether it is left out, and surely
     number, hidden, marked, at = 0, 0, 0, 0
     current, tags = None, []
 
     def say(text: str) -> None:
         nonlocal current, tags
+        if hidden and not sure and text.strip():
+            held[outermost] = held.get(outermost, 0) + len(text.strip())
         if hidden or not text:
             return
         if current is None:
@@ -101,21 +126,31 @@ def blocks(page: str) -> tuple[list[Block], list[str]]:
                 while open_tags:
                     closed = open_tags.pop()
                     hidden -= closed[2]
+                    sure -= closed[3]
                     marked -= closed[0] in MARKED
                     if closed[0] == name:
                         break
         elif name not in EMPTY and not token[4].endswith("/"):
             if name not in INLINE:  # a paragraph ends where the next block starts
                 while open_tags and open_tags[-1][0] in INLINE | {"p"}:
-                    hidden -= open_tags.pop()[2]
-            names = " ".join("".join(x) for x in NAMING.findall(token[4]))
-            out_of_text = name in LEFT_OUT or name not in MARKED | {"body", "html"} and bool(FURNITURE.search(names))
+                    closed = open_tags.pop()
+                    hidden -= closed[2]
+                    sure -= closed[3]
             number += 1
-            open_tags.append((name, number, out_of_text))
+            names = HAVING.sub("", " ".join("".join(x) for x in NAMING.findall(token[4])))
+            named = name not in MARKED | {"body", "html"} and bool(FURNITURE.search(names))
+            surely = name in LEFT_OUT - {"form"} or named and bool(FURNITURE.search(LAYOUT.sub("", names)))
+            out_of_text = surely or (named or name == "form") and number not in frames
+            if out_of_text and not hidden:
+                outermost = number
+            open_tags.append((name, number, out_of_text, surely))
             hidden += out_of_text
+            sure += surely
+            if name == "main" and hidden and not sure:
+                held[outermost] = math.inf
             marked += name in MARKED
     say(page[at:])
-    return out, tags
+    return out, tags, held
 
 
 def main_text(page: str, weights: dict[str, float]) -> str:

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from pairforge.llm.chat_examples import chat_examples, escape, example_audit, unescape
-from pairforge.llm.main_text import extract_main_text
+from pairforge.llm.main_text import PLAIN_WEIGHTS, extract_main_text, main_text
 from pairforge.llm.quality import keep_good, quality_scores
 from pairforge.llm.toxicity import keep_harmless, toxicity_scores
 
@@ -86,3 +86,18 @@ def test_page_text(spark):
     got = {r["page_id"]: r["text"] for r in extract_main_text(table).collect()}
     assert got == {1: want, 2: want, 3: "", 4: "", 5: want}
     assert extract_main_text(table.limit(0)).count() == 0
+
+
+def test_page_text_inside_frames():
+    text = "<h1>A title</h1><p>Some words of the first part go on and on.</p><p>Second part of the text is here.</p>"
+    want = "A title\n\nSome words of the first part go on and on.\n\nSecond part of the text is here."
+    around = "<nav>Home</nav>{}<div id=comments><p>Nice words from a reader, many of them indeed</p></div>"
+    inner = (f"<article>{text}</article>", f"<main>{text}</main>", f"<div class=story>{text}</div>")
+    names = ("layout with-sidebar", "site has-header", "content no-sidebar", "sidebar-layout", "page header-fixed")
+    frames = [f"<div class='{x}'>{{}}</div>" for x in names] + ["<form action=/>{}</form>", "<form><div class=menu-left-layout>{}</div></form>"]
+    for frame in frames:
+        for content in inner:
+            page = f"<html><body>{frame.format(around.format(content))}</body></html>"
+            assert main_text(page, PLAIN_WEIGHTS) == want, page
+    beside = f"<html><body><div class=story>{text}</div><div class=comments-area><p>{'Long reply. ' * 500}</p></div><div class=site-footer>Done</div>"
+    assert main_text(beside, PLAIN_WEIGHTS) == want
