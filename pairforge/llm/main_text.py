@@ -44,7 +44,8 @@ FURNITURE = re.compile(
 # Names that say what an element has or lacks, not what it is.
 HAVING = re.compile(r"(?<!\S)(?:has|have|with|without|no)[_-]\S+", re.IGNORECASE)
 # Parts of longer names, as in "sidebar-layout", that a frame around the whole page may have too.
-LAYOUT = re.compile(r"(?<=[_-])(?:sidebar|header|footer|nav|navbar|menu|banner)(?!\w)|(?<![\w-])(?:sidebar|header|footer|nav|navbar|menu|banner)(?=[_-])", re.IGNORECASE)
+PLACES = "sidebar|header|footer|nav|navbar|menu|banner"
+LAYOUT = re.compile(rf"(?<=[_-])(?:{PLACES})(?!\w)|(?<![\w-])(?:{PLACES})(?=[_-])", re.IGNORECASE)
 # A frame holds this many times the text that is left outside of furniture.
 FRAME = 9
 NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
