@@ -41,6 +41,17 @@ def word_pattern(pieces: Iterable[str]) -> re.Pattern:
     return re.compile(f" *[{chosen}]*[^ {chosen}]*")
 
 
+def piece_bytes(model) -> list[bytes]:
+    """What each id of a ``SentencePieceProcessor`` stands for; nothing for control ids."""
+    names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+    return [
+        bytes([int(x[3:5], 16)]) if model.is_byte(i)
+        else b"" if model.is_control(i) or model.is_unknown(i)
+        else x.replace(SPACE, " ").encode()
+        for i, x in enumerate(names)
+    ]
+
+
 class PieceCoder:
     """Encoder and decoder of one model file: BPE with byte fallback that keeps white space as it is."""
 
@@ -48,22 +59,16 @@ class PieceCoder:
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
-        numbers = range(model.get_piece_size())
-        names = [model.id_to_piece(i) for i in numbers]
-        raw = {i: int(names[i][3:5], 16) for i in numbers if model.is_byte(i)}
-        plain = {names[i]: i for i in numbers if i not in raw and not model.is_control(i) and not model.is_unknown(i)}
+        self._bytes_of = piece_bytes(model)
+        raw = [i for i in range(len(self._bytes_of)) if model.is_byte(i)]
+        plain = {model.id_to_piece(i): i for i, x in enumerate(self._bytes_of) if x and not model.is_byte(i)}
         probe = " a  Ａ\n"
         if len(raw) != 256 or model.normalize(probe) != SPACE + probe.replace(" ", SPACE):
             raise ValueError(f"{path} lacks byte fallback or changes its input")
         self._word = word_pattern(x.replace(SPACE, " ") for x in plain)
-        self._byte_ids = np.array([i for i, _ in sorted(raw.items(), key=lambda x: x[1])], dtype=np.int64)
-        self._bytes_of = [b""] * len(names)
-        for piece, i in plain.items():
-            self._bytes_of[i] = piece.replace(SPACE, " ").encode()
-        for i, byte in raw.items():
-            self._bytes_of[i] = bytes([byte])
+        self._byte_ids = np.array(sorted(raw, key=self._bytes_of.__getitem__), dtype=np.int64)
         # A symbol is a piece's id or, for a character that is no piece, its code point after all ids.
-        self._pieces = len(names)
+        self._pieces = len(self._bytes_of)
         self._first = np.arange(CODE_POINTS, dtype=np.int64) + self._pieces
         for piece, i in plain.items():
             if len(piece) == 1:
