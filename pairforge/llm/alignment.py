@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pairforge.llm.bpe import printable_bytes
 from pairforge.llm.piece_rounds import SPACE, piece_bytes
@@ -36,12 +37,10 @@ WORD_START = re.compile(r"(?<=[^ ])(?= \S)")
 MEMO_WORDS = 600_000
 RUN_WORDS = 64  # words that the libraries get as one text
 
+# Documents, then one row for each chunk with its distinct links.
 CHUNK_SCHEMA = (
-    "chunk long, doc_id long, n_a long, n_b long, n_groups long, n_links long, words binary, "
-    "texts array<string>, sizes binary, links binary, pairs array<long>, n_docs array<long>"
-)
-RESULT_SCHEMA = (
-    "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
+    "chunk long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, links binary, "
+    "pairs array<long>, n_docs array<long>"
 )
 
 
@@ -203,53 +202,43 @@ def aligned_chunk(coder: Aligner, chunk: int, doc_ids: pa.Array, texts: list[str
     first = np.cumsum(known.n_links) - known.n_links
     held = link[spread(first[at], known.n_links[at])]
     held = np.unique(np.repeat(of_doc, known.n_links[at]) * len(pairs) + held) % max(len(pairs), 1)
+    counts = {x: sums(getattr(known, x)[word], sizes) for x in ("n_a", "n_b", "n_groups", "n_links")}
+    # Places among the chunk's links, in as few bytes as their number takes.
+    places = link[spread(first[word], known.n_links[word])].astype(np.min_scalar_type(len(pairs)))
     stops = np.cumsum(sizes)
-    raw = word.astype("<u4").tobytes()
+    texts = ["".join(known.texts[word[a:b]].tolist())[:-1] for a, b in zip(stops - sizes, stops, strict=True)]
+    stops = np.cumsum(counts["n_links"])
     yield {
         "chunk": np.full(len(cut), chunk),
         "doc_id": doc_ids,
-        **{x: sums(getattr(known, x)[word], sizes) for x in ("n_a", "n_b", "n_groups", "n_links")},
-        "words": [raw[4 * a : 4 * b] for a, b in zip(stops - sizes, stops, strict=True)],
-    }
-    yield {
-        "chunk": [chunk],
-        "texts": [known.texts.tolist()],
-        "sizes": [known.n_links.astype("<u4").tobytes()],
-        "links": [link.astype("<u4").tobytes()],
-        "pairs": [pairs],
-        "n_docs": [np.bincount(held, minlength=len(pairs))],
+        **counts,
+        "groups": texts,
+        "links": [places[a:b].tobytes() for a, b in zip(stops - counts["n_links"], stops, strict=True)],
     }
+    yield {"chunk": [chunk], "pairs": [pairs], "n_docs": [np.bincount(held, minlength=len(pairs))]}
 
 
-def scored_chunk(rows: pa.Table, scores: pa.Table) -> pa.Table:
-    """A chunk's documents with the counts of their links, and their groups as text."""
-    kept = rows.column("texts").is_valid()
-    shared = rows.filter(kept).to_pylist()[0]
-    docs = rows.filter(pa.compute.invert(kept))
-    links = np.frombuffer(shared["links"], dtype="<u4")
-    sizes = np.frombuffer(shared["sizes"], dtype="<u4").astype(np.int64)
-    words = [np.frombuffer(x, dtype="<u4") for x in docs.column("words").to_pylist()]
-    lengths = np.array([len(x) for x in words], dtype=np.int64)
-    flat = np.concatenate([np.zeros(0, dtype="<u4"), *words])
-    columns = {x: docs.column(x) for x in ("doc_id", "n_a", "n_b", "n_groups", "n_links")}
+def scored_chunk(docs: pa.Table, scores: pa.Table) -> pa.Table:
+    """A chunk's documents with the sums over their links."""
+    n_links = docs.column("n_links").to_numpy()
+    width = np.min_scalar_type(len(scores))
+    links = np.frombuffer(b"".join(docs.column("links").to_pylist()), dtype=width)
     for name, score in (("n_best", "best"), ("count_sum", "n_docs")):
         by_pair = np.zeros(len(scores), dtype=np.int64)
         by_pair[scores.column("place").to_numpy()] = scores.column(score).to_numpy()
-        columns[name] = pa.array(sums(sums(by_pair[links], sizes)[flat], lengths))
-    texts = shared["texts"]
-    columns["groups"] = pa.array(["".join(map(texts.__getitem__, x.tolist()))[:-1] for x in words], pa.string())
-    return pa.table(columns)
+        docs = docs.append_column(name, pa.array(sums(by_pair[links], n_links)))
+    return docs.drop_columns(["chunk", "links"])
 
 
-def align_documents(docs: DataFrame, vocabulary: str, model: str) -> DataFrame:
+def align_documents(docs: DataFrame, vocabulary: str, model: str) -> tuple[DataFrame, DataFrame]:
     """The tokens of two vocabularies in each text of ``docs`` (doc_id, text), aligned.
 
-    ``groups`` lists the smallest stretches at whose ends both tokenizers end a
-    token, as ``a1,a2|b1;a3|b2,b3`` with the ids of either. n_a, n_b and
-    n_groups count tokens and groups. Each token of a group is linked with all
-    of the other tokenizer in it: n_links. A link's count is the number of
-    documents that hold it; count_sum adds them up, and n_best counts the links
-    whose count no other link of their A id exceeds.
+    The first result has a row for each document. ``groups`` lists the smallest
+    stretches at whose ends both tokenizers end a token, as ``a1,a2|b1;a3|b2,b3``
+    with the ids of either. n_a, n_b and n_groups count tokens and groups. Each
+    token of a group is linked with all of the other tokenizer in it: n_links.
+    The second result, with ``chunk`` and ``links`` of the first, is for
+    :func:`with_link_counts`.
 
     A text that is null, empty or not given back by both tokenizers has no
     tokens: zeros and an empty ``groups``. Repeated rows each give a row and
@@ -272,23 +261,33 @@ def align_documents(docs: DataFrame, vocabulary: str, model: str) -> DataFrame:
                 chunk += 1
 
     longs = dict.fromkeys(("chunk", "doc_id", "n_a", "n_b", "n_groups", "n_links"), pa.int64())
-    lists = {"texts": pa.list_(pa.string()), "sizes": pa.binary(), "links": pa.binary()}
-    lists |= dict.fromkeys(("pairs", "n_docs"), pa.list_(pa.int64()))
-    schema = pa.schema(longs | {"words": pa.binary()} | lists)
+    lists = dict.fromkeys(("pairs", "n_docs"), pa.list_(pa.int64()))
+    schema = pa.schema(longs | {"groups": pa.string(), "links": pa.binary()} | lists)
     path = scratch_dir(spark, "aligned")
     docs.select("doc_id", "text").mapInArrow(run, CHUNK_SCHEMA).write.option("compression", "zstd").parquet(path)
-    stored = spark.read.schema(CHUNK_SCHEMA).parquet(path)
+    documents, chunks = (spark.read.schema(CHUNK_SCHEMA).parquet(path) for _ in range(2))
+    pairs = chunks.select("chunk", F.posexplode(F.arrays_zip("pairs", "n_docs")).alias("place", "x"))
+    return (
+        documents.where("pairs is null").drop("pairs", "n_docs"),
+        pairs.select("chunk", "place", F.col("x.pairs").alias("pair"), F.col("x.n_docs").alias("n_docs")),
+    )
 
-    pairs = stored.select("chunk", F.posexplode(F.arrays_zip("pairs", "n_docs")).alias("place", "x"))
-    pairs = pairs.select("chunk", "place", F.col("x.pairs").alias("pair"), F.col("x.n_docs").alias("n_docs"))
+
+def with_link_counts(documents: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Aligned documents with n_best and count_sum in place of ``chunk`` and ``links``.
+
+    A link's count is the number of documents that hold it. count_sum adds up
+    the counts of a document's links; n_best is how many of them have a count
+    that no other link of their first id exceeds.
+    """
     counts = pairs.groupBy("pair").agg(F.sum("n_docs").alias("n_docs"))
-    # An A id has at most as many partners as B's vocabulary has ids.
+    # An id has at most as many partners as the other vocabulary has ids.
     most = F.max("n_docs").over(Window.partitionBy(F.shiftright("pair", 32)))
     counts = counts.withColumn("best", (F.col("n_docs") == most).cast("long"))
     scores = pairs.drop("n_docs").join(counts, "pair").select("chunk", "place", "n_docs", "best")
-    chunks = spark.read.schema(CHUNK_SCHEMA).parquet(path).drop("pairs", "n_docs")
-    both = chunks.groupBy("chunk").cogroup(scores.groupBy("chunk"))
-    return both.applyInArrow(scored_chunk, RESULT_SCHEMA)
+    schema = StructType([x for x in documents.schema if x.name not in ("chunk", "links")])
+    schema = schema.add("n_best", "long").add("count_sum", "long")
+    return documents.groupBy("chunk").cogroup(scores.groupBy("chunk")).applyInArrow(scored_chunk, schema)
 
 
 def document_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -298,6 +297,7 @@ def document_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
     little about the other's; the digest of the groups shows any change.
     """
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
-    found = align_documents(docs, vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model"))
+    vocabularies = (vocabulary_path(x) for x in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    found, pairs = align_documents(docs, *vocabularies)
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return found.select("*", digest.alias("groups_sha256")).drop("groups")
+    return with_link_counts(found.withColumn("groups_sha256", digest).drop("groups"), pairs)

@@ -10,7 +10,7 @@ from itertools import accumulate
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from pairforge.llm.alignment import align_documents
+from pairforge.llm.alignment import align_documents, with_link_counts
 from pairforge.llm.bpe import printable_bytes
 from tests.llm.conftest import ODD_TEXTS
 
@@ -70,6 +70,7 @@ def test_equals_plain_version(spark, vocabularies):
     rows = [(i, x or None, "clash", 1) for i, x in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, groups string, chunk int").repartition(5)
     files = f"{vocabularies}/byte_bpe_50k.json", f"{vocabularies}/piece_bpe_32k.model"
-    found = {r[0]: tuple(r)[1:] for r in align_documents(docs, *files).collect()}
+    names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
+    found = {r["doc_id"]: tuple(r[x] for x in names) for r in with_link_counts(*align_documents(docs, *files)).collect()}
     assert [found[i] for i in range(len(texts))] == want
-    assert align_documents(docs.limit(0), *files).count() == 0
+    assert with_link_counts(*align_documents(docs.limit(0), *files)).count() == 0
