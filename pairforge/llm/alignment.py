@@ -34,7 +34,8 @@ from pairforge.session import scratch_dir
 # Both tokenizers start a token at a space between two other characters.
 WORD_START = re.compile(r"(?<=[^ ])(?= \S)")
 
-MEMO_WORDS = 600_000
+MEMO_WORDS = 200_000
+WORDS_AT_ONCE = 30_000
 RUN_WORDS = 64  # words that the libraries get as one text
 
 # Documents, then one row for each chunk with its distinct links.
@@ -161,7 +162,7 @@ class Aligner:
 
     def align(self, words: list[str]) -> Words:
         """Aligns each word. Words that a tokenizer does not give back have no tokens."""
-        found = self._together(words) if words else None
+        found = self._together(words) if 0 < len(words) <= WORDS_AT_ONCE else None
         if found is None and len(words) > 1:
             half = len(words) // 2
             return Words.joined([self.align(words[:half]), self.align(words[half:])])
