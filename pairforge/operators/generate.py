@@ -9,7 +9,9 @@ backend once and keeps it for all later tasks.
 
 Generation runs in ``mapInPandas``: rows stream through in Arrow batches and
 are handed to the model in batches of ``batch_size``. A failing batch is
-retried row by row so that a bad row loses only itself.
+retried row by row so that a bad row loses only itself. Each document enters
+Python once; its prompt is made there, and the echo is cut off before the reply
+leaves, so no second copy of the text is moved or stored.
 """
 
 from __future__ import annotations
@@ -21,9 +23,10 @@ from dataclasses import dataclass
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from pairforge.functions.text import strip_ws
+from pairforge.operators.prompts import Prompt
 from pairforge.session import ship_package
 
 BatchFn = Callable[[pd.DataFrame], Sequence[str]]
@@ -95,65 +98,79 @@ def row_seed(seed: int, key: Column) -> Column:
 def generate(
     rows: DataFrame,
     backend,
+    prompt: Prompt,
     on_error: str = "record",
     batch_size: int = 8,
     skip_col: str | None = None,
 ) -> DataFrame:
-    """Add ``generated`` and ``gen_error`` to rows with prompt/document/max_new_tokens/seed.
+    """Add ``reply``, ``echoed``, ``prompt_chars`` and ``gen_error`` to rows with document/max_new_tokens/seed.
 
+    ``reply`` is the output, without the prompt where it starts with it
+    (``echoed``); :func:`completion` and :func:`whole_output` read it.
     ``on_error='record'`` keeps going and stores the error of a failing row
-    (its ``generated`` is null); ``on_error='raise'`` fails the job on the
+    (its ``reply`` is null); ``on_error='raise'`` fails the job on the
     first error. A backend that cannot load always fails the job. Rows whose
-    ``skip_col`` is not null pass through without a model call, which lets
-    one pass carry gated and ungated rows alike.
+    ``skip_col`` is not null pass through without a model call and without
+    their document, which lets one pass carry gated and ungated rows alike.
     """
     if on_error not in ("record", "raise"):
         raise ValueError(f"on_error must be 'record' or 'raise', not {on_error!r}")
-    schema = StructType(
-        list(rows.schema.fields)
-        + [StructField("generated", StringType(), True), StructField("gen_error", StringType(), True)]
-    )
+    if skip_col:
+        rows = rows.withColumn("document", F.when(F.col(skip_col).isNull(), F.col("document")))
+    schema = StructType(list(rows.schema.fields))
+    schema.add("reply", "string").add("echoed", "boolean").add("prompt_chars", "integer").add("gen_error", "string")
     raise_errors = on_error == "raise"
     ship_package(rows.sparkSession)
 
+    def answers(fn: BatchFn, chunk: pd.DataFrame) -> Iterator[tuple[str | None, str | None]]:
+        """(output, error) of each row; after a failure the rows are tried one by one."""
+        try:
+            found = list(fn(chunk))
+            if len(found) != len(chunk):
+                raise RuntimeError(f"backend returned {len(found)} outputs for {len(chunk)} rows")
+            yield from ((x, None) for x in found)
+        except Exception as exc:
+            if len(chunk) > 1:
+                for i in range(len(chunk)):
+                    yield from answers(fn, chunk.iloc[i : i + 1])
+            elif raise_errors:
+                raise
+            else:
+                yield None, f"{type(exc).__name__}: {exc}"
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fn = None
         for whole in batches:
             todo = whole[whole[skip_col].isna()] if skip_col else whole
-            outputs: list[str | None] = []
-            errors: list[str | None] = []
-            if len(todo) and fn is None:
-                fn = _backend_fn(backend)
-            for start in range(0, len(todo), batch_size):
-                chunk = todo.iloc[start : start + batch_size]
-                try:
-                    res = list(fn(chunk))
-                    if len(res) != len(chunk):
-                        raise RuntimeError(f"backend returned {len(res)} outputs for {len(chunk)} rows")
-                    outputs.extend(res)
-                    errors.extend([None] * len(chunk))
-                    continue
-                except Exception:
-                    if raise_errors and len(chunk) == 1:
-                        raise
-                for i in range(len(chunk)):
-                    try:
-                        outputs.append(list(fn(chunk.iloc[i : i + 1]))[0])
-                        errors.append(None)
-                    except Exception as exc:
-                        if raise_errors:
-                            raise
-                        outputs.append(None)
-                        errors.append(f"{type(exc).__name__}: {exc}")
-            out = whole.assign(generated=None, gen_error=None)
+            out = whole.assign(reply=None, echoed=None, prompt_chars=None, gen_error=None)
             if len(todo):
-                out.loc[todo.index, "generated"] = outputs
-                out.loc[todo.index, "gen_error"] = errors
+                fn = _backend_fn(backend)
+                todo = todo.assign(prompt=[prompt.text(x) for x in todo["document"]])
+                chunks = (todo.iloc[i : i + batch_size] for i in range(0, len(todo), batch_size))
+                found = [x for chunk in chunks for x in answers(fn, chunk)]
+                echoed = [o is not None and o.startswith(p) for p, (o, _) in zip(todo["prompt"], found, strict=True)]
+                sizes = [len(x) for x in todo["prompt"]]
+                replies = [o[n:] if e else o for n, e, (o, _) in zip(sizes, echoed, found, strict=True)]
+                columns = {"reply": replies, "echoed": echoed, "prompt_chars": sizes, "gen_error": [e for _, e in found]}
+                for name, values in columns.items():
+                    out.loc[todo.index, name] = pd.Series(values, index=todo.index, dtype=object)
             yield out
 
     return rows.mapInPandas(run, schema)
 
 
+def whole_output(prompt: Column) -> Column:
+    """The backend's output of a generation table, prompt echo included."""
+    return F.when(F.col("echoed"), F.concat(prompt, F.col("reply"))).otherwise(F.col("reply"))
+
+
+def new_text() -> Column:
+    """The stripped reply of a generation table, cut as :func:`completion` cuts whole outputs."""
+    cut = F.when(F.col("echoed"), F.col("reply")).otherwise(
+        F.substring(F.col("reply"), F.col("prompt_chars") + 1, F.length("reply"))
+    )
+    return strip_ws(cut)
+
+
 def completion(generated: Column, prompt: Column) -> Column:
     """The reply: ``generated`` without its first ``length(prompt)`` code points, stripped.
 

@@ -11,18 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairforge.operators.calls import TEACHER, distinct_calls, latest_per_path, latest_reply_per_file, with_completion
+from pairforge.operators.prompts import Prompt
 from pairforge.plans.summarize import gated_prompts
 from pairforge.sources.corpus import scan_corpus, scan_requests
 
 LOG_OUTCOMES = ("too_long", "no_room", "pending", "error", "empty", "ok")
 
 
-def gated_files(files: DataFrame, templates: DataFrame, string_keys: tuple[str, ...] = (), **gate) -> DataFrame:
+def gated_files(
+    files: DataFrame, templates: DataFrame, string_keys: tuple[str, ...] = (), template_id: int | None = None, **gate
+) -> DataFrame:
     """Valid corpus files with ``n_tokens`` and ``pre_status`` ('too_long', 'no_room' or null)."""
     scanned = scan_corpus(files.select("path", "body"), string_keys=string_keys)
     valid = scanned.where(F.col("status") == "ok").drop("status")
-    rows = gated_prompts(valid, templates, **gate)
-    return rows.drop("rendered", "prompt", "max_new_tokens", "seed")
+    return gated_prompts(valid, Prompt.load(templates, template_id), **gate).drop("max_new_tokens", "seed")
 
 
 def call_log_pairs(

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairforge.operators.gate import n_tokens
-from pairforge.operators.generate import Lead3
+from pairforge.operators.generate import Lead3, whole_output
+from pairforge.operators.prompts import Prompt
 from pairforge.operators.templates import template_parts, validate_templates
 from pairforge.plans.examples import examples_from_summaries, table_examples
 from pairforge.plans.summarize import gated_prompts, generate_to, outcome, summarize_job
@@ -28,7 +29,7 @@ from pairforge.operators import calls as call_ops
 from pairforge.operators import profiles
 from pairforge.operators.reports import drop_report as outcome_report
 from pairforge.operators.spread import join_totals
-from pairforge.plans import agreement, call_log, retrain, run_history, scorecard
+from pairforge.plans import agreement, call_log, long_documents, retrain, run_history, scorecard
 from pairforge.operators import batches as batch_ops
 from pairforge.operators import bigram
 from pairforge.operators import checkpoints
@@ -44,9 +45,22 @@ def _templates(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "prompt_templates")
 
 
+def _tasks(spark: SparkSession) -> int:
+    """Tasks that model calls are dealt to, however few files a table has."""
+    return spark.sparkContext.defaultParallelism
+
+
+def _valid(files: DataFrame) -> DataFrame:
+    return scan_corpus(files.select("path", "body")).where(F.col("status") == "ok").select("doc_id", "document")
+
+
 def _valid_docs(spark: SparkSession, base_dir: str) -> DataFrame:
-    scanned = scan_corpus(_files(spark, base_dir).select("path", "body"))
-    return scanned.where(F.col("status") == "ok").select("doc_id", "document")
+    return _valid(_files(spark, base_dir))
+
+
+def _spread_docs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid documents, dealt out before they are parsed."""
+    return _valid(_files(spark, base_dir).select("path", "body").repartition(_tasks(spark), "path"))
 
 
 # ---- corpus files -------------------------------------------------------------
@@ -88,7 +102,7 @@ def token_budget_filter(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def generation_budget(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token room left for the answer of each gated document."""
-    rows = gated_prompts(_valid_docs(spark, base_dir), _templates(spark, base_dir))
+    rows = gated_prompts(_valid_docs(spark, base_dir), Prompt.load(_templates(spark, base_dir)))
     rows = rows.where(F.col("n_tokens") <= 2000)
     return rows.select(
         "doc_id",
@@ -109,7 +123,13 @@ def prompt_render(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def summarize_job_result(spark: SparkSession, base_dir: str) -> DataFrame:
     """The summarize job with the lead-3 stand-in teacher: one row per valid file."""
-    out = summarize_job(_files(spark, base_dir), _templates(spark, base_dir), Lead3(), scratch_dir(spark, "summarize"))
+    out = summarize_job(
+        _files(spark, base_dir),
+        _templates(spark, base_dir),
+        Lead3(),
+        scratch_dir(spark, "summarize"),
+        generation_partitions=_tasks(spark),
+    )
     return out.result.select("doc_id", "n_tokens", "status", "summary")
 
 
@@ -120,6 +140,7 @@ def summarize_keep_echo(spark: SparkSession, base_dir: str) -> DataFrame:
         _templates(spark, base_dir),
         Lead3(),
         scratch_dir(spark, "summarize_echo"),
+        generation_partitions=_tasks(spark),
         keep_prompt_echo=True,
     )
     return out.result.select("doc_id", "n_tokens", "status", "summary")
@@ -131,18 +152,19 @@ def corpus_examples(spark: SparkSession, base_dir: str) -> DataFrame:
     The same steps as the summarize job (room check included), without its
     side outputs: the generations are written once and the split reads them.
     """
-    rows = gated_prompts(_valid_docs(spark, base_dir), _templates(spark, base_dir))
-    stored = generate_to(rows, Lead3(), f"{scratch_dir(spark, 'examples')}/generations")
+    prompt = Prompt.load(_templates(spark, base_dir))
+    rows = gated_prompts(_spread_docs(spark, base_dir), prompt)
+    stored = generate_to(rows, Lead3(), prompt, f"{scratch_dir(spark, 'examples')}/generations")
     status, summary = outcome()
-    result = stored.select("doc_id", "n_tokens", "rendered", status.alias("status"), summary.alias("summary"))
-    return examples_from_summaries(result).select("doc_id", "n_tokens", "summary", "text", "split")
+    result = stored.select("doc_id", "n_tokens", "document", status.alias("status"), summary.alias("summary"))
+    return examples_from_summaries(result, prompt).select("doc_id", "n_tokens", "summary", "text", "split")
 
 
 def documents_examples(spark: SparkSession, base_dir: str) -> DataFrame:
     """The example slice over the shared ``documents`` table (no room check)."""
     docs = read_table(spark, base_dir, "documents").where(F.col("text").isNotNull())
     ex = table_examples(
-        docs.select("doc_id", F.col("text").alias("document")),
+        docs.select("doc_id", F.col("text").alias("document")).repartition(_tasks(spark), "doc_id"),
         _templates(spark, base_dir),
         Lead3(),
         scratch_dir(spark, "documents_examples"),
@@ -150,6 +172,18 @@ def documents_examples(spark: SparkSession, base_dir: str) -> DataFrame:
     return ex.select("doc_id", "n_tokens", "summary", "text_sft", "split")
 
 
+def long_summarize_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Summaries of the files that are too long for one call, made in rounds."""
+    return _long_summaries(spark, base_dir).result
+
+
+def _long_summaries(spark: SparkSession, base_dir: str) -> long_documents.LongSummaries:
+    out = scratch_dir(spark, "long_summaries")
+    return long_documents.long_summarize_job(
+        _files(spark, base_dir), _templates(spark, base_dir), Lead3(), out, partitions=_tasks(spark)
+    )
+
+
 # ---- call log ----------------------------------------------------------------
 
 
@@ -550,12 +584,17 @@ def chat_render(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def teacher_generate(spark: SparkSession, base_dir: str) -> DataFrame:
     """One sampled teacher reply per gated document, with status and error per row."""
-    rows = gated_prompts(_valid_docs(spark, base_dir), _templates(spark, base_dir))
-    rows = rows.where(F.col("pre_status").isNull())
-    stored = generate_to(rows, Lead3(), f"{scratch_dir(spark, 'teacher')}/generations")
-    status = F.when(F.col("generated").isNull(), F.lit("error")).otherwise(F.lit("ok"))
+    prompt = Prompt.load(_templates(spark, base_dir))
+    rows = gated_prompts(_spread_docs(spark, base_dir), prompt).where(F.col("pre_status").isNull())
+    stored = generate_to(rows, Lead3(), prompt, f"{scratch_dir(spark, 'teacher')}/generations")
+    status = F.when(F.col("reply").isNull(), F.lit("error")).otherwise(F.lit("ok"))
     return stored.select(
-        "doc_id", "seed", "max_new_tokens", "generated", status.alias("status"), F.col("gen_error").alias("error")
+        "doc_id",
+        "seed",
+        "max_new_tokens",
+        whole_output(prompt.column(F.col("document"))).alias("generated"),
+        status.alias("status"),
+        F.col("gen_error").alias("error"),
     )
 
 
@@ -588,40 +627,33 @@ def student_infer(spark: SparkSession, base_dir: str) -> DataFrame:
     As in the infer job there is no length gate and a backend error fails the
     job. status is 'empty' when the reply is only the echo, else 'ok'.
     """
-    from pairforge.plans.infer import answer, request_prompts
-    from pairforge.functions.templates import parse_template
+    from pairforge.plans.infer import answer
 
     runs = read_table(spark, base_dir, "train_runs")
     latest = runs.orderBy(F.col("started_at").desc(), F.col("run_id").desc()).limit(1)
     templates = _templates(spark, base_dir)
     default_id = templates.where(F.col("is_default")).select("template_id").scalar()
-    run_template = latest.select(F.coalesce(F.col("template_id"), default_id)).scalar()
-    model = latest.select("model").scalar()
-    parts = templates.where(F.col("template_id") == run_template).select(
-        parse_template("template")["parts"]
-    ).scalar()
+    run = latest.select("model", F.coalesce(F.col("template_id"), default_id).alias("template_id")).first()
+    prompt = Prompt.load(templates, run["template_id"])
     scanned = scan_requests(read_table(spark, base_dir, "infer_files").select("path", "body"))
     valid = scanned.where(F.col("status") == "ok").select("doc_id", "document")
-    answered = answer(request_prompts(valid, parts), Lead3(), on_error="raise")
+    answered = answer(valid, Lead3(), prompt)
     status = F.when(F.col("output") == "", F.lit("empty")).otherwise(F.lit("ok"))
     path = scratch_dir(spark, "student_infer")
     answered.select(
-        "doc_id", model.alias("model"), F.col("document").alias("input"), "output", status.alias("status")
+        "doc_id", F.lit(run["model"]).alias("model"), F.col("document").alias("input"), "output", status.alias("status")
     ).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def benchmark_infer(spark: SparkSession, base_dir: str) -> DataFrame:
     """Inference over the shared benchmark items as request documents."""
-    from pairforge.plans.infer import answer, request_prompts
+    from pairforge.plans.infer import answer
 
     items = read_table(spark, base_dir, "benchmark").where(F.col("text").isNotNull()).dropDuplicates(["item_id", "text"])
-    rows = request_prompts(
-        items.select(F.col("item_id").alias("doc_id"), F.col("text").alias("document")),
-        template_parts(_templates(spark, base_dir)),
-    )
+    rows = items.select(F.col("item_id").alias("doc_id"), F.col("text").alias("document"))
     path = scratch_dir(spark, "benchmark_infer")
-    answer(rows, Lead3()).select(
+    answer(rows, Lead3(), Prompt.load(_templates(spark, base_dir))).select(
         F.col("doc_id").alias("item_id"), F.col("document").alias("input"), "output"
     ).write.parquet(path)
     return spark.read.parquet(path)

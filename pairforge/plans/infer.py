@@ -10,32 +10,32 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairforge.functions.chat import GEMMA, ChatFormat, user_prompt
-from pairforge.functions.templates import render
 from pairforge.operators.gate import MAX_LENGTH, generation_budget
-from pairforge.operators.generate import completion, generate, row_seed
-from pairforge.operators.templates import template_parts
+from pairforge.operators.generate import generate, new_text, row_seed
+from pairforge.operators.prompts import Prompt
 from pairforge.sources.corpus import scan_requests
 
 RESULT_COLUMNS = ("doc_id", "input", "output")
 
 
-def request_prompts(
-    docs: DataFrame, parts: Column, max_length: int = MAX_LENGTH, fmt: ChatFormat = GEMMA, seed: int = 42
+def answer(
+    docs: DataFrame,
+    backend,
+    prompt: Prompt,
+    on_error: str = "raise",
+    batch_size: int = 8,
+    max_length: int = MAX_LENGTH,
+    seed: int = 42,
+    skip_col: str | None = None,
 ) -> DataFrame:
-    """Add ``prompt``, ``max_new_tokens`` and ``seed`` to ``(doc_id, document)`` rows."""
-    rows = docs.withColumn("prompt", user_prompt(render(parts, F.col("document")), fmt))
-    _, max_new, _ = generation_budget(F.col("prompt"), max_length)
-    return rows.withColumn("max_new_tokens", max_new).withColumn("seed", row_seed(seed, F.col("doc_id")))
-
-
-def answer(rows: DataFrame, backend, on_error: str = "raise", batch_size: int = 8) -> DataFrame:
-    """Generate for prompt rows and keep only the new text as ``output``."""
-    generated = generate(rows, backend, on_error=on_error, batch_size=batch_size)
-    return generated.withColumn("output", completion(F.col("generated"), F.col("prompt")))
+    """Answer ``(doc_id, document)`` rows and keep only the new text as ``output``."""
+    _, max_new, _ = generation_budget(prompt.column(F.col("document")), max_length)
+    rows = docs.withColumn("max_new_tokens", max_new).withColumn("seed", row_seed(seed, F.col("doc_id")))
+    answered = generate(rows, backend, prompt, on_error=on_error, batch_size=batch_size, skip_col=skip_col)
+    return answered.withColumn("output", new_text())
 
 
 def write_results(results: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -69,13 +69,18 @@ def infer_job(
 ) -> InferOutputs:
     """Answer every valid request in ``requests`` (path, body); write results and rejects."""
     spark = requests.sparkSession
+    prompt = Prompt.load(templates, template_id)
     scanned = scan_requests(requests.select("path", "body"))
+    scanned = scanned.withColumn("rejected", F.when(F.col("status") != "ok", F.col("status")))
+    # Answers and rejects are written together, so each request is parsed once.
+    everything = f"{out_dir}/requests"
+    answered = answer(scanned, backend, prompt, on_error="raise", batch_size=batch_size, skip_col="rejected")
+    answered.select("doc_id", "document", "output", "rejected").write.mode("overwrite").parquet(everything)
+    stored = spark.read.parquet(everything)
     rejected_path = f"{out_dir}/rejected"
-    scanned.where(F.col("status") != "ok").select("doc_id", "status").write.mode("overwrite").parquet(rejected_path)
-    valid = scanned.where(F.col("status") == "ok").select("doc_id", "document")
-    rows = request_prompts(valid, template_parts(templates, template_id))
-    answered = answer(rows, backend, on_error="raise", batch_size=batch_size)
-    results = answered.select("doc_id", F.col("document").alias("input"), "output")
+    rejected = stored.where("rejected is not null").select("doc_id", F.col("rejected").alias("status"))
+    rejected.write.mode("overwrite").parquet(rejected_path)
+    results = stored.where("rejected is null").select("doc_id", F.col("document").alias("input"), "output")
     results_path = f"{out_dir}/results"
     write_results(results, results_path, result_format)
     return InferOutputs(read_results(spark, results_path, result_format), results_path, rejected_path)

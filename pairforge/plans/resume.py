@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pairforge.operators.calls import CALL_COLUMNS, TEACHER, latest_per_path, with_completion
-from pairforge.operators.generate import generate
+from pairforge.operators.generate import generate, whole_output
+from pairforge.operators.prompts import Prompt
 from pairforge.operators.split import hex_rank
 from pairforge.plans.summarize import gated_prompts
 from pairforge.session import scratch_dir
@@ -64,7 +65,8 @@ def summarize_resume(
     scanned = scan_corpus(files.select("path", "body"))
     valid = scanned.where(F.col("status") == "ok").select("doc_id", "document")
     gated_path = scratch_dir(spark, "resume_gated")
-    gated_prompts(valid, templates, template_id, **gate).where(F.col("pre_status").isNull()).write.parquet(gated_path)
+    prompt = Prompt.load(templates, template_id)
+    gated_prompts(valid, prompt, **gate).where(F.col("pre_status").isNull()).write.parquet(gated_path)
     # Written once: the pending list and the final rows both read it.
     gated = spark.read.parquet(gated_path)
     cols = (*CALL_COLUMNS, "origin")
@@ -88,16 +90,15 @@ def summarize_resume(
         (F.coalesce(F.col("_last_attempt"), F.lit(0)) + 1).cast(schema["attempt"].dataType).alias("attempt"),
         F.col("seed").cast(schema["seed"].dataType).alias("seed"),
         F.current_timestamp().cast(schema["started_at"].dataType).alias("started_at"),
-        "prompt",
         "document",
         "max_new_tokens",
     )
     staged = scratch_dir(spark, "resume_calls")
-    answered = generate(todo, backend, on_error="record")
+    answered = generate(todo, backend, prompt, on_error="record")
     answered.select(
         *[c for c in CALL_COLUMNS if c not in ("finished_at", "generated", "error")],
         F.current_timestamp().cast(schema["finished_at"].dataType).alias("finished_at"),
-        "generated",
+        whole_output(prompt.column(F.col("document"))).alias("generated"),
         F.col("gen_error").alias("error"),
     ).select(*CALL_COLUMNS).write.parquet(staged)
     spark.read.parquet(staged).write.mode("append").parquet(log_path)

@@ -14,6 +14,19 @@ from pairforge.plans.train import TrainSettings, write_batch_plan
 from pairforge.sources.pairs_csv import write_pairs_csv
 
 
+def training_pairs(legacy: DataFrame, merged: DataFrame) -> DataFrame:
+    """``(example_id, source, document, summary)`` of all pairs worth training on.
+
+    Pairs that echo another prompt than their own, lack a document or have a
+    blank summary are left out.
+    """
+    repaired = legacy.where("echo <> 'mismatch'").select(
+        F.col("pair_id").alias("example_id"), F.lit("legacy").alias("source"), "document", F.col("summary_fixed").alias("summary")
+    )
+    logged = merged.select(F.col("doc_id").alias("example_id"), F.lit("log").alias("source"), "document", "summary")
+    return repaired.unionByName(logged).where(F.col("document").isNotNull() & (strip_ws(F.col("summary")) != ""))
+
+
 def retrain_job(
     legacy: DataFrame,
     merged: DataFrame,
@@ -31,13 +44,7 @@ def retrain_job(
     """
     spark = legacy.sparkSession
     legacy.where("echo = 'mismatch'").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    repaired = legacy.where("echo <> 'mismatch'").select(
-        F.col("pair_id").alias("example_id"), F.lit("legacy").alias("source"), "document", F.col("summary_fixed").alias("summary")
-    )
-    logged = merged.select(F.col("doc_id").alias("example_id"), F.lit("log").alias("source"), "document", "summary")
-    pairs = repaired.unionByName(logged).where(F.col("document").isNotNull() & (strip_ws(F.col("summary")) != ""))
-
-    texts = sft_text(pairs, template_parts(templates))
+    texts = sft_text(training_pairs(legacy, merged), template_parts(templates))
     split = train_valid_split(texts, "example_id", settings.test_size, settings.seed)
     tokenized = tokenize_truncate(split, "text", settings.max_seq_length, settings.tokenizer)
     tokenized.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/examples")

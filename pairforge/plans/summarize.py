@@ -19,13 +19,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairforge.functions.chat import GEMMA, ChatFormat, user_prompt
+from pairforge.functions.chat import GEMMA, ChatFormat
 from pairforge.functions.once import with_computed
-from pairforge.functions.templates import render
 from pairforge.operators.gate import MAX_INPUT_LENGTH, MAX_LENGTH, generation_budget, n_tokens
-from pairforge.operators.generate import completion, generate, row_seed
+from pairforge.operators.generate import generate, new_text, row_seed, whole_output
+from pairforge.operators.prompts import Prompt
 from pairforge.operators.reports import drop_report
-from pairforge.operators.templates import template_parts
 from pairforge.sources.corpus import scan_corpus
 from pairforge.sources.pairs_csv import write_pairs_csv
 from pairforge.sources.versioned import is_finished
@@ -39,27 +38,23 @@ class GenerationFailed(RuntimeError):
 
 def gated_prompts(
     docs: DataFrame,
-    templates: DataFrame,
-    template_id: int | None = None,
+    prompt: Prompt,
     max_input_length: int = MAX_INPUT_LENGTH,
     max_length: int = MAX_LENGTH,
-    fmt: ChatFormat = GEMMA,
-    add_generation_prompt: bool = False,
     seed: int = 42,
     apply_room: bool = True,
     tokenizer=None,
 ) -> DataFrame:
-    """Add ``n_tokens``, ``rendered``, ``prompt``, ``max_new_tokens``, ``seed`` and ``pre_status``.
+    """Add ``n_tokens``, ``max_new_tokens``, ``seed`` and ``pre_status``.
 
     ``docs`` has ``doc_id`` and ``document``. ``pre_status`` is 'too_long' or
     'no_room' for rows that must not reach the model, else null. The prompt is
-    only rendered for documents within the input limit. ``tokenizer`` is None
+    only counted for documents within the input limit. ``tokenizer`` is None
     for the native white-space tokenizer, or a
     :class:`pairforge.functions.subword.SentencePiece` vocabulary: documents
     then count with a begin-of-sequence token and prompts without one, since
     the rendered prompt already starts with its marker.
     """
-    parts = template_parts(templates, template_id)
     if tokenizer is None:
         doc_tokens = n_tokens(F.col("document"))
     else:
@@ -68,14 +63,13 @@ def gated_prompts(
         doc_tokens = subword_count(F.col("document"), tokenizer.with_bos(True))
     rows = with_computed(docs, n_tokens=doc_tokens)
     within = F.col("n_tokens") <= F.lit(max_input_length)
-    rows = rows.withColumn("rendered", F.when(within, render(parts, F.col("document"))))
-    rows = rows.withColumn("prompt", user_prompt(F.col("rendered"), fmt, add_generation_prompt))
+    text = prompt.column(F.when(within, F.col("document")))
     if tokenizer is None:
-        _, max_new, _ = generation_budget(F.col("prompt"), max_length)
+        _, max_new, _ = generation_budget(text, max_length)
     else:
         from pairforge.functions.subword import subword_count
 
-        max_new = (F.lit(max_length) - subword_count(F.col("prompt"), tokenizer.with_bos(False))).cast("int")
+        max_new = (F.lit(max_length) - subword_count(text, tokenizer.with_bos(False))).cast("int")
     rows = with_computed(rows, max_new_tokens=max_new).withColumn("seed", row_seed(seed, F.col("doc_id")))
     pre = F.when(~within, F.lit("too_long"))
     if apply_room:
@@ -83,12 +77,12 @@ def gated_prompts(
     return rows.withColumn("pre_status", pre)
 
 
-def outcome(pre_status: str = "pre_status", keep_prompt_echo: bool = False) -> tuple:
-    """(status, summary) columns of a generation table."""
-    comp = F.col("generated") if keep_prompt_echo else completion(F.col("generated"), F.col("prompt"))
+def outcome(pre_status: str = "pre_status", keep_echo_of: Prompt | None = None) -> tuple:
+    """(status, summary) columns of a generation table; ``keep_echo_of`` leaves that prompt in the summary."""
+    comp = whole_output(keep_echo_of.column(F.col("document"))) if keep_echo_of else new_text()
     status = (
         F.when(F.col(pre_status).isNotNull(), F.col(pre_status))
-        .when(F.col("generated").isNull(), F.lit("error"))
+        .when(F.col("reply").isNull(), F.lit("error"))
         .when(comp == "", F.lit("empty"))
         .otherwise(F.lit("ok"))
     )
@@ -96,20 +90,17 @@ def outcome(pre_status: str = "pre_status", keep_prompt_echo: bool = False) -> t
 
 
 def generate_to(
-    rows: DataFrame, backend, path: str, batch_size: int = 8, partitions: int | None = None, on_error: str = "record"
+    rows: DataFrame, backend, prompt: Prompt, path: str, batch_size: int = 8, on_error: str = "record"
 ) -> DataFrame:
     """Generate for rows without ``pre_status``, write the table to ``path`` and read it back.
 
     Writing before any branch keeps the model from running again when the
     table is read by several actions, and a lost executor only redoes its own
-    tasks. A model call costs far more than moving its row: ``partitions``
-    deals the rows to that many tasks when the input has few files.
+    tasks. The stored rows hold one copy of each text: the document of answered
+    rows, and the reply without the prompt.
     """
-    if partitions:
-        rows = rows.repartition(partitions)
-    generate(rows, backend, on_error=on_error, batch_size=batch_size, skip_col="pre_status").write.mode(
-        "overwrite"
-    ).parquet(path)
+    answered = generate(rows, backend, prompt, on_error=on_error, batch_size=batch_size, skip_col="pre_status")
+    answered.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.parquet(path)
 
 
@@ -153,21 +144,16 @@ def summarize_job(
     ``reuse_generations`` continues from complete generations in ``out_dir``.
     ``keep_prompt_echo`` stores the backend's whole output, prompt included, as
     the summary; a reply without an answer is then 'ok' too.
+    ``generation_partitions`` deals the files to that many tasks first, for
+    tables of few files: a model call costs far more than moving its row.
     ``tokenizer`` selects the gate's tokenizer (see :func:`gated_prompts`).
     """
     spark = files.sparkSession
-    scanned = scan_corpus(files.select("path", "body"))
-    rows = gated_prompts(
-        scanned,
-        templates,
-        template_id,
-        max_input_length,
-        max_length,
-        fmt,
-        add_generation_prompt,
-        seed,
-        tokenizer=tokenizer,
-    )
+    prompt = Prompt.load(templates, template_id, fmt=fmt, add_generation_prompt=add_generation_prompt)
+    files = files.select("path", "body")
+    if generation_partitions:
+        files = files.repartition(generation_partitions, "path")
+    rows = gated_prompts(scan_corpus(files), prompt, max_input_length, max_length, seed, tokenizer=tokenizer)
     # Invalid files ride along with their parse status as pre_status, so the
     # corpus is parsed once and the quarantine is read from the same table.
     rows = rows.withColumn(
@@ -177,7 +163,7 @@ def summarize_job(
     if reuse_generations and is_finished(spark, gen_path):
         everything = spark.read.parquet(gen_path)
     else:
-        everything = generate_to(rows, backend, gen_path, batch_size, generation_partitions)
+        everything = generate_to(rows, backend, prompt, gen_path, batch_size)
 
     quarantine_path = f"{out_dir}/quarantine"
     everything.where(F.col("status") != "ok").select("doc_id", "status").write.mode("overwrite").parquet(
@@ -185,15 +171,13 @@ def summarize_job(
     )
     stored = everything.where(F.col("status") == "ok").drop("status")
     check = stored.where(F.col("pre_status").isNull()).agg(
-        F.count(F.lit(1)).alias("attempted"), F.count_if(F.col("generated").isNull()).alias("failed")
+        F.count(F.lit(1)).alias("attempted"), F.count_if(F.col("reply").isNull()).alias("failed")
     ).first()
     if fail_if_all_fail and check["attempted"] and check["failed"] == check["attempted"]:
         raise GenerationFailed(f"all {check['attempted']} generation calls failed")
 
-    status, summary = outcome(keep_prompt_echo=keep_prompt_echo)
-    result = stored.select(
-        "doc_id", "n_tokens", status.alias("status"), summary.alias("summary"), "document", "rendered", "prompt"
-    )
+    status, summary = outcome(keep_echo_of=prompt if keep_prompt_echo else None)
+    result = stored.select("doc_id", "n_tokens", status.alias("status"), summary.alias("summary"), "document")
     pairs_path = f"{out_dir}/pairs"
     write_pairs_csv(result.where(F.col("status") == "ok"), pairs_path)
     report_path = f"{out_dir}/drop_report"

@@ -9,6 +9,7 @@ import re
 from pyspark.sql import functions as F
 
 from pairforge.operators.generate import Lead3, generate
+from pairforge.operators.prompts import Prompt
 from pairforge.operators.split import train_valid_split
 from pairforge.plans import catalog
 from pairforge.plans.summarize import gated_prompts
@@ -55,9 +56,12 @@ def test_split_rank_is_bucketed(spark, sf0001):
 
 def test_generation_runs_once_per_plan(spark, sf0001):
     docs = catalog.json_corpus_scan(spark, sf0001).where("status = 'ok'").select("doc_id", "document")
-    rows = gated_prompts(docs, read_table(spark, sf0001, "prompt_templates"))
-    plan = _physical(generate(rows, Lead3(), skip_col="pre_status"))
-    assert plan.count("MapInPandas") == 1
+    prompt = Prompt.load(read_table(spark, sf0001, "prompt_templates"))
+    answered = generate(gated_prompts(docs, prompt), Lead3(), prompt, skip_col="pre_status")
+    assert _physical(answered).count("MapInPandas") == 1
+    # One copy of each text: the document, and the reply without its prompt.
+    texts = [x.name for x in answered.schema if x.dataType.simpleString() == "string"]
+    assert texts == ["doc_id", "document", "pre_status", "reply", "gen_error"]
 
 
 def test_subword_gate_tokenizes_once(spark, sf0001):
@@ -69,16 +73,17 @@ def test_subword_gate_tokenizes_once(spark, sf0001):
     ship_package(spark)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = catalog.json_corpus_scan(spark, sf0001).where("status = 'ok'").select("doc_id", "document")
-    rows = gated_prompts(docs, read_table(spark, sf0001, "prompt_templates"), tokenizer=SentencePiece(path))
+    prompt = Prompt.load(read_table(spark, sf0001, "prompt_templates"))
+    rows = gated_prompts(docs, prompt, tokenizer=SentencePiece(path))
     kept = rows.where("pre_status IS NULL")
     plan = _physical(kept)
     # One Python evaluation for document counts and one for prompt counts.
     assert plan.count("ArrowEvalPython") == 2
     proc = spm.SentencePieceProcessor(model_file=path)
-    for r in rows.select("document", "n_tokens", "prompt", "max_new_tokens").limit(20).collect():
+    for r in rows.select("document", "n_tokens", "max_new_tokens").limit(20).collect():
         assert r["n_tokens"] == len(proc.encode(r["document"], add_bos=True))
-        if r["prompt"] is not None:
-            assert r["max_new_tokens"] == 2000 - len(proc.encode(r["prompt"]))
+        if r["n_tokens"] <= 2000:
+            assert r["max_new_tokens"] == 2000 - len(proc.encode(prompt.text(r["document"])))
 
 
 def test_split_moves_no_text(spark):
