@@ -46,6 +46,39 @@ def batch_plan(
     )
 
 
+def length_batch_plan(
+    train: DataFrame,
+    id_col: str = "pair_id",
+    batch_size: int = 4,
+    window_batches: int = 50,
+    epochs: int = 2,
+    seed: int = SEED,
+) -> DataFrame:
+    """``(epoch, id, batch, step, width)``: batches of similar length, still shuffled.
+
+    Rows are ranked per epoch as in :func:`batch_plan` and cut into windows of
+    ``window_batches`` batches. Within a window they are batched by n_tokens,
+    largest first (ties by rank), and its batches follow each other by the
+    lowest rank in each. Little padding is needed, yet any lengths can follow
+    each other. ``width`` is a batch's largest n_tokens.
+    """
+    rows = train.select(id_col, "n_tokens").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
+    rows = rows.withColumn("_key", seeded_key(seed, F.col(id_col), F.col("epoch").cast("string")))
+    ranked = hex_rank(rows, "_key", id_col, group_cols=("epoch",), rank_col="_rank", total_col="_n")
+    ranked = ranked.withColumn("_window", F.floor((F.col("_rank") - 1) / (batch_size * window_batches)))
+    window = Window.partitionBy("epoch", "_window")
+    place = F.row_number().over(window.orderBy(F.desc("n_tokens"), "_rank")) - 1
+    mine = Window.partitionBy("epoch", "_window", "_mine")
+    ranked = ranked.withColumn("_mine", F.floor(place / batch_size)).withColumns(
+        {"_lowest": F.min("_rank").over(mine), "width": F.max("n_tokens").over(mine).cast("int")}
+    )
+    batch = F.col("_window") * window_batches + F.dense_rank().over(window.orderBy("_lowest")) - 1
+    step = F.col("epoch") * F.ceil(F.col("_n") / batch_size) + batch + 1
+    return ranked.select(
+        F.col("epoch").cast("int").alias("epoch"), id_col, batch.cast("int").alias("batch"), step.cast("bigint").alias("step"), "width"
+    )
+
+
 def batch_pad(
     plan: DataFrame, tokenized: DataFrame, id_col: str = "pair_id", pad_token: str | int = GEMMA.eos
 ) -> DataFrame:

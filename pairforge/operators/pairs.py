@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pairforge.functions.chat import GEMMA, ChatFormat, messages, training_text, user_prompt
 from pairforge.functions.once import with_computed
 from pairforge.functions.templates import render
-from pairforge.functions.text import count_tokens, strip_ws, tokens
+from pairforge.functions.text import TOKEN_REGEX, count_tokens, strip_ws, tokens
 
 MAX_SEQ_LENGTH = 2048
 _NUL = "\u0000"
@@ -90,6 +90,35 @@ def tokenize_truncate(
     )
 
 
+def fit_documents(pairs: DataFrame, parts: Column, limit: int = MAX_SEQ_LENGTH, fmt: ChatFormat = GEMMA) -> DataFrame:
+    """Add ``text``, ``n_tokens`` and ``tokens_cut``: training texts whose documents are cut, never their answers.
+
+    A text of over ``limit`` white-space tokens loses whole tokens from the end
+    of its document, as few as needed. Where even an empty document leaves it
+    too long, n_tokens stays above the limit.
+    """
+    kept = pairs.where(F.col("document").isNotNull() & F.col("summary").isNotNull())
+
+    def text(document: Column) -> Column:
+        return training_text(render(parts, document), F.col("summary"), fmt)
+
+    counted = with_computed(kept, _whole=count_tokens(text(F.col("document"))))
+    # Each token with the white space before it, so that any number of them is a prefix.
+    words = F.regexp_extract_all("document", F.lit("[ \\t\\n\\r\\f\\x0B]*" + TOKEN_REGEX), F.lit(0))
+    counted = counted.withColumn("_words", F.when(F.col("_whole") > limit, words))
+    # The text with one token in each slot; every further one adds a token a slot.
+    slots = F.greatest(F.size(parts) - 1, F.lit(1))
+    first = count_tokens(text(F.concat(F.coalesce(F.get("_words", F.lit(0)), F.lit("")), F.lit("x"))))
+    room = F.floor((F.lit(limit) - first) / slots) + 1
+    keep = F.greatest(F.lit(0), F.least(F.size("_words"), room)).cast("int")
+    counted = with_computed(counted, _keep=F.when(F.col("_words").isNotNull(), keep))
+    short = F.array_join(F.slice("_words", F.lit(1), F.col("_keep")), "")
+    cut = F.coalesce(F.size("_words") - F.col("_keep"), F.lit(0)).cast("int")
+    document = F.when(F.col("_words").isNull(), F.col("document")).otherwise(short)
+    fitted = with_computed(counted.withColumn("tokens_cut", cut), text=text(document))
+    return fitted.withColumn("n_tokens", count_tokens(F.col("text"))).drop("_whole", "_words", "_keep")
+
+
 def conflicting_pairs(pairs: DataFrame) -> DataFrame:
     """Documents paired with more than one distinct summary.
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pairforge.operators.spread import join_totals
+
 TEST_SIZE = 0.2
 SEED = 42
 PREFIX_DIGITS = 4
@@ -92,6 +94,52 @@ def train_valid_split(
     return rows.withColumn("split", F.when(place <= last, F.lit("valid")).otherwise(F.lit("train")))
 
 
+def first_overflow(sizes: DataFrame, room: int) -> tuple[str, int] | None:
+    """The first ``key`` in order at which the running total of ``size`` exceeds ``room``, and the total before it.
+
+    ``key`` is a hash, so its leading digits cut the rows into even buckets:
+    the bucket comes from their totals, the key from that bucket's rows alone.
+    """
+    buckets = sizes.groupBy(F.substring("key", 1, PREFIX_DIGITS).alias("bucket")).agg(F.sum("size").alias("size"))
+
+    def crossing(rows: DataFrame, by: str, before: int):
+        upto = F.sum("size").over(Window.orderBy(by).rowsBetween(Window.unboundedPreceding, 0)) + before
+        found = rows.select(by, "size", upto.alias("upto")).where(F.col("upto") > room).orderBy(by).first()
+        return found and (found[by], found["upto"] - found["size"])
+
+    bucket = crossing(buckets, "bucket", 0)  # at most 16**PREFIX_DIGITS rows
+    return bucket and crossing(sizes.where(F.substring("key", 1, PREFIX_DIGITS) == bucket[0]), "key", bucket[1])
+
+
+def grouped_split(rows: DataFrame, key_col: str, id_col: str, scratch: str, test_size: float = TEST_SIZE) -> DataFrame:
+    """Add ``split`` so that rows with equal keys are on one side.
+
+    ``key_col`` is a hash of what must not be on both sides. Groups are taken in
+    its order. One that fits into the places still free of ceil(test_size * n)
+    is 'valid'; any other is 'train', and later groups are still tried. Between
+    two groups that don't fit, every group of at most the free size is taken, so
+    the result is a few ranges of keys, each with a largest size. Group sizes
+    are stored in the folder ``scratch``.
+    """
+    groups = rows.groupBy(F.col(key_col).alias("key")).agg(F.count(F.lit(1)).alias("size"))
+    groups.write.mode("overwrite").parquet(scratch)
+    groups = rows.sparkSession.read.parquet(scratch)
+    free = groups.select(held_out_count(F.coalesce(F.sum("size"), F.lit(0)), test_size)).first()[0]
+    key, size = F.col(key_col), F.coalesce(F.col("_size"), F.lit(1))
+    valid, after = F.lit(False), ""
+    while free > 0:
+        found = first_overflow(groups.where((F.col("key") > after) & (F.col("size") <= free)), free)
+        fits = (key > after) & (size <= free)
+        if found is None:
+            valid = valid | fits
+            break
+        valid = valid | (fits & (key < found[0]))
+        after, free = found[0], free - found[1]
+    several = groups.where("size > 1").select(F.col("key").alias(key_col), F.col("size").alias("_size"))
+    sized = join_totals(rows, several, key_col, spread_by=id_col)
+    return sized.withColumn("split", F.when(valid, F.lit("valid")).otherwise(F.lit("train"))).drop("_size")
+
+
 # SQL statement of the 80/20 split of the pair examples (rows of summary_pairs
 # with both sides present, keyed by their pair ids), for DuckDB.
 PAIR_SPLIT_SQL = """

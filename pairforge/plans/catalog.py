@@ -29,7 +29,7 @@ from pairforge.operators import calls as call_ops
 from pairforge.operators import profiles
 from pairforge.operators.reports import drop_report as outcome_report
 from pairforge.operators.spread import join_totals
-from pairforge.plans import agreement, call_log, long_documents, retrain, run_history, scorecard
+from pairforge.plans import agreement, call_log, clean_train, long_documents, retrain, run_history, scorecard
 from pairforge.operators import batches as batch_ops
 from pairforge.operators import bigram
 from pairforge.operators import checkpoints
@@ -531,6 +531,27 @@ def retrain_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return retrain.retrain_job(legacy, pairs_upsert(spark, base_dir), templates, scratch_dir(spark, "retrain"))
 
 
+def _clean_train(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
+    templates = _templates(spark, base_dir)
+    legacy = pair_ops.strip_prompt_echo(pair_row_ids(spark, base_dir), template_parts(templates, template_id=1))
+    pairs = retrain.training_pairs(legacy, pairs_upsert(spark, base_dir))
+    long = _long_summaries(spark, base_dir)
+    long_pairs = long.documents.join(long.result.where("status = 'ok'").select("doc_id", "summary"), "doc_id")
+    return clean_train.clean_train_job(clean_train.with_long_pairs(pairs, long_pairs), templates, out)
+
+
+def clean_train_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A fine-tuning set with whole answers, long documents and no document on both sides."""
+    return _clean_train(spark, base_dir, scratch_dir(spark, "clean_train"))
+
+
+def length_batch_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Batches of similar length over the train side of the clean fine-tuning set."""
+    out = scratch_dir(spark, "clean_train")
+    _clean_train(spark, base_dir, out)
+    return spark.read.parquet(f"{out}/batch_plan")
+
+
 # ---- trainer logs ----------------------------------------------------------------
 
 
