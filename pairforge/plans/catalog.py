@@ -29,7 +29,7 @@ from pairforge.operators import calls as call_ops
 from pairforge.operators import profiles
 from pairforge.operators.reports import drop_report as outcome_report
 from pairforge.operators.spread import join_totals
-from pairforge.plans import agreement, call_log, clean_train, long_documents, retrain, run_history, scorecard
+from pairforge.plans import agreement, call_log, clean_train, evaluation, long_documents, retrain, run_history, scorecard
 from pairforge.operators import batches as batch_ops
 from pairforge.operators import bigram
 from pairforge.operators import checkpoints
@@ -582,6 +582,20 @@ def train_log_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
     return checkpoints.train_log_dedupe(read_table(spark, base_dir, "train_log"))
 
 
+def unseen_file_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Students and base models against the teacher on files outside the run's training documents."""
+    runs, run_pairs, replies = (read_table(spark, base_dir, x) for x in ("train_runs", "run_pairs", "eval_replies"))
+    summaries = pairs_upsert(spark, base_dir)
+    return evaluation.unseen_file_scores(runs, run_pairs, replies, _valid_docs(spark, base_dir), summaries)
+
+
+def finetune_gain(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run, how much closer its student comes to the teacher than the base model."""
+    path = scratch_dir(spark, "unseen_scores")
+    unseen_file_scores(spark, base_dir).write.parquet(path)
+    return evaluation.finetune_gain(read_table(spark, base_dir, "train_runs"), spark.read.parquet(path))
+
+
 # ---- shared tables -----------------------------------------------------------------
 
 
