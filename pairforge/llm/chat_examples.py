@@ -36,9 +36,9 @@ def chat_examples(turns: DataFrame) -> DataFrame:
     """Prefix-target expansion of turns (conv_id, turn, role, text).
 
     Returns conv_id, example (from 0), examples (how many the conversation
-    has), context and target. ``target`` is the
-    rendered reply and the only part to train on; ``context`` holds all turns
-    before it. Turns after the last reply form one more example with a null
+    has), context and target. ``target`` is the escaped reply and the only part
+    to train on; ``context`` holds all turns before it and the reply's own
+    opening marker. Turns after the last reply form one more example with a null
     target, so that no turn is lost. Null roles and texts count as empty. Rows
     with equal ``turn`` are ordered by role and text; a null turn comes first.
     """
@@ -51,15 +51,17 @@ def chat_examples(turns: DataFrame) -> DataFrame:
     whole = whole.select(
         "conv_id",
         F.transform("turns", lambda t: rendered(t["role"], t["text"])).alias("marked"),
+        F.transform("turns", lambda t: escape(t["text"])).alias("texts"),
         F.concat(replies, F.when(ends_open, F.array(F.size("turns"))).otherwise(F.array().cast("array<int>"))).alias("at"),
     )
-    each = whole.select("conv_id", "marked", F.size("at").alias("examples"), F.posexplode("at").alias("example", "at"))
+    each = whole.select("conv_id", "marked", "texts", F.size("at").alias("examples"), F.posexplode("at").alias("example", "at"))
+    opening = F.when(F.col("at") < F.size("marked"), f"{OPEN}{ASSISTANT}>").otherwise("")
     return each.select(
         "conv_id",
         "example",
         "examples",
-        F.array_join(F.slice("marked", 1, F.col("at")), "").alias("context"),
-        F.get("marked", F.col("at")).alias("target"),
+        F.concat(F.array_join(F.slice("marked", 1, F.col("at")), ""), opening).alias("context"),
+        F.get("texts", F.col("at")).alias("target"),
     )
 
 
@@ -83,8 +85,7 @@ def example_audit(turns: DataFrame) -> DataFrame:
     reply was lost, repeated or altered.
     """
     examples = chat_examples(turns)
-    text = F.concat("context", F.coalesce("target", F.lit("")))
-    reply = read_turns(F.col("target"))[0]["text"]
+    text = F.concat("context", F.coalesce(F.concat("target", F.lit(CLOSE)), F.lit("")))
     # Only the longest example is parsed, and only digests are carried on.
     is_last = F.col("example") == F.col("examples") - 1
     listed = F.array_join(F.transform(read_turns(text), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
@@ -93,7 +94,7 @@ def example_audit(turns: DataFrame) -> DataFrame:
         "example",
         F.when(is_last, F.size(read_turns(text))).alias("n_turns"),
         F.when(is_last, F.sha2(listed, 256)).alias("turns_sha256"),
-        F.when(F.col("target").isNotNull(), reply).alias("reply"),
+        unescape(F.col("target")).alias("reply"),
         F.char_length(text).cast("long").alias("chars"),
     )
     replies = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("example", "reply"))), lambda x: x["reply"]), "")

@@ -61,6 +61,8 @@ def test_chat_examples(spark):
     found = {(r["conv_id"], r["example"]): r for r in chat_examples(turns).collect()}
     assert sorted(found) == [(1, 0), (1, 1), (1, 2), (2, 0)]
     assert found[1, 1]["context"].startswith(found[1, 0]["context"] + found[1, 0]["target"])
+    # Only the reply is trained on; its opening marker is context.
+    assert found[1, 1]["target"] == "z" and found[1, 1]["context"].endswith("</turn>\n<turn assistant>")
     assert found[1, 2]["target"] is None and found[2, 0]["target"] is None
     assert turns.where(unescape(escape(F.col("text"))) != F.col("text")).count() == 0
     audit = {r["conv_id"]: r for r in example_audit(turns).collect()}
