@@ -10,6 +10,8 @@ either breaks the array or shows up as extra elements.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ _END_JSON = ',"\\u0000pairforge-end\\u0000"]'
 # not count as broken because of its size. Single quotes stay an error.
 _PARSER = {"maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1), "allowSingleQuotes": "false"}
 
+# Bodies up to this size hit no limit of the variant parser. It gives up on
+# values above 128 MiB and on keys above 50,000 characters.
+_SURELY_READ = 50_000
+_LONG_KEY = '"[^"]{50001,}+"[ \\t\\r\\n]*:'
+
 STATUSES = ("ok", "parse_error", "missing_key", "bad_type")
 
 
@@ -34,6 +41,28 @@ def wrapped_body(body: Column) -> Column:
     return F.from_json(F.concat(F.lit("["), body, F.lit(_END_JSON)), "variant", _PARSER)
 
 
+def large_body(body: Column, parsed: Column, key: str) -> Column:
+    """STRUCT<value STRING, status STRING> of a large body that the variant parser gave up on, else null.
+
+    Only the wanted key is read, by the parser for typed rows, which takes
+    strings of any size. A key too long for either parser is an error, since
+    the body may be valid.
+    """
+    wrapped = F.concat(F.lit('{"body":'), body, F.lit(_END_JSON.replace(',"', ',"end":"', 1).replace("]", "}")))
+    typed = F.from_json(wrapped, f"struct<body:struct<`{key}`:string>,end:string>", _PARSER)
+    value, closed = typed["body"][key], F.coalesce(typed["end"] == "\0pairforge-end\0", F.lit(False))
+    is_text = F.regexp_like(body, F.lit(f'"{re.escape(key)}"[ \\t\\r\\n]*:[ \\t\\r\\n]*"'))
+    status = (
+        F.when(closed & value.isNotNull() & is_text, F.lit("ok"))
+        .when(F.regexp_like(body, F.lit(_LONG_KEY)), F.raise_error(F.lit("a JSON key of over 50,000 characters cannot be read")))
+        .when(~closed, F.lit("parse_error"))
+        .when(value.isNull(), F.lit("missing_key"))
+        .otherwise(F.lit("bad_type"))
+    )
+    unread = parsed.isNull() & (F.octet_length(body) > _SURELY_READ)
+    return F.when(unread, F.struct(value.alias("value"), status.alias("status")))
+
+
 def _sql_literal(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairforge.functions.chat import GEMMA
+from pairforge.operators.ranges import with_rank
 from pairforge.operators.split import SEED, hex_rank, seeded_key
 
 
@@ -107,12 +108,11 @@ def batch_pad(
 def eval_batches(valid: DataFrame, tokenized: DataFrame, id_col: str = "pair_id", batch_size: int = 4) -> DataFrame:
     """Held-out rows in id order, one pass, cut into batches with their padded width.
 
-    Ids are hash-prefixed (pair ids), so the leading hex digits give even
-    buckets for a parallel global rank.
+    Rows are ranked by ranges of ids, so ids that start alike, as those of equal
+    pairs do, are spread over tasks like any others.
     """
     rows = valid.select(id_col).join(tokenized.select(id_col, "n_tokens"), id_col)
-    ranked = hex_rank(rows, id_col, id_col, rank_col="_pos", total_col="_n")
-    ranked = ranked.withColumn("batch", F.floor((F.col("_pos") - 1) / F.lit(batch_size)).cast("int"))
+    ranked = with_rank(rows, id_col).withColumn("batch", F.floor((F.col("rank") - 1) / F.lit(batch_size)).cast("int"))
     width = F.max("n_tokens").over(Window.partitionBy("batch"))
     return ranked.select(id_col, "batch", width.cast("int").alias("width"))
 

@@ -2,15 +2,17 @@
 
 An evaluation improves when its loss is a number strictly below every
 earlier loss of the run; NaN, null and ties never improve. The best
-checkpoint is the last improving one. The running best is a running minimum
-over earlier rows (a window per run), so no run's history is collected.
+checkpoint is the last improving one. The running best is a minimum over earlier
+rows, worked out in chunks, so a run that holds most rows is spread over tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairforge.operators.ranges import with_earlier_minimum
+
 
 def _is_number(col: Column) -> Column:
     return col.isNotNull() & ~F.isnan(col)
@@ -18,13 +20,12 @@ def _is_number(col: Column) -> Column:
 
 def mark_improvements(rows: DataFrame, run: str, loss: str, order: list[Column]) -> DataFrame:
     """Add ``improved`` and ``is_best`` to evaluation rows ordered within each run."""
-    earlier = Window.partitionBy(run).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    best_before = F.min(F.when(_is_number(F.col(loss)), F.col(loss))).over(earlier)
-    improved = _is_number(F.col(loss)) & (F.col(loss) < F.coalesce(best_before, F.lit(float("inf"))))
-    position = F.row_number().over(Window.partitionBy(run).orderBy(*order))
-    rows = rows.withColumn("improved", improved).withColumn("_pos", position)
-    last = F.max(F.when(F.col("improved"), F.col("_pos"))).over(Window.partitionBy(run))
-    return rows.withColumn("is_best", F.coalesce(F.col("_pos") == last, F.lit(False))).drop("_pos")
+    number = F.when(_is_number(F.col(loss)), F.col(loss))
+    rows = with_earlier_minimum(rows, run, number, *order)
+    improved = F.coalesce(number < F.coalesce("earlier", F.lit(float("inf"))), F.lit(False))
+    # Improvements strictly fall, so the last one is the one with the run's least loss.
+    is_best = improved & (F.col(loss) == F.col("least"))
+    return rows.withColumns({"improved": improved, "is_best": is_best}).drop("earlier", "least")
 
 
 def evaluation_entries(log: DataFrame) -> DataFrame:

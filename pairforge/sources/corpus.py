@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairforge.functions.once import with_computed
-from pairforge.functions.json_fields import status_sql, string_value_sql, wrapped_body
+from pairforge.functions.json_fields import large_body, status_sql, string_value_sql, wrapped_body
 from pairforge.session import ensure_json_semantics
 
 
@@ -48,13 +48,16 @@ def scan_json_field(
     # The parse is the costly step: computed once, so that later filters
     # (such as status = 'ok') never copy it. The rest is variant navigation.
     parsed = with_computed(files, _wrapped=wrapped_body(F.col("body")))
-    parsed = parsed.withColumn("status", F.expr(status_sql("_wrapped", key)))
+    parsed = with_computed(parsed, _large=large_body(F.col("body"), F.col("_wrapped"), key))
+    parsed = parsed.withColumn("status", F.coalesce("_large.status", F.expr(status_sql("_wrapped", key))))
     extras = [F.expr(string_value_sql("_wrapped", k)).alias(k) for k in string_keys]
     # A string key of a body that is not exactly one value is not trusted.
     extras = [F.when(F.col("status") != "parse_error", c).alias(k) for c, k in zip(extras, string_keys, strict=True)]
     return parsed.select(
         F.col("path").alias("doc_id"),
-        F.expr(f"CASE WHEN status = 'ok' THEN {string_value_sql('_wrapped', key)} END").alias("document"),
+        F.expr(f"CASE WHEN status = 'ok' THEN coalesce(_large.value, {string_value_sql('_wrapped', key)}) END").alias(
+            "document"
+        ),
         "status",
         *keep,
         *extras,
@@ -81,8 +84,8 @@ def validate_corpus(files: DataFrame, mode: str = "strict", key: str = "paragrap
     Returns ``(status, n_files, n_bytes, example_path)``. An empty corpus is
     an error. In ``strict`` mode (the default) any file whose status is not
     'ok' fails the job with a message naming it; ``report`` mode only returns
-    the rows. The report has at most four rows, so checking it on the driver
-    is cheap at any corpus size.
+    the rows. The report has at most four rows, so it is checked and returned
+    from the driver, and the corpus is parsed once.
     """
     if mode not in ("strict", "report"):
         raise ValueError(f"mode must be 'strict' or 'report', not {mode!r}")
@@ -99,4 +102,4 @@ def validate_corpus(files: DataFrame, mode: str = "strict", key: str = "paragrap
         bad = sorted((r for r in rows if r["status"] != "ok"), key=lambda r: r["example_path"])
         if bad:
             raise CorpusError(f"corpus file {bad[0]['example_path']} has status {bad[0]['status']}")
-    return report
+    return files.sparkSession.createDataFrame(rows, report.schema)

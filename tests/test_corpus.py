@@ -7,6 +7,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from pairforge.plans import catalog
 from pairforge.sources.corpus import CorpusError, read_json_files, scan_corpus, scan_requests, validate_corpus
@@ -127,3 +128,19 @@ def test_pairs_csv_sink_on_table(spark, odd):
     rows = [tuple(None if pd.isna(v) else v for v in r) for r in expected.itertuples(index=False)]
     got = [tuple(r) for r in catalog.pairs_csv_sink(spark, odd).collect()]
     assert sorted(got, key=repr) == sorted(rows, key=repr)
+
+
+def test_large_json_is_read_or_refused(spark):
+    # Made-up bodies beyond the limits of the variant parser.
+    text = F.repeat(F.lit("y"), 135_000_000)
+    bodies = {
+        "ok": F.concat(F.lit('{"paragraph": "'), text, F.lit('"}')),
+        "parse_error": F.concat(F.lit('{"paragraph": "'), text, F.lit('"')),
+        "missing_key": F.concat(F.lit('{"other": "'), text, F.lit('"}')),
+    }
+    for status, body in bodies.items():
+        row = scan_corpus(spark.range(1).select(F.lit("a").alias("path"), body.alias("body")))
+        assert row.select("status", F.length("document")).first() == (status, 135_000_000 if status == "ok" else None)
+    long_key = F.concat(F.lit('{"'), F.repeat(F.lit("k"), 60_000), F.lit('": 1, "paragraph": "x"}'))
+    with pytest.raises(Exception, match="50,000 characters"):
+        scan_corpus(spark.range(1).select(F.lit("a").alias("path"), long_key.alias("body"))).collect()
