@@ -184,7 +184,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     }
                 )
 
-    blocks = rows.join(bases, "part").select(
+    # As few rows as tasks wrote, so the payloads stay where they are.
+    blocks = rows.join(F.broadcast(bases), "part").select(
         (F.col("base") + F.col("local_start")).alias("first"), "doc_ids", "lengths", "payload"
     )
     return blocks.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
