@@ -57,3 +57,14 @@ def with_format_flags(df: DataFrame, text_col: str, max_chars: int = MAX_LINE_CH
         .withColumn("passes", F.expr("three_lines AND dash_led AND short_lines AND no_markdown"))
         .drop("_lines")
     )
+
+
+def numbers(text: str) -> Column:
+    """The distinct numbers in a text column, as strings; none for a null text.
+
+    A number is a run of digits, in which single commas or points may stand
+    between digits. Commas are dropped, so '1,200' is 1200; '2.0' isn't '2'.
+    """
+    joined = F.regexp_replace(text, "(?<=[0-9]),(?=[0-9])", "")
+    joined = F.regexp_replace(joined, r"(?<![0-9])\.|\.(?![0-9])", " ")
+    return F.array_distinct(F.regexp_extract_all(F.coalesce(joined, F.lit("")), F.lit("[0-9.]+"), 0))

@@ -23,7 +23,7 @@ from pairforge.sources.corpus import scan_corpus, scan_requests, validate_corpus
 from pairforge.sources.tables import read_table
 from pairforge.functions.once import with_computed
 from pairforge.functions.templates import render
-from pairforge.functions.audit import FLAG_NAMES, with_format_flags
+from pairforge.functions.audit import FLAG_NAMES, numbers, with_format_flags
 from pairforge.functions.text import strip_ws
 from pairforge.operators import calls as call_ops
 from pairforge.operators import profiles
@@ -226,6 +226,13 @@ def summary_format_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_format_flags(_extracted(spark, base_dir), "completion").select("call_id", *FLAG_NAMES)
 
 
+def summary_number_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct numbers of every logged completion, and those its document lacks."""
+    found = _extracted(spark, base_dir).select("call_id", numbers("completion").alias("said"), numbers("document").alias("known"))
+    unsupported = F.array_sort(F.array_except("said", "known")).alias("unsupported")
+    return found.select("call_id", F.size("said").alias("n_numbers"), unsupported)
+
+
 def format_audit_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per model: audited outputs and how many meet each format rule."""
     flags = with_format_flags(_extracted(spark, base_dir).select("model", "completion"), "completion")
@@ -531,6 +538,18 @@ def retrain_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return retrain.retrain_job(legacy, pairs_upsert(spark, base_dir), templates, scratch_dir(spark, "retrain"))
 
 
+def training_set_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per training run, how many of its files have a new, an equal or no summary by now."""
+    # Digests stand for the summaries from here on, so the later joins move no text.
+    said = _extracted(spark, base_dir).where("completion <> ''").select("call_id", F.sha2("completion", 256).alias("said"))
+    path = scratch_dir(spark, "said")
+    said.write.parquet(path)
+    said = spark.read.parquet(path)
+    runs, run_pairs = (read_table(spark, base_dir, x) for x in ("train_runs", "run_pairs"))
+    corpus_calls = _calls(spark, base_dir).join(_files(spark, base_dir).select("path"), "path", "left_semi")
+    return retrain.training_set_drift(runs, run_pairs, said, corpus_calls)
+
+
 def _clean_train(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
     templates = _templates(spark, base_dir)
     legacy = pair_ops.strip_prompt_echo(pair_row_ids(spark, base_dir), template_parts(templates, template_id=1))
