@@ -79,9 +79,14 @@ def nearest_codes(codes: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
 
 
 def sign_codes(vectors: DataFrame) -> DataFrame:
-    """(id, code) of (vec_id, embedding): the signs of the first 64 components, null for a null vector."""
+    """(id, code) of (vec_id, embedding): 64 signs of the vector, null for a null vector.
+
+    Bit i is the sign of component i, plus components i + 64, i + 128 and so
+    on of wider vectors. Missing and null components count as 0.
+    """
+    total = "aggregate(sequence(i, size(embedding) - 1, 64), 0D, (total, j) -> total + coalesce(get(embedding, j), 0))"
     sign = F.expr(
-        "aggregate(sequence(0, 63), 0L, (code, i) -> code | if(coalesce(get(embedding, i), 0) > 0, shiftleft(1L, i), 0L))"
+        f"aggregate(sequence(0, 63), 0L, (code, i) -> code | if(i < size(embedding) and {total} > 0, shiftleft(1L, i), 0L))"
     )
     return vectors.select(F.col("vec_id").alias("id"), F.when(F.col("embedding").isNotNull(), sign).alias("code"))
 

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairforge.llm.workers import prepare_workers
+from pairforge.session import checkpoint_root
 
-
+WHOLE = {"html", "body"}
 MARKED = {"article", "main"}
 # Elements whose text is never part of an article.
 LEFT_OUT = set(
@@ -33,83 +34,124 @@ INLINE = set(
     "span strike strong sub sup time tt u var wbr".split()
 )
 EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
-# Words in a class, id or role that name page furniture.
-FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|"
-    r"alert|popup|modal|newsletter|subscribe|sidebar|widget|menu|nav|navbar|navigation|breadcrumbs?|footer|"
-    r"header|masthead|comments?|replies|disqus|share|social|related|recommended|login|search|"
-    r"complementary|contentinfo)(?=$|[\s_-])",
-    re.IGNORECASE,
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Words that name page furniture in a class, id or role, and words that only say which piece of it.
+FURNITURE = set(
+    "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice alert popup "
+    "modal newsletter subscribe sidebar widget widgets menu nav navbar navigation breadcrumb breadcrumbs footer "
+    "header masthead comment comments reply replies disqus share sharing social related recommended login search "
+    "complementary contentinfo".split()
+)
+PIECE = set(
+    "area bar block bottom box button buttons center container desktop form global group inner item items left "
+    "link links list middle mobile outer overlay page panel primary right row secondary section side site slot "
+    "sub thread top unit wrap wrapper js".split()
 )
-# Names that say what an element has or lacks, not what it is.
-HAVING = re.compile(r"(?<!\S)(?:has|have|with|without|no)[_-]\S+", re.IGNORECASE)
-# Parts of longer names, as in "sidebar-layout", that a frame around the whole page may have too.
-PLACES = "sidebar|header|footer|nav|navbar|menu|banner"
-LAYOUT = re.compile(rf"(?<=[_-])(?:{PLACES})(?!\w)|(?<![\w-])(?:{PLACES})(?=[_-])", re.IGNORECASE)
-# A frame holds this many times the text that is left outside of furniture.
+# A form holds this many times the text that is left outside of furniture: it is a frame around the page.
 FRAME = 9
-NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+# Each part of a tag takes all it can and gives nothing back, and the end of the
+# page closes whatever is open, so time is linear on any input.
+REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s>"'][^\s>]*+|))*+"""
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""",
+    rf"<!--(?:-?>|.*?(?:--!?>|\Z))|<({RAW})(?=[\s/>]){REST}(?:>|\Z).*?(?:</\1(?=[\s/>])[^>]*+(?:>|\Z)|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*+)({REST})(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
+ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|([^\s"'][^\s]*+)))?""")
 # Used while no page marks its content.
 PLAIN_WEIGHTS = {"": 1.0}
 UNKNOWN_TAG = -3.0
-MAX_TAGS = 200
+# Tags with a smaller share of all tags have one weight together, so at most 1000 have their own.
+OWN_SHARE = 0.001
+RARE = "*"
 
 
 class Block:
-    """One run of text between block-level tags, with the elements around it."""
+    """One run of text between block-level tags.
+
+    ``depth`` counts the block-level elements around it inside the body,
+    ``shared`` those of them that were around the block before it too.
+    """
 
-    __slots__ = ("parts", "path", "tags", "marked")
+    __slots__ = ("parts", "depth", "shared", "tags", "marked")
 
-    def __init__(self, path: tuple[int, ...], marked: bool):
-        self.parts, self.path, self.tags, self.marked = [], path, [], marked
+    def __init__(self, depth: int, shared: int, tags: list[str], marked: bool):
+        self.parts, self.depth, self.shared, self.tags, self.marked = [], depth, shared, tags, marked
 
     def text(self) -> str:
         return " ".join("".join(self.parts).split())
 
 
+def names_furniture(tag: str, attributes: list[re.Match[str]]) -> bool:
+    """Whether a class, id or role names page furniture, and nothing but furniture.
+
+    'site-footer' does; 'with-sidebar' and 'related-work' don't. The id of a
+    heading names its section, so it never counts.
+    """
+    for attribute in attributes:
+        kind = attribute[1].lower()
+        if kind not in ("class", "id", "role") or kind == "id" and tag in HEADINGS:
+            continue
+        for name in (attribute[2] or attribute[3] or attribute[4] or "").lower().split():
+            words = {w for w in re.split(r"[\W_]+", name) if w and not w.isdigit()}
+            if words & FURNITURE and words <= FURNITURE | PIECE:
+                return True
+    return False
+
+
 def blocks(page: str) -> tuple[list[Block], list[str]]:
     """The page's blocks outside of furniture, each with the tags before it; and the tags after the last.
 
-    A form or an element named after its layout is furniture, unless nearly
-    all text lies in it: then it is a frame around the page.
+    A form is furniture, unless nearly all text or a main element lies in it:
+    then it is a frame around the page.
     """
     frames: set[int] = set()
     while True:
         out, tags, held = _scan(page, frames)
-        frame = max(held, key=held.get, default=None)
-        if frame is None or held[frame] <= FRAME * sum(len(x.text()) for x in out):
+        most = max(held.values(), default=0)
+        if not held or most <= FRAME * sum(len(x.text()) for x in out):
             return out, tags
-        frames.add(frame)
+        # All forms with a main element at once, else the largest: few scans are enough.
+        largest = [form for form, size in held.items() if size == most]
+        frames.update(largest if most == math.inf else largest[:1])
 
 
 def _scan(page: str, frames: set[int]) -> tuple[list[Block], list[str], dict[int, float]]:
-    """Blocks and last tags, with ``frames`` (numbers of elements) shown; and how much text each possible frame hides."""
+    """Blocks and last tags, with the forms numbered in ``frames`` shown; and how much text each other form hides."""
     held: dict[int, float] = {}
-    sure, outermost = 0, 0  # open elements that can't be frames; the possible frame that hides the text
     out: list[Block] = []
-    open_tags: list[tuple[str, int, bool, bool]] = []  # name, number of the element, whether it is left out, and surely
-    number, hidden, marked, at = 0, 0, 0, 0
+    open_tags: list[tuple[str, bool]] = []  # name, and whether it is left out
+    n_open: Counter[str] = Counter()
+    form, n_forms = 0, 0  # the open form that hides text; forms can't be nested
+    hidden, depth, shared, at = 0, 0, 0, 0
     current, tags = None, []
 
     def say(text: str) -> None:
-        nonlocal current, tags
-        if hidden and not sure and text.strip():
-            held[outermost] = held.get(outermost, 0) + len(text.strip())
+        nonlocal current, tags, shared
+        if form and hidden == 1 and text.strip():
+            held[form] = held.get(form, 0) + len(text.strip())
         if hidden or not text:
             return
         if current is None:
             if not text.strip():
                 return
-            current = Block(tuple(x[1] for x in open_tags if x[0] not in INLINE), bool(marked))
-            current.tags, tags = tags, []
+            current = Block(depth, shared, tags, any(n_open[x] for x in MARKED))
+            tags, shared = [], depth
             out.append(current)
         current.parts.append(html.unescape(text))
 
+    def close() -> str:
+        nonlocal hidden, depth, shared, form
+        name, left_out = open_tags.pop()
+        n_open[name] -= 1
+        hidden -= left_out
+        if name == "form":
+            form = 0
+        if name not in INLINE | WHOLE:
+            depth -= 1
+            shared = min(shared, depth)
+        return name
+
     for token in TOKEN.finditer(page):
         say(page[at : token.start()])
         at = token.end()
@@ -122,61 +164,59 @@ def _scan(page: str, frames: set[int]) -> tuple[list[Block], list[str], dict[int
             tags.append(name)
         if name not in INLINE:
             current = None
+        attributes = list(ATTRIBUTE.finditer(token[4])) if token[4] else []
+        # A slash at the end of an unquoted value belongs to the value.
+        closes_itself = token[4].endswith("/") and not (attributes and attributes[-1].end() == len(token[4]))
         if token[2]:
-            if any(x[0] == name for x in open_tags):
-                while open_tags:
-                    closed = open_tags.pop()
-                    hidden -= closed[2]
-                    sure -= closed[3]
-                    marked -= closed[0] in MARKED
-                    if closed[0] == name:
-                        break
-        elif name not in EMPTY and not token[4].endswith("/"):
+            while n_open[name] and close() != name:
+                pass
+        elif name not in EMPTY and not closes_itself and not (name == "form" and n_open["form"]):
             if name not in INLINE:  # a paragraph ends where the next block starts
                 while open_tags and open_tags[-1][0] in INLINE | {"p"}:
-                    closed = open_tags.pop()
-                    hidden -= closed[2]
-                    sure -= closed[3]
-            number += 1
-            names = HAVING.sub("", " ".join("".join(x) for x in NAMING.findall(token[4])))
-            named = name not in MARKED | {"body", "html"} and bool(FURNITURE.search(names))
-            surely = name in LEFT_OUT - {"form"} or named and bool(FURNITURE.search(LAYOUT.sub("", names)))
-            out_of_text = surely or (named or name == "form") and number not in frames
-            if out_of_text and not hidden:
-                outermost = number
-            open_tags.append((name, number, out_of_text, surely))
-            hidden += out_of_text
-            sure += surely
-            if name == "main" and hidden and not sure:
-                held[outermost] = math.inf
-            marked += name in MARKED
+                    close()
+                depth += name not in WHOLE
+            left_out = name in LEFT_OUT or name not in MARKED | WHOLE and names_furniture(name, attributes)
+            if name == "form":
+                n_forms += 1
+                left_out = n_forms not in frames
+                form = n_forms if left_out and not hidden else 0
+            if name == "main" and form and hidden == 1:
+                held[form] = math.inf
+            open_tags.append((name, left_out))
+            n_open[name] += 1
+            hidden += left_out
     say(page[at:])
     return out, tags, held
 
 
-def main_text(page: str, weights: dict[str, float]) -> str:
-    """The page's main text: blocks joined by an empty line."""
-    found, _ = blocks(page)
-    if not found:
-        return ""
-    word, best, total, start, span = weights[""], -math.inf, 0.0, 0, (0, 0)
+def best_run(found: list[Block], weights: dict[str, float]) -> tuple[int, int]:
+    """First and last block of the run of words and tags with the highest sum."""
+    rare = weights.get(RARE, UNKNOWN_TAG)
+    best, total, start, span = -math.inf, 0.0, 0, (0, 0)
     for i, block in enumerate(found):
-        total += sum(weights.get(t, UNKNOWN_TAG) for t in block.tags)
+        total += sum(weights.get(t, rare) for t in block.tags)
         if total <= 0:
             total, start = 0.0, i
-        total += word * len(block.text().split())
+        total += weights[""] * len(block.text().split())
         if total > best:
             best, span = total, (start, i)
-    run = found[span[0] : span[1] + 1]
-    shared = 0
-    while all(len(b.path) > shared and b.path[shared] == run[0].path[shared] for b in run):
-        shared += 1
-    if len(run) == 1 and len(run[0].path) == shared:
-        shared -= 1  # the block's own element isn't its container
-    inside = run[0].path[: max(shared, 0)]
-    if len(inside) > 2:  # deeper than html and body: short blocks at the edges belong to it
-        run = [b for b in found if b.path[: len(inside)] == inside]
-    return "\n\n".join(x for x in (b.text() for b in run) if x)
+    return span
+
+
+def main_text(page: str, weights: dict[str, float]) -> str:
+    """The page's main text: blocks joined by an empty line."""
+    found, _ = blocks(page)
+    if not found:
+        return ""
+    first, last = best_run(found, weights)
+    # Elements around the whole run; a single block's own element isn't its container.
+    around = min([found[first].depth - (first == last), *(b.shared for b in found[first + 1 : last + 1])])
+    if around > 0:  # short blocks at the edges of the container belong to it
+        while found[first].shared >= around:
+            first -= 1
+        while last + 1 < len(found) and found[last + 1].shared >= around:
+            last += 1
+    return "\n\n".join(x for x in (b.text() for b in found[first : last + 1]) if x)
 
 
 def learnt_weights(pages: DataFrame) -> dict[str, float]:
@@ -191,8 +231,8 @@ def learnt_weights(pages: DataFrame) -> dict[str, float]:
                 for block in found:
                     seen["", block.marked] += len(block.text().split())
                     # The tags before a block are its border: outside unless both sides are marked.
-                    seen.update((t[:16], block.marked and i > 0) for i, t in enumerate(block.tags))
-                seen.update((t[:16], False) for t in rest)
+                    seen.update((t, block.marked and i > 0) for i, t in enumerate(block.tags))
+                seen.update((t, False) for t in rest)
         yield pa.RecordBatch.from_pydict(
             {
                 "tag": pa.array([k[0] for k in seen], pa.string()),
@@ -202,11 +242,15 @@ def learnt_weights(pages: DataFrame) -> dict[str, float]:
         )
 
     marked = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]")).select("html")
-    counts = marked.mapInArrow(count, "tag string, inside boolean, n long").groupBy("tag")
-    inside, outside = F.sum(F.when(F.col("inside"), F.col("n"))), F.sum(F.when(~F.col("inside"), F.col("n")))
-    counts = counts.agg(F.coalesce(inside, F.lit(0)), F.coalesce(outside, F.lit(0)), F.sum("n").alias("n"))
-    rows = counts.orderBy(F.col("tag") != "", F.desc("n"), "tag").limit(MAX_TAGS).collect()
-    if not rows or rows[0][0] != "":
+    checkpoint_root(pages.sparkSession)
+    counts = marked.mapInArrow(count, "tag string, inside boolean, n long")
+    counts = counts.groupBy("tag", "inside").agg(F.sum("n").alias("n")).checkpoint()
+    n_tags = counts.where("tag <> ''").agg(F.coalesce(F.sum("n"), F.lit(0))).scalar()
+    own = counts.groupBy("tag").agg(F.sum("n").alias("all")).where((F.col("tag") == "") | (F.col("all") >= OWN_SHARE * n_tags))
+    counts = counts.join(own, "tag", "left").withColumn("tag", F.when(F.col("all").isNull(), RARE).otherwise(F.col("tag")))
+    inside, outside = (F.coalesce(F.sum(F.when(F.col("inside") == x, F.col("n"))), F.lit(0)) for x in (True, False))
+    rows = counts.groupBy("tag").agg(inside, outside).collect()
+    if "" not in {r[0] for r in rows}:
         return PLAIN_WEIGHTS
     all_in, all_out = (sum(r[i] for r in rows) + len(rows) for i in (1, 2))
     odds = {r[0]: math.log((r[1] + 1) / all_in) - math.log((r[2] + 1) / all_out) for r in rows}

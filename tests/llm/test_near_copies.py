@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from pairforge.llm import links
-from pairforge.llm.code_search import nearest_codes
+from pairforge.llm.code_search import nearest_codes, sign_codes
 from pairforge.llm.near_vectors import near_duplicates
 from pairforge.llm.simhash import near_copies
 from tests.llm.conftest import ODD_TEXTS
@@ -85,3 +85,14 @@ def test_nearest_codes_match_all_pairs(spark):
         near = sorted(((codes[q] ^ c) % 2**64).bit_count() * 1000 + i for i, c in enumerate(codes[:-1]) if i != q)[:5]
         assert [got[q, k + 1] for k in range(5)] == [divmod(x, 1000) for x in near]
     assert nearest_codes(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_codes_use_all_components(spark):
+    draw = random.Random(9)
+    vectors = [[draw.uniform(-1, 1) for _ in range(n)] for n in (64, 200, 3)] + [[], [None] * 3, None]
+    rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id BIGINT, embedding ARRAY<FLOAT>")
+    got = {r["id"]: r["code"] for r in sign_codes(rows).collect()}
+    for i, vector in enumerate(vectors[:-1]):
+        bits = [sum(x or 0 for x in vector[b::64]) > 0 for b in range(64)]
+        assert got[i] % 2**64 == sum(bit << b for b, bit in enumerate(bits))
+    assert got[len(vectors) - 1] is None

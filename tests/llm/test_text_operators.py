@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import time
 
 from pyspark.sql import functions as F
 
 from pairforge.llm.chat_examples import chat_examples, escape, example_audit, unescape
-from pairforge.llm.main_text import PLAIN_WEIGHTS, extract_main_text, main_text
+from pairforge.llm.main_text import PLAIN_WEIGHTS, Block, best_run, extract_main_text, learnt_weights, main_text
 from pairforge.llm.quality import keep_good, quality_scores
 from pairforge.llm.toxicity import keep_harmless, toxicity_scores
 
@@ -103,3 +104,49 @@ def test_page_text_inside_frames():
             assert main_text(page, PLAIN_WEIGHTS) == want, page
     beside = f"<html><body><div class=story>{text}</div><div class=comments-area><p>{'Long reply. ' * 500}</p></div><div class=site-footer>Done</div>"
     assert main_text(beside, PLAIN_WEIGHTS) == want
+
+
+def test_names_and_broken_tags():
+    part = "<p>Some words of the first part go on and on.</p>"
+    text = "Some words of the first part go on and on."
+    for kept in ('<h2 id="related-work">{}</h2>', '<h2 id="search">{}</h2>', '<section id="comments-on-method">{}</section>',
+                 "<p data-x=don't>{}</p><p title='it''s'>it's</p>", '<p title="a > b">{}</p>', "<p title=\" class='ad' \">{}</p>", "<!-->{}<!-- no -->"):
+        page = f"<body><article>{part}{kept.format('Kept words')}{part}</article>"
+        found = main_text(page, PLAIN_WEIGHTS)
+        assert found.startswith(text) and found.endswith(text) and "Kept words" in found, page
+    for left_out in ("<form action=/search/>{}</form>", "<aside data-u=/ads/>{}</aside>", '<section id="comments">{}</section>',
+                     '<div class="ad-slot-3">{}</div>', "<script data-x='>'>{}</script >", "<p role=complementary>{}</p>"):
+        page = f"<body><article>{part}{left_out.format('Other words')}{part}</article>"
+        assert main_text(page, PLAIN_WEIGHTS) == f"{text}\n\n{text}", page
+
+
+def test_broken_pages_take_linear_time():
+    for piece in ("<a b", "<div>a", "<!", "</x>", "<script", '<a b="', "<form><main>a</main></form>", "<div class= ", "<a ="):
+        took = []
+        for size in (100_000, 800_000):
+            start = time.process_time()
+            main_text(piece * (size // len(piece)), PLAIN_WEIGHTS)
+            took.append(time.process_time() - start)
+        assert took[1] < 30 * took[0] + 0.5, piece
+
+
+def test_best_run_against_all_runs():
+    draw = random.Random(8)
+    weights = {"": 1.0, "p": -1.5, "div": -4.0}
+    for _ in range(300):
+        found = [Block(1, 1, draw.choices(["p", "div", "x-new"], k=draw.randint(1, 4)), False) for _ in range(draw.randint(1, 9))]
+        for block in found:
+            block.parts = ["word " * draw.randint(1, 8)]
+        words = [len(b.text().split()) for b in found]
+        cost = [sum(weights.get(t, -3.0) for t in b.tags) for b in found]
+        # The tags before the first block lie outside of the run.
+        sums = {(i, j): sum(words[i : j + 1]) + sum(cost[i + 1 : j + 1]) for i in range(len(found)) for j in range(i, len(found))}
+        assert sums[best_run(found, weights)] == max(sums.values())
+
+
+def test_weights_of_long_and_rare_tags(spark):
+    page = "<body><x-very-long-tag-name>menu</x-very-long-tag-name><article><p>Some words.</p></article>"
+    rows = [(f"{page}<x-{i}>end</x-{i}>",) for i in range(2000)]
+    weights = learnt_weights(spark.createDataFrame(rows, "html STRING"))
+    assert weights["x-very-long-tag-name"] < 0 and weights["*"] < 0 < weights[""]
+    assert "x-7" not in weights and len(weights) < 10
