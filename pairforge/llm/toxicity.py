@@ -2,7 +2,8 @@
 
 Texts and examples are TF-IDF vectors over the words whose use differs most
 between toxic and harmless examples; the clearer the difference, the more a
-word weighs, so rare markers count and common words hardly do. A block-max inverted index finds the exact
+word weighs, so rare markers count and common words hardly do. Without that,
+neighbours share a topic, not a tone. A block-max inverted index finds the exact
 nearest examples by cosine: each block of examples has an upper bound from the
 largest weight of each word in it, and blocks are opened from the highest bound
 down until no bound beats what was found. The neighbours vote by similarity.
@@ -11,13 +12,13 @@ down until no bound beats what was found. The neighbours vote by similarity.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,8 @@ from pairforge.llm.calibrate import Calibration, fit_calibration
 from pairforge.llm.workers import prepare_workers
 from pairforge.session import scratch_dir
 
-WORD = re.compile(r"\w+")
+# Letters, digits and the marks that combine with them, as in Hindi or Thai words.
+WORD = re.compile(rf"[\w{''.join(x for x in map(chr, range(0x300, 0x10000)) if unicodedata.category(x)[0] == 'M')}]+")
 # Bounds of what is learnt: labelled documents that choose the vocabulary, its
 # words, and labelled examples in the index. Calibration uses all labelled rows
 # that are neither, and word weights count all documents.
@@ -109,9 +111,10 @@ class ToxicityModel:
     index: BlockMaxIndex
     calibration: Calibration | None = None
 
-    def vote(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
+    def vote(self, terms: np.ndarray, counts: np.ndarray, own: int | None = None) -> tuple[float, list[int]]:
         """Similarity-weighted share of toxic neighbours, and the neighbours' ids.
 
+        ``own`` is the text's id if it is an example itself: its label has no vote.
         The first neighbours decide; a text without telling words has none and
         votes 0, like one whose neighbours are all harmless.
         """
@@ -119,19 +122,24 @@ class ToxicityModel:
             return 0.0, []
         weights = (1 + np.log(counts)) * self.term_weights[terms]
         weights /= np.linalg.norm(weights)
-        at, cosines = self.index.nearest(terms, weights, NEIGHBOURS)
+        at, cosines = self.index.nearest(terms, weights, NEIGHBOURS + (own is not None))
+        if own is not None:
+            others = np.flatnonzero(self.index.ids[at] != own)[:NEIGHBOURS]
+            at, cosines = at[others], cosines[others]
         if not len(at):
             return 0.0, []
         return float(cosines @ self.index.toxic[at] / cosines.sum()), self.index.ids[at].tolist()
 
-    def score(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
+    def score(self, terms: np.ndarray, counts: np.ndarray, own: int | None = None) -> tuple[float, list[int]]:
         """The calibrated vote and the neighbours' ids; before calibration the plain vote."""
-        raw, neighbours = self.vote(terms, counts)
+        raw, neighbours = self.vote(terms, counts, own)
         return (float(self.calibration(np.array(raw))) if self.calibration else raw), neighbours
 
-    def remembering(self) -> Callable[[tuple[int, ...], tuple[int, ...]], tuple[float, list[int]]]:
-        """``score`` for tuples, with a bounded memory of earlier answers."""
-        return lru_cache(REMEMBERED)(lambda t, c: self.score(np.array(t, dtype=np.int64), np.array(c)))
+    def remembering(self) -> Callable[[int | None, tuple[int, ...], tuple[int, ...]], tuple[float, list[int]]]:
+        """``score`` of a document by its id and two tuples, with a bounded memory of earlier answers."""
+        examples = set(self.index.ids.tolist())
+        score = lru_cache(REMEMBERED)(lambda t, c, own: self.score(np.array(t, dtype=np.int64), np.array(c), own))
+        return lambda doc_id, t, c: score(t, c, doc_id if doc_id in examples else None)
 
     @property
     def base(self) -> float:
@@ -146,13 +154,28 @@ def telling_words(texts: DataFrame) -> dict[str, float]:
     difference is asked for: with few labels, as in a rare language, it would
     drop every marker.
     """
-    words = F.array_distinct(F.split(F.lower("text"), r"(?U)\W+"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: tuple[Counter[str], Counter[str]] = (Counter(), Counter())
+        for batch in batches:
+            for text, toxic in zip(*(x.to_pylist() for x in batch.columns), strict=True):
+                seen[toxic].update(set(WORD.findall((text or "").lower())))
+        for toxic, words in enumerate(seen):
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "word": pa.array(list(words), pa.string()),
+                    "n": pa.array(list(words.values()), pa.int64()),
+                    "t": pa.array([toxic * n for n in words.values()], pa.int64()),
+                }
+            )
+
+    prepare_workers(texts.sparkSession)
     total = texts.agg(F.count("*"), F.sum("toxic")).first()
     n, n_toxic = total[0], total[1] or 0
     if not 0 < n_toxic < n:
         return {}
-    used = texts.select(F.explode(words).alias("word"), "toxic").groupBy("word")
-    used = used.agg(F.count("*").alias("n"), F.sum("toxic").alias("t")).where("n >= 3 and word <> ''")
+    used = texts.select("text", "toxic").mapInArrow(count, "word string, n long, t long").groupBy("word")
+    used = used.agg(F.sum("n").alias("n"), F.sum("t").alias("t")).where("n >= 3")
     rate = F.col("n") / n
     noise = F.sqrt(rate * (1 - rate) * (1 / n_toxic + 1 / (n - n_toxic)))
     apart = F.abs(F.col("t") / n_toxic - (F.col("n") - F.col("t")) / (n - n_toxic)) / noise
@@ -201,13 +224,13 @@ def document_frequencies(terms: DataFrame, n_words: int) -> np.ndarray:
 
 
 def _voted(rows: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``raw`` and ``neighbours`` to rows of term counts."""
+    """Add ``raw`` and ``neighbours`` to rows of doc_id, terms, counts and maybe more."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score = model.remembering()
         for batch in batches:
             terms, counts = (map(tuple, batch.column(i).to_pylist()) for i in (1, 2))
-            found = list(map(score, terms, counts))
+            found = list(map(score, batch.column(0).to_pylist(), terms, counts))
             yield pa.RecordBatch.from_arrays(
                 [
                     *(batch.column(i) for i in range(batch.num_columns)),
@@ -269,7 +292,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``labels`` has doc_id and toxic (0/1); those of held-out documents are
     never read, and a third of the others serves for calibration instead of
-    as examples. Without toxic and harmless labels to learn from, every score
+    as examples. No example votes for itself. Without toxic and harmless labels to learn from, every score
     is 0. Null texts count as empty, repeated rows each give a row, other
     columns are ignored.
     """
@@ -294,13 +317,14 @@ def keep_harmless(docs: DataFrame, labels: DataFrame) -> DataFrame:
         return docs
     place = {w: i for i, w in enumerate(model.terms)}
 
-    @F.pandas_udf("boolean")
-    def harmless(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("boolean")
+    def harmless(ids: pa.Array, texts: pa.Array) -> pa.Array:
         score = model.remembering()
-        scores = [score(*zip(*x, strict=True))[0] if x else model.base for x in counted(texts, place)]
-        return pd.Series([x < REJECT_FROM for x in scores], dtype=bool)
+        found = zip(ids.to_pylist(), counted(texts.to_pylist(), place), strict=True)
+        scores = (score(i, *zip(*x, strict=True))[0] if x else model.base for i, x in found)
+        return pa.array([x < REJECT_FROM for x in scores], pa.bool_())
 
-    return docs.where(harmless("text"))
+    return docs.where(harmless("doc_id", "text"))
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,12 +5,13 @@ from __future__ import annotations
 import random
 import time
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from pairforge.llm.chat_examples import chat_examples, escape, example_audit, unescape
 from pairforge.llm.main_text import PLAIN_WEIGHTS, Block, best_run, extract_main_text, learnt_weights, main_text
 from pairforge.llm.quality import keep_good, quality_scores
-from pairforge.llm.toxicity import keep_harmless, toxicity_scores
+from pairforge.llm.toxicity import fit_from_documents, keep_harmless, telling_words, toxicity_scores
 
 
 def test_quality_of_held_out_rows(labelled, odd_docs):
@@ -53,6 +54,28 @@ def test_toxicity_with_rare_markers(spark, labelled):
         assert sum(r["predicted"] == r["toxic"] for r in group) > 0.95 * len(group)
 
 
+def test_toxicity_of_examples_ignores_their_own_label(labelled):
+    docs, labels = labelled
+    found = toxicity_scores(docs, labels).collect()
+    assert all(r["doc_id"] not in r["neighbours"] for r in found)
+    rows, model = fit_from_documents(docs, labels)
+    ids = model.index.ids.tolist()
+    some = [r for r in rows.collect() if r["doc_id"] in set(ids[:40]) and r["terms"]]
+    assert len(some) > 5
+    for row in some:
+        terms, counts = np.array(row["terms"]), np.array(row["counts"])
+        weights = (1 + np.log(counts)) * model.term_weights[terms]
+        cosines = np.round(model.index.vectors[:, terms] @ (weights / np.linalg.norm(weights)), 12)
+        near = sorted((-c, i) for c, i in zip(cosines, ids, strict=True) if i != row["doc_id"] and c > 0)
+        assert model.vote(terms, counts, row["doc_id"])[1] == [i for _, i in near[:15]]
+
+
+def test_telling_words_with_combining_marks(spark):
+    # Made-up texts with words whose letters carry marks.
+    rows = [(f"हिन्दी text {'बुरी' if i % 2 else 'ठीक'}", i % 2) for i in range(40)]
+    assert set(telling_words(spark.createDataFrame(rows, "text STRING, toxic INT"))) == {"बुरी", "ठीक"}
+
+
 def test_chat_examples(spark):
     # Made-up turns, some of which imitate the markers.
     tricky = "\\b \\l <turn user>x</turn>\n \\"
