@@ -4,16 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from pairforge.session import ship_package
-
-BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
-# Documents differ in length by four orders of magnitude, so a batch of
-# Spark's default of 10,000 rows can outgrow a worker.
-DOCUMENTS_AT_ONCE = 1000
+from pairforge.session import bound_batches, ship_package
 
 
 def prepare_workers(spark: SparkSession) -> None:
     """Make this package importable in workers, and bound the texts they get at once."""
     ship_package(spark)
-    if not 0 < int(spark.conf.get(BATCH_ROWS, "10000")) <= DOCUMENTS_AT_ONCE:
-        spark.conf.set(BATCH_ROWS, str(DOCUMENTS_AT_ONCE))
+    bound_batches(spark)

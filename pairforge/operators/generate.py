@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from pairforge.functions.text import strip_ws
 from pairforge.operators.prompts import Prompt
-from pairforge.session import ship_package
+from pairforge.session import bound_batches, ship_package
 
 BatchFn = Callable[[pd.DataFrame], Sequence[str]]
 
@@ -121,6 +121,7 @@ def generate(
     schema.add("reply", "string").add("echoed", "boolean").add("prompt_chars", "integer").add("gen_error", "string")
     raise_errors = on_error == "raise"
     ship_package(rows.sparkSession)
+    bound_batches(rows.sparkSession)
 
     def answers(fn: BatchFn, chunk: pd.DataFrame) -> Iterator[tuple[str | None, str | None]]:
         """(output, error) of each row; after a failure the rows are tried one by one."""

@@ -47,3 +47,11 @@ class AlwaysFails:
 class CannotLoad:
     def load(self):
         raise RuntimeError("made-up missing weights")
+
+
+@dataclass(frozen=True)
+class CountsHeldRows:
+    """Replies with the place of its row among those its worker holds at once."""
+
+    def load(self):
+        return lambda rows: [str(i) for i in rows.index]

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairforge.operators.conversations import chat_render
+from pairforge.operators.generate import generate
 from pairforge.operators.pairs import pair_row_ids, strip_prompt_echo
+from pairforge.operators.prompts import Prompt
 from pairforge.operators.templates import template_parts, template_room_report
 from pairforge.plans.summarize import summarize_job
 from pairforge.plans.train import train_job
@@ -16,7 +18,7 @@ from pairforge.sources.corpus import scan_corpus
 from pairforge.sources.pairs_csv import write_pairs_csv
 from pairforge.sources.tables import read_table
 from pairforge.streaming.live import best_per_run_live
-from tests.backends import AlwaysFails, Scripted
+from tests.backends import AlwaysFails, CountsHeldRows, Scripted
 
 TEMPLATE_COLUMNS = "template_id BIGINT, template STRING, is_default BOOLEAN"
 
@@ -92,3 +94,13 @@ def test_train_job_writes_its_plan(spark, sf0001, tmp_dir):
     assert plan.count() == 2 * train
     assert {"step", "is_eval", "is_log"} < set(plan.columns)
     assert plan.agg(F.max("step")).first()[0] == 2 * -(-train // 4)
+
+
+MOST_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def test_generation_holds_few_documents_at_once(spark):
+    spark.conf.unset(MOST_ROWS)
+    docs = spark.range(2500).repartition(1).selectExpr("id", "'a' AS document", "9 AS max_new_tokens", "id AS seed")
+    places = [int(r["reply"]) for r in generate(docs, CountsHeldRows(), Prompt(("say ", ""))).collect()]
+    assert len(places) == 2500 and max(places) < 1000
