@@ -17,6 +17,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
+# Ids take far more memory than their texts, so only those of a few texts are held at once.
+TEXTS_AT_ONCE = 64
+
 _LOADED: dict[str, object] = {}
 
 
@@ -42,11 +45,14 @@ class SentencePiece:
             _LOADED[self.model_path] = proc
         return proc
 
-    def encode(self, texts: list[str | None]) -> list[list[int] | None]:
+    def encode(self, texts: list[str | None]) -> Iterator[list[int] | None]:
+        """The ids of each text in turn; null stays null."""
         proc = self.processor()
-        present = [t for t in texts if t is not None]
-        ids = iter(proc.encode(present, add_bos=self.add_bos) if present else [])
-        return [next(ids) if t is not None else None for t in texts]
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            some = texts[start : start + TEXTS_AT_ONCE]
+            present = [t for t in some if t is not None]
+            ids = iter(proc.encode(present, add_bos=self.add_bos) if present else [])
+            yield from (next(ids) if t is not None else None for t in some)
 
 
 def subword_count(col: Column, tokenizer: SentencePiece) -> Column:

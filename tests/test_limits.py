@@ -7,6 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from pairforge.functions import subword
 from pairforge.operators.conversations import chat_render
 from pairforge.operators.generate import generate
 from pairforge.operators.pairs import pair_row_ids, strip_prompt_echo
@@ -104,3 +105,20 @@ def test_generation_holds_few_documents_at_once(spark):
     docs = spark.range(2500).repartition(1).selectExpr("id", "'a' AS document", "9 AS max_new_tokens", "id AS seed")
     places = [int(r["reply"]) for r in generate(docs, CountsHeldRows(), Prompt(("say ", ""))).collect()]
     assert len(places) == 2500 and max(places) < 1000
+
+
+def test_subword_ids_of_few_texts_are_held_at_once(monkeypatch):
+    sizes = []
+
+    class Letters:
+        """A made-up vocabulary: one id for each character."""
+
+        def encode(self, texts, add_bos):
+            sizes.append(len(texts))
+            return [[ord(x) for x in t] for t in texts]
+
+    monkeypatch.setitem(subword._LOADED, "letters", Letters())
+    texts = [None if i % 7 == 0 else chr(65 + i % 26) * (i % 3) for i in range(1000)]
+    found = list(subword.SentencePiece("letters").encode(texts))
+    assert found == [None if t is None else [ord(x) for x in t] for t in texts]
+    assert max(sizes) <= 64
