@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from pairforge.functions.chat import GEMMA
 from pairforge.operators.ranges import with_rank
@@ -88,18 +89,23 @@ def batch_pad(
     The pad token is the end token (a string for white-space tokens, the
     end-of-sequence id for subword ids), so the mask comes from the length
     alone: a real end token inside the text keeps mask 1. Widths come from the
-    lengths, so the tokens themselves are shuffled only once.
+    lengths, so the tokens themselves are shuffled only once. White-space tokens
+    are shuffled as one string, which takes far less room than an array.
     """
     sized = plan.select("epoch", id_col, "batch").join(tokenized.select(id_col, "n_tokens"), id_col)
     width = F.max("n_tokens").over(Window.partitionBy("epoch", "batch"))
-    rows = sized.withColumn("width", width.cast("int")).join(tokenized.select(id_col, "tokens"), id_col)
+    tokens = packed = F.col("tokens")
+    if tokenized.schema["tokens"].dataType.elementType == StringType():
+        packed = F.array_join("tokens", " ")
+        tokens = F.when(F.col("n_tokens") > 0, F.split("tokens", " ")).otherwise(F.array().cast("array<string>"))
+    rows = sized.withColumn("width", width.cast("int")).join(tokenized.select(id_col, packed.alias("tokens")), id_col)
     pad = F.col("width") - F.col("n_tokens")
     return rows.select(
         "epoch",
         id_col,
         "batch",
         "width",
-        F.concat(F.col("tokens"), F.array_repeat(F.lit(pad_token), pad)).alias("padded"),
+        F.concat(tokens, F.array_repeat(F.lit(pad_token), pad)).alias("padded"),
         F.concat(F.array_repeat(F.lit(1), F.col("n_tokens")), F.array_repeat(F.lit(0), pad)).alias("mask"),
         "n_tokens",
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairforge.operators.calls import TEACHER, distinct_calls, latest_per_path, latest_reply_per_file, with_completion
+from pairforge.operators.calls import TEACHER, latest_per_path, latest_reply_per_file, with_completion
 from pairforge.operators.prompts import Prompt
 from pairforge.plans.summarize import gated_prompts
 from pairforge.sources.corpus import scan_corpus, scan_requests
@@ -103,8 +103,10 @@ def teacher_updates(calls: DataFrame, documents: DataFrame, templates: DataFrame
     """Teacher replies with a non-empty completion, as pair-table updates.
 
     Returns ``(doc_id, document, summary, call_id, attempt, started_at)``.
+    Replays name the same file, so they are removed where the join by file has
+    brought them together; the outputs then aren't shuffled once more by call.
     """
-    answered = distinct_calls(calls.where((F.col("model") == F.lit(model)) & F.col("generated").isNotNull()))
+    answered = calls.where((F.col("model") == F.lit(model)) & F.col("generated").isNotNull())
     docs = documents.where(F.col("status") == "ok").select(F.col("doc_id").alias("path"), "document")
     rows = with_completion(answered.join(docs, "path"), templates).where(F.col("completion") != "")
     return rows.select(
@@ -114,7 +116,7 @@ def teacher_updates(calls: DataFrame, documents: DataFrame, templates: DataFrame
         "call_id",
         "attempt",
         "started_at",
-    )
+    ).dropDuplicates(["doc_id", "call_id"])
 
 
 PAIR_TABLE_COLUMNS = ("doc_id", "document", "summary", "call_id", "attempt", "started_at")
@@ -137,3 +139,11 @@ def merge_pairs(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     return merged.select(
         "doc_id", "_b.document", "_b.summary", "_b.call_id", "_b.attempt", "_b.started_at"
     )
+
+
+def changes_pairs(current: DataFrame, updates: DataFrame) -> bool:
+    """Whether any update is later than its file's row in the pair table; no text is read for this."""
+    place = F.struct("attempt", "started_at", "call_id")
+    newest = updates.groupBy("doc_id").agg(F.max(place).alias("new"))
+    known = current.select("doc_id", place.alias("now"))
+    return not newest.join(known, "doc_id", "left").where("now IS NULL OR new > now").isEmpty()

@@ -739,12 +739,15 @@ def pairs_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     root = scratch_dir(spark, "pair_table")
     updates_path = f"{root}_updates"
-    updates.write.parquet(updates_path)
+    updates.write.option("compression", "zstd").parquet(updates_path)
     updates = spark.read.parquet(updates_path)
     retries = updates.where(F.col("attempt") > 1)
     first_tries = updates.where(F.col("attempt") <= 1)
     for batch in (retries, first_tries, retries):
-        commit(call_log.merge_pairs(read_current(spark, root), batch), root)
+        current = read_current(spark, root)
+        # A replay has nothing newer, so the table isn't written once more.
+        if current is None or call_log.changes_pairs(current, batch):
+            commit(call_log.merge_pairs(current, batch), root)
     return read_current(spark, root).select("doc_id", "document", "summary", "call_id")
 
 

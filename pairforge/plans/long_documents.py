@@ -156,16 +156,15 @@ def long_summarize_job(
     """Summarize the valid files that the summarize job drops as 'too_long' or 'no_room'.
 
     Writes the documents, every call, the result and the pair CSV of 'ok' rows
-    under ``out_dir``. ``partitions`` deals files and calls to that many tasks.
+    under ``out_dir``. ``partitions`` deals documents and calls to that many tasks.
     """
     spark = files.sparkSession
     prompt = Prompt.load(templates, template_id)
-    files = files.select("path", "body")
-    if partitions:
-        files = files.repartition(partitions, "path")
-    valid = scan_corpus(files).where("status = 'ok'").select("doc_id", "document")
+    valid = scan_corpus(files.select("path", "body")).where("status = 'ok'").select("doc_id", "document")
     long = gated_prompts(valid, prompt).where("pre_status is not null").select("doc_id", "document")
-    long.write.mode("overwrite").parquet(f"{out_dir}/documents")
+    if partitions:
+        long = long.repartition(partitions, "doc_id")  # few files are long, so little moves
+    long.write.mode("overwrite").option("compression", "zstd").parquet(f"{out_dir}/documents")
     documents = spark.read.parquet(f"{out_dir}/documents")
     result = summarize_in_rounds(documents, backend, prompt, out_dir, partitions=partitions, **rounds)
     result.write.mode("overwrite").parquet(f"{out_dir}/result")

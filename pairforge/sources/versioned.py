@@ -49,7 +49,7 @@ def commit(df: DataFrame, root: str) -> str:
     cur = current_version(spark, root)
     version = (cur[0] if cur else 0) + 1
     path = f"{root}/v{version:06d}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     spark.createDataFrame([(version, path, stamp)], "version BIGINT, path STRING, committed_at TIMESTAMP").write.mode(
         "append"
