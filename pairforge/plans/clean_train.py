@@ -33,20 +33,20 @@ def clean_train_job(
     spark, prompt = pairs.sparkSession, Prompt.load(templates)
     keyed = pairs.withColumn("document_key", seeded_key(settings.seed, F.col("document")))
     fitted = fit_documents(keyed, F.array(*map(F.lit, prompt.parts)), settings.max_seq_length)
-    fitted.drop("document").write.mode("overwrite").parquet(f"{out_dir}/fitted")
+    fitted.drop("document").write.mode("overwrite").option("compression", "zstd").parquet(f"{out_dir}/fitted")
     fitted = spark.read.parquet(f"{out_dir}/fitted")
     too_long = F.col("n_tokens") > settings.max_seq_length
-    fitted.where(too_long).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    fitted.where(too_long).write.mode("overwrite").option("compression", "zstd").parquet(f"{out_dir}/quarantine")
     split = grouped_split(
         fitted.where(~too_long), "document_key", "example_id", f"{out_dir}/group_sizes", settings.test_size
     )
     tokenized = split.withColumn("tokens", tokens(F.col("text")))
-    tokenized.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/examples")
+    tokenized.write.mode("overwrite").option("compression", "zstd").partitionBy("split").parquet(f"{out_dir}/examples")
     examples = spark.read.parquet(f"{out_dir}/examples")
 
     train = examples.where("split = 'train'")
     plan = length_batch_plan(train, "example_id", settings.batch_size, epochs=settings.epochs, seed=settings.seed)
-    plan.write.mode("overwrite").parquet(f"{out_dir}/batch_plan")
+    plan.write.mode("overwrite").option("compression", "zstd").parquet(f"{out_dir}/batch_plan")
     plan = spark.read.parquet(f"{out_dir}/batch_plan")
-    batch_pad(plan, train, "example_id").write.mode("overwrite").partitionBy("epoch").parquet(f"{out_dir}/batches")
+    batch_pad(plan, train, "example_id").write.mode("overwrite").option("compression", "zstd").partitionBy("epoch").parquet(f"{out_dir}/batches")
     return examples.select("example_id", "split", "n_tokens", "tokens_cut")
