@@ -44,19 +44,19 @@ def retrain_job(
     ``batch_plan``, the baseline's ``bigram_counts`` and ``heldout_loss``.
     """
     spark = legacy.sparkSession
-    legacy.where("echo = 'mismatch'").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    legacy.where("echo = 'mismatch'").write.mode("overwrite").option("compression", "zstd").parquet(f"{out_dir}/quarantine")
     texts = sft_text(training_pairs(legacy, merged), template_parts(templates))
     split = train_valid_split(texts, "example_id", settings.test_size, settings.seed)
     tokenized = tokenize_truncate(split, "text", settings.max_seq_length, settings.tokenizer)
-    tokenized.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/examples")
+    tokenized.write.mode("overwrite").option("compression", "zstd").partitionBy("split").parquet(f"{out_dir}/examples")
     examples = spark.read.parquet(f"{out_dir}/examples")
     write_pairs_csv(examples.select("document", "summary"), f"{out_dir}/pairs_csv")
 
     train, valid = (examples.where(F.col("split") == x) for x in ("train", "valid"))
     write_batch_plan(train, f"{out_dir}/batch_plan", settings, id_col="example_id")
-    count_pairs(train).write.mode("overwrite").parquet(f"{out_dir}/bigram_counts")
+    count_pairs(train).write.mode("overwrite").option("compression", "zstd").parquet(f"{out_dir}/bigram_counts")
     loss = heldout_loss(spark.read.parquet(f"{out_dir}/bigram_counts"), valid)
-    loss.write.mode("overwrite").parquet(f"{out_dir}/heldout_loss")
+    loss.write.mode("overwrite").option("compression", "zstd").parquet(f"{out_dir}/heldout_loss")
     return examples.select("example_id", "source", "summary", "split", "n_tokens", "truncated")
 
 
