@@ -98,6 +98,7 @@ def test_train_job_writes_its_plan(spark, sf0001, tmp_dir):
 
 
 MOST_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+MOST_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def test_generation_holds_few_documents_at_once(spark):
@@ -107,6 +108,15 @@ def test_generation_holds_few_documents_at_once(spark):
     assert len(places) == 2500 and max(places) < 1000
 
 
+def test_generation_holds_few_long_documents_at_once(spark):
+    spark.conf.unset(MOST_BYTES)
+    long = "repeat('a', IF(id = 7, 20000000, 1000000)) AS document"
+    docs = spark.range(30).repartition(1).selectExpr("id", long, "9 AS max_new_tokens", "id AS seed")
+    found = generate(docs, CountsHeldRows(), Prompt(("say ", ""))).select("reply", F.length("document").alias("n")).collect()
+    assert sum(r["n"] for r in found) == 49_000_000
+    assert max(int(r["reply"]) for r in found) < 10
+
+
 def test_subword_ids_of_few_texts_are_held_at_once(monkeypatch):
     sizes = []
 
