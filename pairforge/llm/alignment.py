@@ -86,6 +86,12 @@ def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct integers in ascending order; on long arrays a sort is faster than NumPy's hash table."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=values[:1] - 1) > 0]
+
+
 def token_ends(spans: np.ndarray, sizes: np.ndarray, byte_at: np.ndarray) -> np.ndarray:
     """Byte offset where each token ends, from its span of characters where that is exact."""
     start, end = spans.T
@@ -192,17 +198,19 @@ def aligned_chunk(coder: Aligner, chunk: int, doc_ids: pa.Array, texts: list[str
     # The piece vocabulary gives its space sign back as a space, so such texts have no tokens.
     cut = [WORD_START.split(" " + x) if x and SPACE not in x else [] for x in texts]
     sizes = np.array([len(x) for x in cut])
-    chosen, word = np.unique(coder.numbers(cut), return_inverse=True)
+    number = coder.numbers(cut)
+    used = np.bincount(number, minlength=len(coder.known.n_a)) > 0
+    chosen, word = np.flatnonzero(used), (np.cumsum(used) - 1)[number]
     known = coder.known.take(chosen)
     of_doc = np.repeat(np.arange(len(cut)), sizes)
     broken = np.bincount(of_doc[known.n_a[word] == 0], minlength=len(cut)) > 0
     sizes[broken], word, of_doc = 0, word[~broken[of_doc]], of_doc[~broken[of_doc]]
 
     pairs, link = np.unique(known.links, return_inverse=True)
-    of_doc, at = np.divmod(np.unique(of_doc * len(chosen) + word), max(len(chosen), 1))
+    of_doc, at = np.divmod(distinct(of_doc * len(chosen) + word), max(len(chosen), 1))
     first = np.cumsum(known.n_links) - known.n_links
     held = link[spread(first[at], known.n_links[at])]
-    held = np.unique(np.repeat(of_doc, known.n_links[at]) * len(pairs) + held) % max(len(pairs), 1)
+    held = distinct(np.repeat(of_doc, known.n_links[at]) * len(pairs) + held) % max(len(pairs), 1)
     counts = {x: sums(getattr(known, x)[word], sizes) for x in ("n_a", "n_b", "n_groups", "n_links")}
     # Places among the chunk's links, in as few bytes as their number takes.
     places = link[spread(first[word], known.n_links[word])].astype(np.min_scalar_type(len(pairs)))

@@ -7,10 +7,11 @@ from bisect import bisect_left
 from collections import Counter
 from itertools import accumulate
 
+import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from pairforge.llm.alignment import align_documents, with_link_counts
+from pairforge.llm.alignment import align_documents, distinct, with_link_counts
 from pairforge.llm.bpe import printable_bytes
 from tests.llm.conftest import ODD_TEXTS
 
@@ -74,3 +75,8 @@ def test_equals_plain_version(spark, vocabularies):
     found = {r["doc_id"]: tuple(r[x] for x in names) for r in with_link_counts(*align_documents(docs, *files)).collect()}
     assert [found[i] for i in range(len(texts))] == want
     assert with_link_counts(*align_documents(docs.limit(0), *files)).count() == 0
+
+
+def test_distinct_numbers():
+    for values in ([], [0], [5, 0, 5, 3, 0], [7] * 4):
+        assert distinct(np.array(values, dtype=np.int64)).tolist() == sorted(set(values))
