@@ -1,8 +1,8 @@
 """Tokens of two tokenizers aligned on the same text.
 
-Both libraries say which characters a token covers. Where both end a token at
-the same character, the text is cut; tokens that end inside a character (parts
-of a multibyte one, or byte fallbacks) are placed by their decoded bytes.
+The bytes of a text's tokens, joined, are the text again, so the bytes of a
+token say where it ends. Where both tokenizers end a token at the same byte, the
+text is cut.
 
 Documents are handled in chunks. A chunk's distinct words are tokenized once,
 and each of its distinct links leaves it as one row with a document count. So a
@@ -27,12 +27,14 @@ from pyspark.sql.types import StructType
 
 from pairforge.llm.bpe import printable_bytes
 from pairforge.llm.piece_rounds import SPACE, piece_bytes
-from pairforge.llm.vocab import slices, vocabulary_path
+from pairforge.llm.vocab import distinct_parts, slices, spread, unused_mark, vocabulary_path
 from pairforge.llm.workers import prepare_workers
 from pairforge.session import scratch_dir
 
 # Both tokenizers start a token at a space between two other characters.
 WORD_START = re.compile(r"(?<=[^ ])(?= \S)")
+# Without such a space, every space but a text's first starts a word.
+OTHER_SPACE = re.compile(r" (?:\s|\Z)")
 
 MEMO_WORDS = 200_000
 WORDS_AT_ONCE = 30_000
@@ -73,6 +75,16 @@ class Words:
         return Words(*rest, n_links, links, self.texts[chosen])
 
 
+def marked_words(text: str, mark: str) -> str | None:
+    """A text with ``mark`` before each word but the first; None if it has no tokens."""
+    # The piece vocabulary gives its space sign back as a space, so such texts have no tokens.
+    if not text or SPACE in text:
+        return None
+    if OTHER_SPACE.search(" " + text):
+        return WORD_START.sub(mark, " " + text)
+    return " " + text.replace(" ", mark + " ")
+
+
 def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Sums of consecutive runs of the given sizes."""
     total = np.append(0, np.cumsum(values))
@@ -80,25 +92,12 @@ def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return total[ends] - total[ends - sizes]
 
 
-def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The positions start, start + 1, ... of each run, one run after the other."""
-    ends = np.cumsum(sizes)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
-
-
 def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct integers in ascending order; on long arrays a sort is faster than NumPy's hash table."""
     values = np.sort(values)
     return values[np.diff(values, prepend=values[:1] - 1) > 0]
 
 
-def token_ends(spans: np.ndarray, sizes: np.ndarray, byte_at: np.ndarray) -> np.ndarray:
-    """Byte offset where each token ends, from its span of characters where that is exact."""
-    start, end = spans.T
-    inside = (end <= start) | (np.append(start[1:], len(byte_at)) < end)
-    return np.where(inside, np.cumsum(sizes), byte_at[end])
-
-
 class Aligner:
     """A byte-level vocabulary (A) and a SentencePiece model (B)."""
 
@@ -127,27 +126,18 @@ class Aligner:
     def _together(self, words: list[str]) -> Words | None:
         """Aligns words that follow each other; None where a tokenizer changes or joins them."""
         runs = ["".join(words[i : i + RUN_WORDS]) for i in range(0, len(words), RUN_WORDS)]
-        text = "".join(runs)
-        raw = text.encode()
-        points = np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
-        width = 1 + (points > 0x7F).astype(np.int64) + (points > 0x7FF) + (points > 0xFFFF)
-        byte_at = np.append(0, np.cumsum(width))
-        found_a = self._a.encode_batch(runs, add_special_tokens=False)
-        # This library adds the first space itself, so its characters count from there.
-        found_b = self._b.encode([x[1:] for x in runs], return_type="offset_mapping", num_threads=1)
-        ids = [[x.ids for x in found_a], [x["ids"] for x in found_b]]
-        spans = [[x.offsets for x in found_a], [x["offsets"] for x in found_b]]
-        starts = np.cumsum([0, *map(len, runs[:-1])])
-        for side in (0, 1):
-            shift = np.repeat(starts + side, [len(x) for x in ids[side]])
-            spans[side] = np.fromiter(chain(*chain(*spans[side])), np.int64).reshape(-1, 2) + shift[:, None]
-            ids[side] = np.fromiter(chain(*ids[side]), np.int64)
+        raw = "".join(runs).encode()
+        found_a = self._a.encode_batch_fast(runs, add_special_tokens=False)
+        # This library adds the first space itself.
+        found_b = self._b.encode([x[1:] for x in runs], num_threads=1)
+        ids = [np.fromiter(chain.from_iterable(x), np.int64) for x in ((y.ids for y in found_a), found_b)]
         for mine, table in zip(ids, self._bytes, strict=True):
             if b"".join(map(table.__getitem__, mine.tolist())) != raw:
                 return None
-        ends = [token_ends(s, size[x], byte_at) for s, size, x in zip(spans, self._sizes, ids, strict=True)]
+        ends = [np.cumsum(size[x]) for size, x in zip(self._sizes, ids, strict=True)]
         cuts = np.intersect1d(*ends, assume_unique=True)
-        stops = byte_at[np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))]
+        first_bytes = np.flatnonzero(np.frombuffer(raw, np.uint8) & 0xC0 != 0x80)
+        stops = np.append(first_bytes, len(raw))[np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))]
         upto = np.searchsorted(cuts, stops, side="right")
         if (cuts[upto - 1] != stops).any():
             return None
@@ -174,17 +164,19 @@ class Aligner:
             return Words.joined([self.align(words[:half]), self.align(words[half:])])
         return found or Words.without_tokens(len(words))
 
-    def numbers(self, words: list[list[str]]) -> np.ndarray:
-        """The positions in ``known`` of all words of all texts."""
-        if len(self._number) > MEMO_WORDS:
-            self._number, self.known = {}, Words.without_tokens(0)
-        number, new = self._number, set().union(*words).difference(self._number)
+    def numbers(self, words: list[str]) -> np.ndarray:
+        """The positions in ``known`` of distinct words."""
+        if len(self._number) > MEMO_WORDS:  # common words are still needed and stay
+            kept = [x for x in words if x in self._number]
+            self.known = self.known.take(np.fromiter(map(self._number.__getitem__, kept), np.int64))
+            self._number = dict(zip(kept, range(len(kept)), strict=True))
+        number, new = self._number, set(words).difference(self._number)
         # A space at the end would meet the next word's, so such words stand alone.
         alone = [x for x in new if x[-1] == " "]
         plain = list(new.difference(alone))
         self.known = Words.joined([self.known, self.align(plain), *(self.align([x]) for x in alone)])
         number.update(zip(plain + alone, range(len(number), len(number) + len(new)), strict=True))
-        return np.fromiter(map(number.__getitem__, chain(*words)), np.int64)
+        return np.fromiter(map(number.__getitem__, words), np.int64, len(words))
 
 
 @cache
@@ -195,19 +187,16 @@ def aligner(vocabulary: str, model: str) -> Aligner:
 
 def aligned_chunk(coder: Aligner, chunk: int, doc_ids: pa.Array, texts: list[str]) -> Iterator[dict]:
     """The columns of a chunk's documents, then those of its words and links."""
-    # The piece vocabulary gives its space sign back as a space, so such texts have no tokens.
-    cut = [WORD_START.split(" " + x) if x and SPACE not in x else [] for x in texts]
-    sizes = np.array([len(x) for x in cut])
-    number = coder.numbers(cut)
-    used = np.bincount(number, minlength=len(coder.known.n_a)) > 0
-    chosen, word = np.flatnonzero(used), (np.cumsum(used) - 1)[number]
+    mark = unused_mark(texts)
+    words, word, sizes = distinct_parts([marked_words(x, mark) for x in texts], mark)
+    chosen = coder.numbers(words)
     known = coder.known.take(chosen)
-    of_doc = np.repeat(np.arange(len(cut)), sizes)
-    broken = np.bincount(of_doc[known.n_a[word] == 0], minlength=len(cut)) > 0
+    of_doc = np.repeat(np.arange(len(texts)), sizes)
+    broken = np.bincount(of_doc[known.n_a[word] == 0], minlength=len(texts)) > 0
     sizes[broken], word, of_doc = 0, word[~broken[of_doc]], of_doc[~broken[of_doc]]
 
     pairs, link = np.unique(known.links, return_inverse=True)
-    of_doc, at = np.divmod(distinct(of_doc * len(chosen) + word), max(len(chosen), 1))
+    of_doc, at = np.divmod(distinct(of_doc * len(words) + word), max(len(words), 1))
     first = np.cumsum(known.n_links) - known.n_links
     held = link[spread(first[at], known.n_links[at])]
     held = distinct(np.repeat(of_doc, known.n_links[at]) * len(pairs) + held) % max(len(pairs), 1)
@@ -218,7 +207,7 @@ def aligned_chunk(coder: Aligner, chunk: int, doc_ids: pa.Array, texts: list[str
     texts = ["".join(known.texts[word[a:b]].tolist())[:-1] for a, b in zip(stops - sizes, stops, strict=True)]
     stops = np.cumsum(counts["n_links"])
     yield {
-        "chunk": np.full(len(cut), chunk),
+        "chunk": np.full(len(texts), chunk),
         "doc_id": doc_ids,
         **counts,
         "groups": texts,

@@ -15,6 +15,8 @@ from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 MEMO_CHUNKS = 600_000
 MEMO_CHUNK_CHARS = 64
@@ -43,6 +45,30 @@ def uncrossed(chunk: str) -> list[str]:
     return parts
 
 
+def unused_mark(texts: Iterable[str]) -> str:
+    """A string that no text holds, and that can't arise where it is put between two of their parts."""
+    mark = "\0"
+    while any(mark in x for x in texts):
+        mark += "\1"
+    return mark
+
+
+def distinct_parts(texts: list[str | None], mark: str) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct parts between marks, each part of all texts as its place among them, and the parts of each text.
+
+    None has no parts. Only the distinct parts become Python strings.
+    """
+    parts = pc.split_pattern(pa.array(texts, pa.large_string()), mark)
+    coded = parts.flatten().dictionary_encode()
+    return coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy(), np.diff(parts.offsets.to_numpy())
+
+
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions start, start + 1, ... of each run, one run after the other."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
+
+
 class ChunkEncoder:
     """Texts to token ids, as little-endian unsigned 32-bit integers.
 

@@ -11,6 +11,7 @@ import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from pairforge.llm import alignment
 from pairforge.llm.alignment import align_documents, distinct, with_link_counts
 from pairforge.llm.bpe import printable_bytes
 from tests.llm.conftest import ODD_TEXTS
@@ -80,3 +81,14 @@ def test_equals_plain_version(spark, vocabularies):
 def test_distinct_numbers():
     for values in ([], [0], [5, 0, 5, 3, 0], [7] * 4):
         assert distinct(np.array(values, dtype=np.int64)).tolist() == sorted(set(values))
+
+
+def test_common_words_stay_known(vocabularies, monkeypatch):
+    monkeypatch.setattr(alignment, "MEMO_WORDS", 2)
+    coder = alignment.Aligner(f"{vocabularies}/byte_bpe_50k.json", f"{vocabularies}/piece_bpe_32k.model")
+    before = coder.known.take(coder.numbers([" one", " two", " three"]))
+    asked, align = [], coder.align
+    monkeypatch.setattr(coder, "align", lambda words: asked.extend(words) or align(words))
+    after = coder.known.take(coder.numbers([" four", " two"]))
+    assert asked == [" four"]
+    assert after.texts[1] == before.texts[1]
