@@ -188,7 +188,7 @@ def aligner(vocabulary: str, model: str) -> Aligner:
 def aligned_chunk(coder: Aligner, chunk: int, doc_ids: pa.Array, texts: list[str]) -> Iterator[dict]:
     """The columns of a chunk's documents, then those of its words and links."""
     mark = unused_mark(texts)
-    words, word, sizes = distinct_parts([marked_words(x, mark) for x in texts], mark)
+    words, word, sizes = distinct_parts(pa.array([marked_words(x, mark) for x in texts], pa.large_string()), mark)
     chosen = coder.numbers(words)
     known = coder.known.take(chosen)
     of_doc = np.repeat(np.arange(len(texts)), sizes)

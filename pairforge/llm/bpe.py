@@ -57,6 +57,7 @@ class Transducer(ChunkEncoder):
         raw = {token: bytes(byte_of[c] for c in token) for token in vocabulary}
         self.ids = {raw[token]: i for token, i in vocabulary.items()}
         self.special = {x["content"]: x["id"] for x in stored["added_tokens"]}
+        self.specials = tuple(self.special)
         self.bytes_of = {i: x for x, i in self.ids.items()} | {i: x.encode() for x, i in self.special.items()}
         pairs = (x.split(" ") if isinstance(x, str) else x for x in stored["model"]["merges"])
         self._rank: dict[tuple[int, int], int] = {}

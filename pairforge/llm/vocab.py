@@ -30,6 +30,12 @@ _WORD_AND_SYMBOLS = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]
 # A line end between two other characters is always a token of its own, or dropped.
 _LINE_END = re.compile(r"(?<=\S)(\n)(?=\S)")
 
+# The same borders anywhere in a text, for byte-level vocabularies; | is where to cut.
+_BORDERS = (
+    (r"([A-Za-zÀ-ÖØ-öø-ÿ])([!-&(-/:-@\[-`{-~])", r"\1|\2"),
+    (r"([!-~À-ÿ])\n([!-~À-ÿ])", "\\1|\n|\\2"),
+)
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, or in the folder TOKENIZER_DIR names."""
@@ -53,12 +59,12 @@ def unused_mark(texts: Iterable[str]) -> str:
     return mark
 
 
-def distinct_parts(texts: list[str | None], mark: str) -> tuple[list[str], np.ndarray, np.ndarray]:
+def distinct_parts(texts: pa.Array, mark: str) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The distinct parts between marks, each part of all texts as its place among them, and the parts of each text.
 
-    None has no parts. Only the distinct parts become Python strings.
+    A null has no parts. Only the distinct parts become Python strings.
     """
-    parts = pc.split_pattern(pa.array(texts, pa.large_string()), mark)
+    parts = pc.split_pattern(texts, mark)
     coded = parts.flatten().dictionary_encode()
     return coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy(), np.diff(parts.offsets.to_numpy())
 
@@ -75,10 +81,12 @@ class ChunkEncoder:
     For vocabularies that never merge across white space. A subclass encodes
     single strings; this class cuts texts into chunks and remembers them.
     ``keeps_spaces`` says whether a space belongs to the next word's token
-    (byte-level vocabularies) or is dropped.
+    (byte-level vocabularies) or is dropped. ``specials`` are strings that a
+    token holds whole.
     """
 
     keeps_spaces = True
+    specials = (END_OF_TEXT,)
 
     def __init__(self):
         self._memo: dict[str, bytes] = {}
@@ -109,17 +117,27 @@ class ChunkEncoder:
         if len(self._memo) > MEMO_CHUNKS:
             self._older = {k: v for k, v in self._memo.items() if len(k) <= MEMO_CHUNK_CHARS}
             self._memo = {}
+        whole = [self.keeps_spaces and _JOINED_SPACE.search(x) is not None for x in texts]
+        mark = " "
+        cut = [None if alone else x for x, alone in zip(texts, whole, strict=True)]
         if self.keeps_spaces:  # each chunk but the first starts with its space
-            chunks = [
-                None if "\0" in t or _JOINED_SPACE.search(t) else t.replace(" ", "\0 ").split("\0") for t in texts
-            ]
-        else:
-            chunks = [t.split(" ") for t in texts]
+            mark = unused_mark(texts)
+            cut = [x and x.replace(" ", mark + " ") for x in cut]
+        cut = pa.array(cut, pa.large_string())
+        if self.keeps_spaces and not any(special in x for x in texts for special in self.specials):
+            for border, cut_there in _BORDERS:
+                cut = pc.replace_substring_regex(cut, border, cut_there.replace("|", mark))
+        chunks, number, sizes = distinct_parts(cut, mark)
         memo = self._memo
-        self._learn(set().union(*filter(None, chunks)).difference(memo))
+        self._learn(set(chunks).difference(memo))
+        known = [memo[x] for x in chunks]
+        lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        held = lengths[number]
+        ids = np.frombuffer(b"".join(known), "<u4")[spread((np.cumsum(lengths) - lengths)[number], held)].tobytes()
+        ends = 4 * np.append(0, np.cumsum(held))[np.append(0, np.cumsum(sizes))]
         return [
-            self.encode_whole(text) if parts is None else b"".join(map(memo.__getitem__, parts))
-            for text, parts in zip(texts, chunks, strict=True)
+            self.encode_whole(text) if alone else ids[a:b]
+            for text, alone, a, b in zip(texts, whole, ends[:-1].tolist(), ends[1:].tolist(), strict=True)
         ]
 
 

@@ -86,9 +86,11 @@ def test_distinct_numbers():
 def test_common_words_stay_known(vocabularies, monkeypatch):
     monkeypatch.setattr(alignment, "MEMO_WORDS", 2)
     coder = alignment.Aligner(f"{vocabularies}/byte_bpe_50k.json", f"{vocabularies}/piece_bpe_32k.model")
-    before = coder.known.take(coder.numbers([" one", " two", " three"]))
+    at = coder.numbers([" one", " two", " three"])
+    before = coder.known.take(at)
     asked, align = [], coder.align
     monkeypatch.setattr(coder, "align", lambda words: asked.extend(words) or align(words))
-    after = coder.known.take(coder.numbers([" four", " two"]))
+    at = coder.numbers([" four", " two"])
+    after = coder.known.take(at)
     assert asked == [" four"]
     assert after.texts[1] == before.texts[1]

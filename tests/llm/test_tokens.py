@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from pairforge.llm.bpe import encode_and_decode, transducer
 from pairforge.llm.packing import Capacity, best_fit, pack_pieces, token_pieces
 from pairforge.llm.token_files import pack, read_token_files, unpack, write_token_files
-from pairforge.llm.vocab import library_encoder
+from pairforge.llm.vocab import LibraryEncoder, library_encoder
 from tests.llm.conftest import ODD_TEXTS
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -92,3 +92,10 @@ def test_packing_of_odd_rows(odd_docs, vocabularies):
         assert ids == [*library_ids(vocabularies, WORDS, text), 0]
         assert all(r["length"] == 2048 for r in mine[:-1])
     assert pack_pieces(pieces.limit(0), 1).count() == 0
+
+
+def test_punctuation_adds_no_words_to_the_memo(vocabularies):
+    path = f"{vocabularies}/byte_bpe_50k.json"
+    coder, text = LibraryEncoder(path), "two one, two. two! one? two.\none,\ntwo"
+    assert np.frombuffer(coder.encode([text])[0], "<u4").tolist() == library_ids(vocabularies, "byte_bpe_50k.json", text)
+    assert set(coder._memo) == {"two", "one", " two", " one", ",", ".", "!", "?", "\n"}
